@@ -296,3 +296,215 @@ def posts_sql(spark, tables_dir):
 def post_report(spark, tables_dir):
     out = new_work_dir(spark, "post_report")
     return report.post_report(_posts(spark, tables_dir), out)
+
+
+# -------------------------------------------------------------- streaming
+#
+# Each streaming job reads the stored ``messages`` table as a stream, runs
+# until everything available is processed (``availableNow``), and returns the
+# resulting table.  State, checkpoints and outputs go to a fresh folder under
+# the session's shared checkpoint folder.
+
+
+def _message_stream(spark, tables_dir, max_files=None):
+    from postlens.streaming.source import stream_messages
+
+    return stream_messages(spark, tables_dir, file_glob="messages.parquet", max_files_per_trigger=max_files)
+
+
+def stream_parse_posts(spark, tables_dir):
+    """Decode arriving lines and append them to a post table partitioned by run."""
+    from postlens.streaming.live import decoded
+    from postlens.streaming.source import run_to_end
+
+    work = new_work_dir(spark, "stream_parse_posts")
+    rows = decoded(_message_stream(spark, tables_dir))
+    query = (
+        rows.writeStream.format("parquet")
+        .partitionBy("run_id")
+        .option("checkpointLocation", f"{work}/_checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{work}/posts")
+    )
+    run_to_end(query)
+    return spark.read.schema(rows.schema).parquet(f"{work}/posts").select(*rows.columns)
+
+
+def _live_count_job(spark, tables_dir, kind):
+    from pyspark.sql import functions as F
+
+    from postlens.streaming.live import decoded, live_table, read_live_table, start_change_log
+    from postlens.streaming.source import run_to_end
+
+    work = new_work_dir(spark, f"live_{kind}")
+    agg, keys = live_table(decoded(_message_stream(spark, tables_dir)), kind)
+    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
+    current = read_live_table(spark, f"{work}/table", keys, agg.schema)
+    count_col = [c for c in agg.columns if c not in keys][0]
+    return current.select(*agg.columns).orderBy(F.col(count_col).desc(), *[F.col(k).asc_nulls_first() for k in keys])
+
+
+def stream_language_counts(spark, tables_dir):
+    return _live_count_job(spark, tables_dir, "language")
+
+
+def stream_country_counts(spark, tables_dir):
+    return _live_count_job(spark, tables_dir, "country")
+
+
+def stream_hashtag_counts(spark, tables_dir):
+    return _live_count_job(spark, tables_dir, "hashtag")
+
+
+def stream_minute_counts(spark, tables_dir):
+    return _live_count_job(spark, tables_dir, "minute")
+
+
+def stream_author_counts(spark, tables_dir):
+    return _live_count_job(spark, tables_dir, "author")
+
+
+def stream_client_counts(spark, tables_dir):
+    return _live_count_job(spark, tables_dir, "client")
+
+
+def stream_verified_counts(spark, tables_dir):
+    return _live_count_job(spark, tables_dir, "verified")
+
+
+def stream_report(spark, tables_dir):
+    from postlens.streaming.live import decoded, read_live_table, start_change_log
+    from postlens.streaming.report import live_report, report_sizes
+    from postlens.streaming.source import run_to_end
+
+    work = new_work_dir(spark, "stream_report")
+    agg = live_report(decoded(_message_stream(spark, tables_dir)))
+    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
+    current = read_live_table(spark, f"{work}/table", ["analysis", "key", "sub"], agg.schema)
+    return report_sizes(current)
+
+
+def stream_author_snapshot(spark, tables_dir):
+    from postlens.streaming.live import (
+        AUTHOR_SNAPSHOT_COLUMNS,
+        decoded,
+        live_author_snapshot,
+        read_live_table,
+        start_change_log,
+    )
+    from postlens.streaming.source import run_to_end
+
+    work = new_work_dir(spark, "stream_author_snapshot")
+    agg = live_author_snapshot(decoded(_message_stream(spark, tables_dir)))
+    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
+    return read_live_table(spark, f"{work}/table", ["author_id"], agg.schema).select(*AUTHOR_SNAPSHOT_COLUMNS)
+
+
+def stream_duplicate_filter(spark, tables_dir):
+    from postlens.sources.messages import decode_lines
+    from postlens.streaming.dedup import first_arrivals
+    from postlens.streaming.source import run_to_end
+
+    work = new_work_dir(spark, "stream_duplicate_filter")
+    rows = decode_lines(_message_stream(spark, tables_dir), keep=("run_id", "msg_id", "received_at"))
+    kept = first_arrivals(rows)
+    query = (
+        kept.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{work}/_checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{work}/kept")
+    )
+    run_to_end(query)
+    return spark.read.schema(kept.schema).parquet(f"{work}/kept")
+
+
+def stream_minute_windows(spark, tables_dir):
+    from postlens.streaming.live import decoded
+    from postlens.streaming.source import run_to_end
+    from postlens.streaming.windows import minute_windows
+
+    work = new_work_dir(spark, "stream_minute_windows")
+    counted = minute_windows(decoded(_message_stream(spark, tables_dir)))
+    query = (
+        counted.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{work}/_checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{work}/windows")
+    )
+    run_to_end(query)
+    return spark.read.schema(counted.schema).parquet(f"{work}/windows").orderBy("window_start")
+
+
+def _run_capture(spark, tables_dir, keywords, messages=None):
+    from postlens.streaming.capture import capture_stream
+    from postlens.streaming.source import run_to_end
+
+    work = new_work_dir(spark, "keyword_capture" if keywords else "capture_stream")
+    source = messages if messages is not None else _message_stream(spark, tables_dir)
+    run_to_end(capture_stream(source, _runs(spark, tables_dir), f"{work}/captures", f"{work}/_checkpoint", keywords))
+    return f"{work}/captures"
+
+
+def _stored_lines(spark, out):
+    from pyspark.sql import types as T
+
+    from postlens.streaming.capture import read_capture
+
+    try:
+        return read_capture(spark, out).select("run_id", "msg_id", "value")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("msg_id", T.LongType()), T.StructField("value", T.StringType())])
+        return spark.createDataFrame([], schema)
+
+
+def capture_stream(spark, tables_dir):
+    return _stored_lines(spark, _run_capture(spark, tables_dir, keywords=False))
+
+
+def keyword_capture(spark, tables_dir):
+    return _stored_lines(spark, _run_capture(spark, tables_dir, keywords=True))
+
+
+def capture_progress(spark, tables_dir):
+    from postlens.streaming.capture import capture_progress as progress
+
+    out = _run_capture(spark, tables_dir, keywords=False)
+    return progress(spark, out, _runs(spark, tables_dir))
+
+
+def collect_and_report(spark, tables_dir, run_id=None):
+    """Capture one run with keyword tracking and cap, decode it, and report on it.
+
+    Without ``run_id`` the earliest run with a non-empty track is taken.
+    """
+    from pyspark.sql import functions as F
+
+    from postlens.sources.messages import decode_lines
+    from postlens.streaming.capture import read_capture
+
+    runs = _runs(spark, tables_dir)
+    if run_id is None:
+        run_id = runs.where(F.size("track") > 0).agg(F.min("run_id")).first()[0]
+    one_run = runs.where(F.col("run_id") == F.lit(run_id))
+    source = _message_stream(spark, tables_dir).where(F.col("run_id") == F.lit(run_id))
+    from postlens.streaming.capture import capture_stream as start_capture
+    from postlens.streaming.source import run_to_end
+
+    work = new_work_dir(spark, "collect_and_report")
+    out = f"{work}/captures"
+    run_to_end(start_capture(source, one_run, out, f"{work}/_checkpoint", keywords=True))
+    try:
+        lines = read_capture(spark, out)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        from postlens.schema import MESSAGE_SCHEMA
+
+        lines = spark.createDataFrame([], MESSAGE_SCHEMA)
+    posts = decode_lines(lines, keep=("run_id", "msg_id"))
+    posts.write.mode("overwrite").parquet(f"{work}/posts")
+    return report.post_report(spark.read.parquet(f"{work}/posts"), f"{work}/report")
