@@ -252,7 +252,13 @@ def ingest_capture(spark, tables_dir):
 
 
 def capture_validation(spark, tables_dir):
-    return capture.capture_validation(_messages(spark, tables_dir), _runs(spark, tables_dir))
+    """Per-run line account; broken lines are quarantined and runs needing attention flagged."""
+    messages, runs = _messages(spark, tables_dir), _runs(spark, tables_dir)
+    work = new_work_dir(spark, "capture_validation")
+    broken = capture.capture_rejects(messages, with_value=True).where("reason = 'broken'")
+    broken.write.mode("overwrite").parquet(f"{work}/quarantine")
+    capture.run_flags(runs).write.mode("overwrite").parquet(f"{work}/run_flags")
+    return capture.capture_validation(messages, runs)
 
 
 def capture_rejects(spark, tables_dir):

@@ -11,6 +11,7 @@ from postlens.operators.aggregates import (
 from postlens.operators.filters import where_contains, where_missing, where_present
 from postlens.operators.latest import latest_rows_per_key, semi_join_latest
 from postlens.operators.ordering import sort_by_key, sort_by_measure, top_k
+from postlens.operators.projections import select_fields
 
 __all__ = [
     "count_by",
@@ -19,6 +20,7 @@ __all__ = [
     "latest_rows_per_key",
     "max_per_key",
     "missing_count",
+    "select_fields",
     "semi_join_latest",
     "sort_by_key",
     "sort_by_measure",

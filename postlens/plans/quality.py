@@ -55,16 +55,23 @@ def country_coverage(posts: DataFrame) -> DataFrame:
     return coverage_totals(posts, F.col("place.country_code"))
 
 
+def row_digest(columns=POST_COLUMNS):
+    """SHA-256 of a row's JSON form: equal rows give equal digests.
+
+    Lets whole-row comparisons shuffle 32 bytes instead of the row itself.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def duplicate_deliveries(posts: DataFrame) -> DataFrame:
     """Post ids seen in two or more rows, with their row and distinct-version counts.
 
-    Two aggregation levels: whole rows are first counted per (id, row), which
-    also collapses identical copies inside each task, then per id.
+    Versions are told apart by a digest of the whole row, so the shuffle
+    carries ``(id, digest)`` pairs rather than full rows; copies inside a task
+    are combined before the shuffle.
     """
-    keyed = posts.where(F.col("id_str").isNotNull()).select(
-        "id_str", F.struct(*[F.col(c) for c in POST_COLUMNS]).alias("_row")
-    )
-    versions = keyed.groupBy("id_str", "_row").agg(F.count(F.lit(1)).alias("n"))
+    keyed = posts.where(F.col("id_str").isNotNull()).select("id_str", row_digest().alias("_digest"))
+    versions = keyed.groupBy("id_str", "_digest").agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("id_str").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
     )

@@ -42,13 +42,27 @@ def capture_name_of(run_id) -> F.Column:
     return F.concat(F.lit("file_"), F.col(run_id).cast("string"), F.lit(".txt"))
 
 
+def _missing_path(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)
+
+
 def read_progress(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
-    """Stored lines per run after the last batch (or the last batch before ``before_batch``)."""
+    """Stored lines per run after the last batch (or the last batch before ``before_batch``).
+
+    Every batch writes the full running counts, so the previous batch's folder
+    alone holds them; older folders are read only if it is missing.
+    """
     path = f"{out_dir.rstrip('/')}/_progress"
+    if before_batch is not None and before_batch > 0:
+        try:
+            return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{path}/batch_id={before_batch - 1}")
+        except Exception as err:
+            if not _missing_path(err):
+                raise
     try:
         log = spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if not _missing_path(err):
             raise
         return spark.createDataFrame([], PROGRESS_SCHEMA)
     if before_batch is not None:
