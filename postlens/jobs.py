@@ -169,15 +169,13 @@ def author_profile_history(spark, tables_dir):
 def author_dimension_merge(spark, tables_dir):
     """Merge the posts into an author table stored under the shared folder.
 
-    The first merge starts from an empty dimension; the stored table is then
-    merged with the same posts again, which must change nothing.
+    A fresh table starts as an empty dimension; merging the same posts again
+    later changes nothing.
     """
     from postlens.plans.dimension import merge_into_stored
 
     table = new_work_dir(spark, "author_dimension")
-    posts = _posts(spark, tables_dir)
-    merge_into_stored(spark, posts, table)
-    current = merge_into_stored(spark, posts, table)
+    current = merge_into_stored(spark, _posts(spark, tables_dir), table)
     return current.select(*authors.DIMENSION_COLUMNS)
 
 

@@ -8,6 +8,8 @@ working when the table is far larger than cluster memory.  Pass
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +20,32 @@ from postlens.schema import REPORT_FIELDS, require_fields
 from postlens.sources.sinks import write_result
 
 
-def post_report(posts: DataFrame, out_dir: str, persist: bool = False, series: bool = True) -> DataFrame:
+def post_report(
+    posts: DataFrame, out_dir: str, persist: bool = False, series: bool = True, parallel_jobs: int = 4
+) -> DataFrame:
     """Write the ten complete results (and chart series) under ``out_dir``.
 
     Each result replaces only its own folder ``out_dir/<analysis>``; chart
-    series go to ``out_dir/series/<analysis>``.  Returns one row per analysis
-    with the row count of its written result, read back from the folders.
+    series go to ``out_dir/series/<analysis>``.  The writes are independent
+    Spark jobs and are submitted ``parallel_jobs`` at a time, so small results
+    do not leave the cluster idle.  Returns one row per analysis with the row
+    count of its written result, read back from the folders.
     """
     require_fields(posts, REPORT_FIELDS)
     spark = posts.sparkSession
     src = posts.persist(StorageLevel.MEMORY_AND_DISK) if persist else posts
     out = out_dir.rstrip("/")
+    tasks = [(analysis, f"{out}/{name}", False) for name, analysis in REPORT_ANALYSES]
+    if series:
+        tasks += [(make, f"{out}/series/{name}", True) for name, make in REPORT_SERIES]
     try:
-        for name, analysis in REPORT_ANALYSES:
-            write_result(analysis(src), f"{out}/{name}")
-        if series:
-            for name, make in REPORT_SERIES:
-                write_result(make(src), f"{out}/series/{name}", single_file=True)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            futures = [
+                pool.submit(write_result, make(src), path, None, "parquet", single)
+                for make, path, single in tasks
+            ]
+            for f in futures:
+                f.result()
     finally:
         if persist:
             src.unpersist()
