@@ -57,9 +57,10 @@ def approx_author_activity_quantiles(posts: DataFrame, quantiles=QUANTILES, accu
     q = per_author.agg(
         F.percentile_approx("c", list(quantiles), accuracy).alias("v")
     )
+    values = F.coalesce(F.col("v"), F.array_repeat(F.lit(None).cast("bigint"), len(quantiles)))
     return q.select(
         F.explode(
-            F.arrays_zip(F.array(*[F.lit(float(x)) for x in quantiles]).alias("quantile"), F.col("v").alias("posts"))
+            F.arrays_zip(F.array(*[F.lit(float(x)) for x in quantiles]).alias("quantile"), values.alias("posts"))
         ).alias("z")
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.posts").cast("bigint").alias("posts"))
 

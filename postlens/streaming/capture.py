@@ -168,10 +168,12 @@ def capture_stream(
     ``runs`` (``run_id, capture_name, track, max_messages``) is a small static
     table.  Returns the running query; captures land under ``out_dir``.
     """
+    base = out_dir.rstrip("/")
     if keywords:
         rejected = runs.where(F.coalesce(F.size("track"), F.lit(0)) <= 0).select("run_id", "capture_name")
-        rejected.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_rejected_runs")
+        rejected.write.mode("overwrite").parquet(f"{base}/_rejected_runs")
     runs = runs.select("run_id", "capture_name", "track", "max_messages")
+    write_manifest(runs, base)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         _store_batch(batch, batch_id, runs, out_dir, keywords)
@@ -181,6 +183,21 @@ def capture_stream(
     return writer.start()
 
 
+def write_manifest(runs: DataFrame, out_dir: str) -> None:
+    """Record each run's capture folder, so readers find captures with no manual step."""
+    base = out_dir.rstrip("/")
+    runs.select(
+        "run_id",
+        "capture_name",
+        F.concat(F.lit(f"{base}/capture_name="), F.col("capture_name")).alias("capture_path"),
+    ).write.mode("overwrite").parquet(f"{base}/_manifest")
+
+
+def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``run_id, capture_name, capture_path`` of every run the collector was started for."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/_manifest")
+
+
 def capture_progress(spark: SparkSession, out_dir: str, runs: DataFrame) -> DataFrame:
     """Final stored count of every run and its share of the cap (null when uncapped)."""
     prev = read_progress(spark, out_dir)

@@ -160,3 +160,21 @@ def test_select_fields(spark, posts):
     out = select_fields(posts, author="user.id_str", code="place.country_code")
     assert out.columns == ["author", "code"]
     assert out.count() == posts.count()
+
+
+def test_summaries_on_empty_input(spark):
+    from postlens.plans import geo, quality
+    from postlens.schema import POST_SCHEMA
+
+    empty = spark.createDataFrame([], POST_SCHEMA)
+    assert [tuple(r) for r in approx.approx_author_activity_quantiles(empty).collect()] == [
+        (0.5, None),
+        (0.9, None),
+        (0.99, None),
+    ]
+    assert approx.approx_distinct_authors(empty).first()[0] == 0.0
+    assert approx.approx_distinct_hashtags(empty).first()[0] == 0.0
+    assert approx.approx_top_hashtags(empty).count() == 0
+    assert [tuple(r) for r in geo.geo_view_summary(empty).collect()] == [(0, 0, 0, 0)]
+    cov = quality.field_coverage(empty).collect()
+    assert len(cov) == 13 and all(r.n_present == r.n_missing == r.n_total == 0 for r in cov)

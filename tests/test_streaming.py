@@ -135,3 +135,31 @@ def test_duplicate_filter_passes_each_post_once(spark, landing):
     run_to_end(query)
     got = sorted((r.id_str, r.msg_id) for r in spark.read.parquet(out).collect())
     assert got == [("77", 2), ("78", 3)]
+
+
+def test_compaction_keeps_current_rows(spark, landing):
+    from postlens.sources.changelog import compact, current_rows
+
+    table, cp = f"{landing}/table", f"{landing}/_cp"
+    for f in range(3):
+        _land(spark, landing, f, _file_rows(f, 4 * f))
+    agg, keys = live_table(decoded(_source(spark, landing)), "minute")
+    run_to_end(start_change_log(agg, table, cp))
+    before = sorted(current_rows(spark, table, keys, agg.schema).collect(), key=repr)
+    assert compact(spark, table, keys, agg.schema) == 2
+    _land(spark, landing, 3, _file_rows(3, 12))
+    agg, keys = live_table(decoded(_source(spark, landing)), "minute")
+    run_to_end(start_change_log(agg, table, cp))
+    after = {r.time_in_hour: r["count"] for r in current_rows(spark, table, keys, agg.schema).collect()}
+    assert sum(after.values()) == 16
+    assert {r.time_in_hour for r in before} <= set(after)
+
+
+def test_manifest_names_capture_folders(spark, landing):
+    from postlens.streaming.capture import read_manifest
+
+    out, cp = f"{landing}/captures", f"{landing}/_cp"
+    _land(spark, landing, 0, _file_rows(0, 0))
+    run_to_end(capture_stream(_source(spark, landing), _runs(spark, None), out, cp))
+    row = read_manifest(spark, out).first()
+    assert spark.read.parquet(row.capture_path).count() == 4
