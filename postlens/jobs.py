@@ -406,21 +406,18 @@ def stream_author_snapshot(spark, tables_dir):
 
 def stream_duplicate_filter(spark, tables_dir):
     from postlens.sources.messages import decode_lines
-    from postlens.streaming.dedup import first_arrivals
+    from postlens.streaming.dedup import KEPT_SCHEMA, start_duplicate_filter
     from postlens.streaming.source import run_to_end
 
     work = new_work_dir(spark, "stream_duplicate_filter")
     rows = decode_lines(_message_stream(spark, tables_dir), keep=("run_id", "msg_id", "received_at"))
-    kept = first_arrivals(rows)
-    query = (
-        kept.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{work}/_checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{work}/kept")
-    )
-    run_to_end(query)
-    return spark.read.schema(kept.schema).parquet(f"{work}/kept")
+    run_to_end(start_duplicate_filter(rows, f"{work}/kept", f"{work}/_checkpoint"))
+    try:
+        return spark.read.parquet(f"{work}/kept").select("id_str", "run_id", "msg_id")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], KEPT_SCHEMA)
 
 
 def stream_minute_windows(spark, tables_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postlens.schema import MESSAGE_SCHEMA
 from postlens.session import new_work_dir
 from postlens.streaming.capture import capture_progress, capture_stream, progress_history, read_capture
-from postlens.streaming.dedup import first_arrivals
+from postlens.streaming.dedup import start_duplicate_filter
 from postlens.streaming.live import decoded, live_table, read_live_table, start_change_log
 from postlens.streaming.source import run_to_end, stream_messages
 from postlens.sources.messages import decode_lines
@@ -128,13 +128,16 @@ def test_duplicate_filter_passes_each_post_once(spark, landing):
     _land(spark, landing, 0, rows0)
     _land(spark, landing, 1, rows1)
     posts = decode_lines(_source(spark, landing), keep=("run_id", "msg_id", "received_at"))
-    query = (
-        first_arrivals(posts).writeStream.format("parquet").option("checkpointLocation", cp)
-        .trigger(availableNow=True).start(out)
-    )
-    run_to_end(query)
+    run_to_end(start_duplicate_filter(posts, out, cp))
+    got = sorted((r.id_str, r.msg_id, r.batch_id) for r in spark.read.parquet(out).collect())
+    assert got == [("77", 2, 0), ("78", 3, 0)]
+    # A later copy after a restart is not passed again.
+    _land(spark, landing, 2, [(5, RUN, T0 + dt.timedelta(seconds=20), _post(5, "en", pid=78)),
+                              (6, RUN, T0 + dt.timedelta(seconds=21), _post(6, "en", pid=79))])
+    posts = decode_lines(_source(spark, landing), keep=("run_id", "msg_id", "received_at"))
+    run_to_end(start_duplicate_filter(posts, out, cp))
     got = sorted((r.id_str, r.msg_id) for r in spark.read.parquet(out).collect())
-    assert got == [("77", 2), ("78", 3)]
+    assert got == [("77", 2), ("78", 3), ("79", 6)]
 
 
 def test_compaction_keeps_current_rows(spark, landing):
