@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.plans import analyses, approx, authors, breakdowns, capture, geo, quality, report, series
+from postlens.plans import analyses, approx, authors, breakdowns, capture, feed, geo, quality, report, series
 from postlens.session import new_work_dir
 from postlens.sources.tables import read_table, sql_over_posts
 
@@ -294,6 +294,21 @@ def posts_sql(spark, tables_dir):
     )
 
 
+# ------------------------------------------------------------ feed health
+
+
+def delivery_delays(spark, tables_dir):
+    return feed.delivery_delays(_messages(spark, tables_dir))
+
+
+def arrival_rate(spark, tables_dir):
+    return feed.arrival_rate(_messages(spark, tables_dir))
+
+
+def hashtag_authors(spark, tables_dir):
+    return feed.hashtag_authors(_posts(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- report
 
 

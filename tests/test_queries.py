@@ -3,7 +3,7 @@
 import pytest
 
 from postlens import jobs
-from postlens.plans import analyses, authors, breakdowns, capture, geo, quality, report, series
+from postlens.plans import analyses, authors, breakdowns, capture, feed, geo, quality, report, series
 from postlens.streaming import reference_sql as live
 from tests.oracle import assert_same_rows, duck
 
@@ -54,6 +54,9 @@ BATCH = {
     "keyword_match_counts": (jobs.keyword_match_counts, capture.KEYWORD_MATCH_COUNTS_SQL, False),
     "posts_sql": (jobs.posts_sql, analyses.LANGUAGE_COUNTS_SQL, True),
     "post_report": (jobs.post_report, report.POST_REPORT_SQL, False),
+    "delivery_delays": (jobs.delivery_delays, feed.DELIVERY_DELAYS_SQL, False),
+    "arrival_rate": (jobs.arrival_rate, feed.ARRIVAL_RATE_SQL, False),
+    "hashtag_authors": (jobs.hashtag_authors, feed.HASHTAG_AUTHORS_SQL, True),
 }
 
 STREAMING = {
