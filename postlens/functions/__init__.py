@@ -4,6 +4,7 @@ from postlens.functions.geo import (
     grid_cell,
     in_map_view,
     latitude,
+    lon_lat,
     longitude,
     mercator_x,
     mercator_y,
@@ -25,6 +26,7 @@ __all__ = [
     "hashtag_texts",
     "in_map_view",
     "latitude",
+    "lon_lat",
     "longitude",
     "mercator_x",
     "mercator_y",

@@ -32,6 +32,11 @@ def latitude(pair) -> Column:
     return F.get(_col(pair), 1)
 
 
+def lon_lat(pair) -> Column:
+    """A stored pair as ``struct(lon, lat)``; a short or null array gives nulls, never an error."""
+    return F.struct(longitude(pair).alias("lon"), latitude(pair).alias("lat"))
+
+
 def in_map_view(lon, lat) -> Column:
     """True when both values exist and lie inside the map view, else false."""
     lo, la = _col(lon), _col(lat)

@@ -9,6 +9,11 @@ from postlens.functions import hashtag_texts, minute_of_day, parse_created_at
 from postlens.plans.analyses import DUCKDB_POSTED_AT
 
 
+def explode_hashtags(posts: DataFrame) -> DataFrame:
+    """``id_str, hashtag``: a row per hashtag element; none for a null or empty list."""
+    return posts.select("id_str", F.explode(hashtag_texts("entities")).alias("hashtag"))
+
+
 def post_hashtags(posts: DataFrame) -> DataFrame:
     """One row per hashtag element of every post: ``id_str, position, hashtag``."""
     return posts.select("id_str", F.posexplode(F.col("entities.hashtags")).alias("position", "_h")).select(

@@ -16,16 +16,26 @@ def _points(posts: DataFrame) -> DataFrame:
     )
 
 
+def project_mercator(
+    df: DataFrame, lon: str = "lon", lat: str = "lat", lat_ts: float = 20.0, lat_limit: float = VIEW_LAT_LIMIT
+) -> DataFrame:
+    """Adds ``in_view, x, y``: the Mercator position of every point (true scale at
+    ``lat_ts``, view of +-``lat_limit`` by +-180 degrees); out-of-view points
+    keep their row with ``in_view`` false and null ``x, y``."""
+    inside = F.coalesce(
+        F.col(lon).between(-VIEW_LON_LIMIT, VIEW_LON_LIMIT) & F.col(lat).between(-lat_limit, lat_limit),
+        F.lit(False),
+    )
+    return df.withColumn("in_view", inside).select(
+        "*",
+        F.when(F.col("in_view"), mercator_x(lon, lat_ts)).alias("x"),
+        F.when(F.col("in_view"), mercator_y(lat, lat_ts, lat_limit)).alias("y"),
+    )
+
+
 def geo_projection(posts: DataFrame) -> DataFrame:
     """Every stored point as ``lon, lat`` and its Mercator position when in view."""
-    pts = _points(posts).withColumn("in_view", in_map_view("lon", "lat"))
-    return pts.select(
-        "lon",
-        "lat",
-        "in_view",
-        F.when(F.col("in_view"), mercator_x("lon")).alias("x"),
-        F.when(F.col("in_view"), mercator_y("lat")).alias("y"),
-    )
+    return project_mercator(_points(posts)).select("lon", "lat", "in_view", "x", "y")
 
 
 def geo_view_summary(posts: DataFrame) -> DataFrame:

@@ -37,6 +37,16 @@ PROGRESS_SCHEMA = T.StructType(
 )
 
 
+def take_first(stream: DataFrame, n: int) -> DataFrame:
+    """Let at most ``n`` rows of a stream through, in total over all batches and restarts.
+
+    A streaming ``limit`` keeps its count in the checkpointed state.  Which rows
+    pass inside a batch is not ordered; ``capture_stream`` caps each run in
+    arrival order instead.
+    """
+    return stream.limit(int(n))
+
+
 def capture_name_of(run_id) -> F.Column:
     """Default capture name of a run without a runs-table row."""
     return F.concat(F.lit("file_"), F.col(run_id).cast("string"), F.lit(".txt"))

@@ -166,3 +166,32 @@ def test_manifest_names_capture_folders(spark, landing):
     run_to_end(capture_stream(_source(spark, landing), _runs(spark, None), out, cp))
     row = read_manifest(spark, out).first()
     assert spark.read.parquet(row.capture_path).count() == 4
+
+
+def test_take_first_holds_across_restart(spark, landing):
+    from postlens.streaming.capture import take_first
+
+    out, cp = f"{landing}/firsts", f"{landing}/_cp"
+    _land(spark, landing, 0, _file_rows(0, 0))
+    _land(spark, landing, 1, _file_rows(1, 4))
+    q = take_first(_source(spark, landing), 10).writeStream.format("parquet").option("checkpointLocation", cp)
+    run_to_end(q.trigger(availableNow=True).start(out))
+    assert spark.read.parquet(out).count() == 8
+    _land(spark, landing, 2, _file_rows(2, 8))
+    _land(spark, landing, 3, _file_rows(3, 12))
+    q = take_first(_source(spark, landing), 10).writeStream.format("parquet").option("checkpointLocation", cp)
+    run_to_end(q.trigger(availableNow=True).start(out))
+    assert spark.read.parquet(out).count() == 10
+
+
+def test_track_keywords_on_a_stream(spark, landing):
+    from postlens.plans.capture import track_keywords
+
+    out, cp = f"{landing}/tracked", f"{landing}/_cp"
+    _land(spark, landing, 0, _file_rows(0, 0))
+    _land(spark, landing, 1, _file_rows(1, 4))
+    tracked = track_keywords(decoded(_source(spark, landing)), ["strike rail"])
+    q = tracked.writeStream.format("parquet").option("checkpointLocation", cp).trigger(availableNow=True)
+    run_to_end(q.start(out))
+    got = sorted(r.msg_id for r in spark.read.parquet(out).collect())
+    assert got == [1, 3, 7]
