@@ -61,9 +61,12 @@ def hashtag_texts(entities) -> Column:
 
 
 def word_list(text) -> Column:
-    """Lower-cased words of a text, empty strings removed."""
-    parts = F.split(F.lower(_col(text)), WORD_SEPARATOR)
-    return F.filter(parts, lambda w: w != F.lit(""))
+    """Lower-cased words of a text, empty strings removed.
+
+    Built without lambdas, so it is code-generated and a literal phrase folds
+    to a constant list at planning time.
+    """
+    return F.array_remove(F.split(F.lower(_col(text)), WORD_SEPARATOR), "")
 
 
 def phrase_matches(text_words: Column, phrase_words: Column) -> Column:
@@ -71,6 +74,4 @@ def phrase_matches(text_words: Column, phrase_words: Column) -> Column:
 
     A phrase without any word matches nothing.
     """
-    return (F.size(phrase_words) > 0) & F.forall(
-        phrase_words, lambda w: F.array_contains(text_words, w)
-    )
+    return (F.size(phrase_words) > 0) & (F.size(F.array_except(phrase_words, text_words)) == 0)

@@ -8,7 +8,7 @@ from postlens.operators.aggregates import (
     missing_count,
     with_share,
 )
-from postlens.operators.filters import where_contains, where_missing, where_present
+from postlens.operators.filters import keep_rows_where, where_contains, where_missing, where_present
 from postlens.operators.latest import latest_rows_per_key, semi_join_latest
 from postlens.operators.ordering import sort_by_key, sort_by_measure, top_k
 from postlens.operators.projections import select_fields
@@ -17,6 +17,7 @@ __all__ = [
     "count_by",
     "count_values_by",
     "coverage_totals",
+    "keep_rows_where",
     "latest_rows_per_key",
     "max_per_key",
     "missing_count",

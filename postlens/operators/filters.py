@@ -23,3 +23,16 @@ def where_missing(df: DataFrame, col) -> DataFrame:
 def where_contains(df: DataFrame, col, text: str) -> DataFrame:
     """Case-sensitive substring match; ``%`` and ``_`` in ``text`` are literal."""
     return df.where(_col(col).contains(F.lit(text)))
+
+
+def keep_rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated over ``df``'s columns as computed.
+
+    A plain ``where`` over a computed column is pushed below the projection
+    that computes it, and Spark then evaluates the column's expression again in
+    the filter.  Emitting each kept row through a generator keeps one
+    evaluation: use this when the columns ``condition`` reads are expensive.
+    """
+    cols = df.columns
+    row = F.struct(*[F.col(c) for c in cols])
+    return df.select(F.inline(F.when(condition, F.array(row)))).select(*cols)

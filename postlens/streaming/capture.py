@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import phrase_matches, word_list
+from postlens.operators import keep_rows_where
 from postlens.plans.capture import small_side
 from postlens.sources.messages import post_text
 
@@ -102,11 +103,12 @@ def tracked_phrases(runs: DataFrame) -> DataFrame:
 def keep_tracked(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """Lines whose post text matches any tracked phrase of their own run."""
     phrases = small_side(tracked_phrases(runs))
-    texts = messages.withColumn("_text", post_text("value")).where(F.col("_text").isNotNull())
-    joined = texts.join(phrases, "run_id")
-    words = word_list("_text")
-    hit = F.exists(F.col("_phrases"), lambda p: phrase_matches(words, p))
-    return joined.where(hit).drop("_text", "_phrases")
+    # A null text gives null words and so never matches; no separate null
+    # filter, which Spark would evaluate by parsing each line a second time.
+    texts = messages.withColumn("_text", post_text("value"))
+    joined = texts.join(phrases, "run_id").withColumn("_w", word_list("_text"))
+    hit = F.exists(F.col("_phrases"), lambda p: phrase_matches(F.col("_w"), p))
+    return keep_rows_where(joined, hit).drop("_text", "_phrases", "_w")
 
 
 def _store_batch(batch: DataFrame, batch_id: int, runs: DataFrame, out_dir: str, keywords: bool) -> None:
