@@ -81,10 +81,10 @@ def decode_lines(messages: DataFrame, keep=("run_id", "msg_id"), value: str = "v
     parsed = F.from_json(F.col(value), POST_SCHEMA)
     rows = messages.where(~is_blank(F.col(value))).select(*keep, parsed.alias("_post"))
     is_post = F.col("_post.id_str").isNotNull()
-    return rows.select(
-        *keep,
-        *[F.when(is_post, F.col(f"_post.{name}")).alias(name) for name in POST_COLUMNS],
-    )
+    fields = F.struct(*[F.when(is_post, F.col(f"_post.{name}")).alias(name) for name in POST_COLUMNS])
+    # The fields leave through a one-row generator: Spark does not push a
+    # caller's filter on them below it, so each line is parsed exactly once.
+    return rows.select(*keep, F.inline(F.array(fields)))
 
 
 def post_text(value) -> Column:
