@@ -301,6 +301,21 @@ def delivery_delays(spark, tables_dir):
     return feed.delivery_delays(_messages(spark, tables_dir))
 
 
+def stream_delivery_delays(spark, tables_dir):
+    """Delivery delays per run kept live over the arriving capture."""
+    from pyspark.sql import functions as F
+
+    from postlens.streaming.live import read_live_table, start_change_log
+    from postlens.streaming.source import run_to_end
+
+    work = new_work_dir(spark, "stream_delivery_delays")
+    agg = feed.delivery_delays(_message_stream(spark, tables_dir))
+    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
+    return read_live_table(spark, f"{work}/table", ["run_id"], agg.schema).select(*agg.columns).orderBy(
+        F.col("run_id")
+    )
+
+
 def arrival_rate(spark, tables_dir):
     return feed.arrival_rate(_messages(spark, tables_dir))
 

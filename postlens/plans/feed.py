@@ -21,9 +21,15 @@ def delivery_delays(messages: DataFrame) -> DataFrame:
     """Per run: post lines, and how long after posting they were received.
 
     ``delay_s`` is ``received_at`` minus the parsed ``created_at``, in seconds;
-    lines whose time does not parse are left out.
+    lines whose time does not parse are left out.  Works on a stream too,
+    where the aggregates are kept in the state store.
     """
-    posts = decode_lines(messages, keep=("run_id", "received_at")).where(F.col("id_str").isNotNull())
+    return delay_stats(decode_lines(messages, keep=("run_id", "received_at")))
+
+
+def delay_stats(posts: DataFrame) -> DataFrame:
+    """Delay aggregates per run over decoded post rows carrying ``received_at``."""
+    posts = posts.where(F.col("id_str").isNotNull())
     delays = posts.select(
         "run_id",
         (F.unix_micros("received_at") - F.unix_micros(parse_created_at("created_at"))).alias("_us"),

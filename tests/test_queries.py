@@ -75,6 +75,7 @@ STREAMING = {
     "keyword_capture": (jobs.keyword_capture, live.KEYWORD_CAPTURE_SQL, False),
     "capture_progress": (jobs.capture_progress, live.CAPTURE_PROGRESS_SQL, False),
     "collect_and_report": (jobs.collect_and_report, live.COLLECT_AND_REPORT_SQL, False),
+    "stream_delivery_delays": (jobs.stream_delivery_delays, feed.DELIVERY_DELAYS_SQL, False),
 }
 
 
