@@ -31,46 +31,57 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_counts(spark, tables_dir):
+    """Posts per language, largest first (the report's language table)."""
     return analyses.language_counts(_posts(spark, tables_dir))
 
 
 def country_counts(spark, tables_dir):
+    """Posts per tagged place country code ('' is a value), largest first."""
     return analyses.country_counts(_posts(spark, tables_dir))
 
 
 def geo_points(spark, tables_dir):
+    """The stored point of every post with a coordinates struct, for the map."""
     return analyses.geo_points(_posts(spark, tables_dir))
 
 
 def location_counts(spark, tables_dir):
+    """Posts per profile location containing 'USA' (case-sensitive), largest first."""
     return analyses.location_counts(_posts(spark, tables_dir), "USA")
 
 
 def author_post_counts(spark, tables_dir):
+    """Posts per author id, largest first: the most active authors."""
     return analyses.author_post_counts(_posts(spark, tables_dir))
 
 
 def authors_by_friends(spark, tables_dir):
+    """Friend count on each author's latest post(s), latest as the largest created_at text."""
     return analyses.authors_by_friends(_posts(spark, tables_dir), recency="text")
 
 
 def authors_by_friends_time(spark, tables_dir):
+    """Friend count on each author's latest post(s), latest by posting time."""
     return analyses.authors_by_friends(_posts(spark, tables_dir), recency="time")
 
 
 def hashtag_counts(spark, tables_dir):
+    """Occurrences per hashtag text, exact case and Unicode form, largest first."""
     return analyses.hashtag_counts(_posts(spark, tables_dir))
 
 
 def minute_counts(spark, tables_dir):
+    """Posts per minute of day ('HH:mm'), days folded, in time order."""
     return analyses.minute_counts(_posts(spark, tables_dir))
 
 
 def client_counts(spark, tables_dir):
+    """Posts per raw client source anchor, largest first."""
     return analyses.client_counts(_posts(spark, tables_dir))
 
 
 def verified_counts(spark, tables_dir):
+    """Posts by verified, unverified and unknown authors."""
     return analyses.verified_counts(_posts(spark, tables_dir))
 
 
@@ -78,42 +89,52 @@ def verified_counts(spark, tables_dir):
 
 
 def top_languages(spark, tables_dir):
+    """The ten most used languages: the language bar chart series."""
     return series.top_languages(_posts(spark, tables_dir))
 
 
 def top_countries(spark, tables_dir):
+    """The ten most frequent country codes: the country bar chart series."""
     return series.top_countries(_posts(spark, tables_dir))
 
 
 def location_shares(spark, tables_dir):
+    """Top ten 'USA' locations with their share of those ten: the pie series."""
     return series.location_shares(_posts(spark, tables_dir))
 
 
 def top_authors(spark, tables_dir):
+    """The ten authors with most posts: the top-posters chart series."""
     return series.top_authors(_posts(spark, tables_dir))
 
 
 def top_friend_authors(spark, tables_dir):
+    """First ten rows of the friend ranking: the friends chart series."""
     return series.top_friend_authors(_posts(spark, tables_dir))
 
 
 def hashtag_shares(spark, tables_dir):
+    """Top ten hashtags with their share of those ten: the hashtag pie series."""
     return series.hashtag_shares(_posts(spark, tables_dir))
 
 
 def minute_series(spark, tables_dir):
+    """Posts per minute of day with the minute as a decimal hour: the line chart series."""
     return series.minute_series(_posts(spark, tables_dir))
 
 
 def top_clients(spark, tables_dir):
+    """Ten most frequent raw sources with their display label: the device chart series."""
     return series.top_clients(_posts(spark, tables_dir))
 
 
 def verified_shares(spark, tables_dir):
+    """Posts per verified flag with each group's share of all posts."""
     return series.verified_shares(_posts(spark, tables_dir))
 
 
 def client_counts_labelled(spark, tables_dir):
+    """Every raw source with its post count and display label."""
     from pyspark.sql import functions as F
 
     from postlens.functions import client_label
@@ -125,6 +146,7 @@ def client_counts_labelled(spark, tables_dir):
 
 
 def client_label_totals(spark, tables_dir):
+    """Posts per display label, merging sources that share a label."""
     return breakdowns.client_label_totals(_posts(spark, tables_dir))
 
 
@@ -132,14 +154,17 @@ def client_label_totals(spark, tables_dir):
 
 
 def geo_projection(spark, tables_dir):
+    """Every stored point as longitude, latitude and its position on the map's Mercator plane."""
     return geo.geo_projection(_posts(spark, tables_dir))
 
 
 def geo_view_summary(spark, tables_dir):
+    """How many stored points are in the map view, outside it, or incomplete."""
     return geo.geo_view_summary(_posts(spark, tables_dir))
 
 
 def map_grid_counts(spark, tables_dir):
+    """Points in view counted per 10-degree cell: a density layer."""
     return geo.map_grid_counts(_posts(spark, tables_dir))
 
 
@@ -147,22 +172,27 @@ def map_grid_counts(spark, tables_dir):
 
 
 def author_activity(spark, tables_dir):
+    """Per author: posts, distinct posts, first and last posting time, hashtags used."""
     return authors.author_activity(_posts(spark, tables_dir))
 
 
 def author_last_seen(spark, tables_dir):
+    """Each author's latest stamp by text order and by real time, side by side."""
     return authors.author_last_seen(_posts(spark, tables_dir))
 
 
 def author_latest_snapshot(spark, tables_dir):
+    """Each author's full profile on their latest post(s) by posting time, ties kept."""
     return authors.author_latest_snapshot(_posts(spark, tables_dir))
 
 
 def verified_authors(spark, tables_dir):
+    """Distinct authors per verified flag."""
     return authors.verified_authors(_posts(spark, tables_dir))
 
 
 def author_profile_history(spark, tables_dir):
+    """Profile versions (name, location, verified) per author with validity intervals."""
     return authors.author_profile_history(_posts(spark, tables_dir))
 
 
@@ -183,34 +213,42 @@ def author_dimension_merge(spark, tables_dir):
 
 
 def field_coverage(spark, tables_dir):
+    """For each field the report uses, posts that have it and posts that lack it."""
     return quality.field_coverage(_posts(spark, tables_dir))
 
 
 def country_coverage(spark, tables_dir):
+    """Posts with a country code, without one, and in all."""
     return quality.country_coverage(_posts(spark, tables_dir))
 
 
 def duplicate_deliveries(spark, tables_dir):
+    """Post ids delivered more than once, with copies and distinct versions."""
     return quality.duplicate_deliveries(_posts(spark, tables_dir))
 
 
 def distinct_posts(spark, tables_dir):
+    """The post table without exact repeats and without rows lacking an id."""
     return quality.distinct_posts(_posts(spark, tables_dir))
 
 
 def post_hashtags(spark, tables_dir):
+    """One row per hashtag element of every post, with its position."""
     return breakdowns.post_hashtags(_posts(spark, tables_dir))
 
 
 def language_country_counts(spark, tables_dir):
+    """Posts per language and country together."""
     return breakdowns.language_country_counts(_posts(spark, tables_dir))
 
 
 def hashtag_minute_counts(spark, tables_dir):
+    """Hashtag occurrences per minute of day."""
     return breakdowns.hashtag_minute_counts(_posts(spark, tables_dir))
 
 
 def minute_timeline(spark, tables_dir):
+    """Posts per calendar minute, days kept apart."""
     return breakdowns.minute_timeline(_posts(spark, tables_dir))
 
 
@@ -218,18 +256,22 @@ def minute_timeline(spark, tables_dir):
 
 
 def approx_distinct_authors(spark, tables_dir):
+    """Estimated number of distinct authors (HyperLogLog++, within a few percent)."""
     return approx.approx_distinct_authors(_posts(spark, tables_dir))
 
 
 def approx_distinct_hashtags(spark, tables_dir):
+    """Estimated number of distinct hashtag texts."""
     return approx.approx_distinct_hashtags(_posts(spark, tables_dir))
 
 
 def approx_top_hashtags(spark, tables_dir):
+    """The ten most used hashtags with estimated counts from a frequent-items sketch."""
     return approx.approx_top_hashtags(_posts(spark, tables_dir))
 
 
 def approx_author_activity_quantiles(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile of posts per author."""
     return approx.approx_author_activity_quantiles(_posts(spark, tables_dir))
 
 
@@ -268,10 +310,12 @@ def capture_rejects(spark, tables_dir):
 
 
 def keyword_matches(spark, tables_dir):
+    """Posts whose text matches 'rail strike' or 'open data', with the phrases matched."""
     return capture.keyword_matches(_posts(spark, tables_dir), list(capture.KEYWORD_MATCHES_PHRASES))
 
 
 def keyword_match_counts(spark, tables_dir):
+    """For each run and tracked phrase, how many received posts match it."""
     return capture.keyword_match_counts(_messages(spark, tables_dir), _runs(spark, tables_dir))
 
 
@@ -298,6 +342,7 @@ def posts_sql(spark, tables_dir):
 
 
 def delivery_delays(spark, tables_dir):
+    """Per run: post lines and how long after posting they arrived."""
     return feed.delivery_delays(_messages(spark, tables_dir))
 
 
@@ -317,10 +362,12 @@ def stream_delivery_delays(spark, tables_dir):
 
 
 def arrival_rate(spark, tables_dir):
+    """Per run: lines received, active minutes, mean and peak lines per minute."""
     return feed.arrival_rate(_messages(spark, tables_dir))
 
 
 def hashtag_authors(spark, tables_dir):
+    """Per hashtag: occurrences and distinct authors."""
     return feed.hashtag_authors(_posts(spark, tables_dir))
 
 
@@ -328,6 +375,7 @@ def hashtag_authors(spark, tables_dir):
 
 
 def post_report(spark, tables_dir):
+    """Run the ten analyses, write each result and chart series to its folder, return their sizes."""
     out = new_work_dir(spark, "post_report")
     return report.post_report(_posts(spark, tables_dir), out)
 
@@ -379,34 +427,42 @@ def _live_count_job(spark, tables_dir, kind):
 
 
 def stream_language_counts(spark, tables_dir):
+    """Live posts per language over the arriving capture."""
     return _live_count_job(spark, tables_dir, "language")
 
 
 def stream_country_counts(spark, tables_dir):
+    """Live posts per country over the arriving capture."""
     return _live_count_job(spark, tables_dir, "country")
 
 
 def stream_hashtag_counts(spark, tables_dir):
+    """Live hashtag occurrences over the arriving capture."""
     return _live_count_job(spark, tables_dir, "hashtag")
 
 
 def stream_minute_counts(spark, tables_dir):
+    """Live posts per minute of day over the arriving capture."""
     return _live_count_job(spark, tables_dir, "minute")
 
 
 def stream_author_counts(spark, tables_dir):
+    """Live posts per author over the arriving capture."""
     return _live_count_job(spark, tables_dir, "author")
 
 
 def stream_client_counts(spark, tables_dir):
+    """Live posts per client source over the arriving capture."""
     return _live_count_job(spark, tables_dir, "client")
 
 
 def stream_verified_counts(spark, tables_dir):
+    """Live posts per verified flag over the arriving capture."""
     return _live_count_job(spark, tables_dir, "verified")
 
 
 def stream_report(spark, tables_dir):
+    """The ten-analysis report kept current while the capture arrives."""
     from postlens.streaming.live import decoded, read_live_table, start_change_log
     from postlens.streaming.report import live_report, report_sizes
     from postlens.streaming.source import run_to_end
@@ -419,6 +475,7 @@ def stream_report(spark, tables_dir):
 
 
 def stream_author_snapshot(spark, tables_dir):
+    """The author dimension kept current from arriving posts."""
     from postlens.streaming.live import (
         AUTHOR_SNAPSHOT_COLUMNS,
         decoded,
@@ -435,6 +492,7 @@ def stream_author_snapshot(spark, tables_dir):
 
 
 def stream_duplicate_filter(spark, tables_dir):
+    """Pass each post on once, from its first arrival."""
     from postlens.sources.messages import decode_lines
     from postlens.streaming.dedup import KEPT_SCHEMA, start_duplicate_filter
     from postlens.streaming.source import run_to_end
@@ -451,6 +509,7 @@ def stream_duplicate_filter(spark, tables_dir):
 
 
 def stream_minute_windows(spark, tables_dir):
+    """Live posts per event-time minute with a 10-minute watermark."""
     from postlens.streaming.live import decoded
     from postlens.streaming.source import run_to_end
     from postlens.streaming.windows import minute_windows
@@ -493,14 +552,17 @@ def _stored_lines(spark, out):
 
 
 def capture_stream(spark, tables_dir):
+    """Collector: store each run's lines in arrival order up to its cap."""
     return _stored_lines(spark, _run_capture(spark, tables_dir, keywords=False))
 
 
 def keyword_capture(spark, tables_dir):
+    """Collector with keyword tracking: keep lines matching a phrase of their run, then cap."""
     return _stored_lines(spark, _run_capture(spark, tables_dir, keywords=True))
 
 
 def capture_progress(spark, tables_dir):
+    """Stored lines per run against its cap, recorded after every batch."""
     from postlens.streaming.capture import capture_progress as progress
 
     out = _run_capture(spark, tables_dir, keywords=False)
