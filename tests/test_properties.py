@@ -17,6 +17,13 @@ def posts(spark, sf01):
     return read_table(spark, sf01, "posts")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def any_posts(spark, data_root, request):
+    import os
+
+    return read_table(spark, os.path.join(data_root, request.param), "posts")
+
+
 def test_counts_sum_to_row_count(posts):
     n = posts.count()
     assert analyses.minute_counts(posts).agg(F.sum("count")).first()[0] == n
@@ -68,7 +75,8 @@ def test_approx_distinct_within_five_percent(posts, sf01):
     assert abs(approx.approx_distinct_hashtags(posts).first()[0] - exact_h) <= 0.05 * exact_h
 
 
-def test_approx_top_hashtags_bounds(posts):
+def test_approx_top_hashtags_bounds(any_posts):
+    posts = any_posts
     exact = {r.hashtags: r["count"] for r in analyses.hashtag_counts(posts).collect()}
     n = sum(exact.values())
     e = 0.001 * n
@@ -85,7 +93,8 @@ def test_approx_top_hashtags_bounds(posts):
             assert tag in names
 
 
-def test_approx_quantiles_rank_bounds(posts):
+def test_approx_quantiles_rank_bounds(any_posts):
+    posts = any_posts
     counts = sorted(r["count"] for r in analyses.author_post_counts(posts).collect())
     a = len(counts)
     for r in approx.approx_author_activity_quantiles(posts).collect():

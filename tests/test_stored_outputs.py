@@ -57,3 +57,16 @@ def test_quarantine_keeps_values_unchanged(spark, odd):
     assert joined.where(F.col("value") != F.col("orig")).count() == 0
     kinds = {r.reason for r in rejects.select("reason").distinct().collect()}
     assert kinds == {"blank", "broken", "notice"}
+
+
+def test_inferred_read_round_trips_the_fixed_schema(spark, odd):
+    from postlens.plans import analyses
+    from postlens.sources.tables import read_posts_inferred
+
+    messages = read_table(spark, odd, "messages")
+    path = new_work_dir(spark, "test-inferred")
+    messages.select("value").write.mode("overwrite").text(path)
+    inferred = read_posts_inferred(spark, path)
+    fixed = capture.ingest_capture(messages)
+    for analysis in (analyses.language_counts, analyses.author_post_counts, analyses.hashtag_counts):
+        assert analysis(inferred).collect() == analysis(fixed).collect()

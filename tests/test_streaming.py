@@ -195,3 +195,30 @@ def test_track_keywords_on_a_stream(spark, landing):
     run_to_end(q.start(out))
     got = sorted(r.msg_id for r in spark.read.parquet(out).collect())
     assert got == [1, 3, 7]
+
+
+def _stamp(t):
+    return t.strftime("%a %b %d %H:%M:%S +0000 %Y")
+
+
+def test_minute_windows_drop_rows_behind_the_watermark(spark, landing):
+    from postlens.streaming.windows import minute_windows
+
+    out, cp = f"{landing}/windows", f"{landing}/_cp"
+
+    def line(i, minute, second=0):
+        posted = T0 + dt.timedelta(minutes=minute, seconds=second)
+        return (i, RUN, T0 + dt.timedelta(hours=1, seconds=i), json.dumps({"id_str": str(i), "created_at": _stamp(posted)}))
+
+    # Batch 0: minutes 0, 0, 1 and 30; the watermark moves to minute 20.
+    _land(spark, landing, 0, [line(1, 0), line(2, 0, 30), line(3, 1), line(4, 30)])
+    # Batch 1: minute 31 counts.  Late rows are judged against the previous
+    # batch's watermark, so from batch 2 on, minute 5 is dropped.
+    _land(spark, landing, 1, [line(6, 31)])
+    _land(spark, landing, 2, [line(5, 5)])
+    counted = minute_windows(decoded(_source(spark, landing)), lateness="10 minutes")
+    q = counted.writeStream.format("parquet").outputMode("append").option("checkpointLocation", cp)
+    run_to_end(q.trigger(availableNow=True).start(out))
+    got = {(r.window_start.minute, r["count"]) for r in spark.read.parquet(out).collect()}
+    assert (0, 2) in got and (1, 1) in got
+    assert all(m != 5 for m, _ in got)
