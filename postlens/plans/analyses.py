@@ -120,7 +120,7 @@ REPORT_ANALYSES = (
     ("verified_users", verified_counts),
 )
 
-# Reference SQL (DuckDB dialect) over a view ``posts``.
+# Expected-result SQL (DuckDB dialect) over a view ``posts``.
 LANGUAGE_COUNTS_SQL = """
 SELECT lang, COUNT(*) AS c FROM posts WHERE lang IS NOT NULL
 GROUP BY lang ORDER BY c DESC, lang

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables of the streaming jobs.
+"""Expected-result SQL (DuckDB dialect) for the final tables of the streaming jobs.
 
 A streaming job's final table must equal the batch answer over everything
 it read, whatever the batches; these statements give that batch answer over

@@ -1,10 +1,10 @@
-"""Every job with a reference statement gives the same rows as DuckDB over the same tables."""
+"""Every job with an expected-result statement gives the same rows as DuckDB over the same tables."""
 
 import pytest
 
 from postlens import jobs
 from postlens.plans import analyses, authors, breakdowns, capture, feed, geo, quality, report, series
-from postlens.streaming import reference_sql as live
+from postlens.streaming import expected_sql as live
 from tests.oracle import assert_same_rows, duck
 
 BATCH = {
@@ -86,14 +86,14 @@ def cons(sf01, odd):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(BATCH))
-def test_batch_job_matches_reference(spark, cons, scale, name):
+def test_batch_job_matches_expected_sql(spark, cons, scale, name):
     job, sql, ordered = BATCH[name]
     tables, con = cons[scale]
     assert_same_rows(job(spark, tables), con, sql, ordered=ordered)
 
 
 @pytest.mark.parametrize("name", sorted(STREAMING))
-def test_streaming_job_matches_reference(spark, cons, name):
+def test_streaming_job_matches_expected_sql(spark, cons, name):
     job, sql, ordered = STREAMING[name]
     tables, con = cons["odd"]
     assert_same_rows(job(spark, tables), con, sql, ordered=ordered)

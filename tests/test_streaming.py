@@ -212,7 +212,7 @@ def test_minute_windows_drop_rows_behind_the_watermark(spark, landing):
 
     # Batch 0: minutes 0, 0, 1 and 30; the watermark moves to minute 20.
     _land(spark, landing, 0, [line(1, 0), line(2, 0, 30), line(3, 1), line(4, 30)])
-    # Batch 1: minute 31 counts.  Late rows are judged against the previous
+    # Batch 1: minute 31 counts.  Late rows are compared with the previous
     # batch's watermark, so from batch 2 on, minute 5 is dropped.
     _land(spark, landing, 1, [line(6, 31)])
     _land(spark, landing, 2, [line(5, 5)])
