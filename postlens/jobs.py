@@ -293,12 +293,20 @@ def ingest_capture(spark, tables_dir):
 
 def capture_validation(spark, tables_dir):
     """Per-run line account; broken lines are quarantined and runs needing attention flagged."""
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
     messages, runs = _messages(spark, tables_dir), _runs(spark, tables_dir)
     work = new_work_dir(spark, "capture_validation")
-    broken = capture.capture_rejects(messages, with_value=True).where("reason = 'broken'")
-    broken.write.mode("overwrite").parquet(f"{work}/quarantine")
-    capture.run_flags(runs).write.mode("overwrite").parquet(f"{work}/run_flags")
-    return capture.capture_validation(messages, runs)
+    kinds = capture.line_kinds(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        broken = kinds.where(F.col("kind") == "broken").select("msg_id", "run_id", "value")
+        broken.write.mode("overwrite").parquet(f"{work}/quarantine")
+        capture.run_flags(runs).write.mode("overwrite").parquet(f"{work}/run_flags")
+        capture.capture_validation(messages, runs, kinds).write.mode("overwrite").parquet(f"{work}/account")
+    finally:
+        kinds.unpersist()
+    return spark.read.parquet(f"{work}/account")
 
 
 def capture_rejects(spark, tables_dir):

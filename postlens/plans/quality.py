@@ -56,11 +56,14 @@ def country_coverage(posts: DataFrame) -> DataFrame:
 
 
 def row_digest(columns=POST_COLUMNS):
-    """SHA-256 of a row's JSON form: equal rows give equal digests.
+    """A 96-bit digest of a whole row (two independent hashes of its nested values).
 
-    Lets whole-row comparisons shuffle 32 bytes instead of the row itself.
+    Equal rows give equal digests; two different versions of one post id
+    colliding has a chance near 2^-96.  Lets whole-row comparisons shuffle 12
+    bytes instead of the row, without serialising it to text.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    row = F.struct(*[F.col(c) for c in columns])
+    return F.struct(F.xxhash64(row).alias("h64"), F.hash(row).alias("h32"))
 
 
 def duplicate_deliveries(posts: DataFrame) -> DataFrame:
