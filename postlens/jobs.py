@@ -8,11 +8,34 @@ wrap take DataFrames and can be reused on any source.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from postlens.functions import client_label
 from postlens.plans import analyses, approx, authors, breakdowns, capture, feed, geo, quality, report, series
+from postlens.plans.dimension import merge_into_stored, write_partitioned_by_run
+from postlens.schema import MESSAGE_SCHEMA
 from postlens.session import new_work_dir
+from postlens.sources.messages import decode_lines
+from postlens.sources.tables import read_posts_inferred as infer
 from postlens.sources.tables import read_table, sql_over_posts
+from postlens.streaming.capture import capture_progress as progress
+from postlens.streaming.capture import capture_stream as start_capture
+from postlens.streaming.capture import read_capture
+from postlens.streaming.dedup import KEPT_SCHEMA, start_duplicate_filter
+from postlens.streaming.live import (
+    AUTHOR_SNAPSHOT_COLUMNS,
+    decoded,
+    live_author_snapshot,
+    live_table,
+    read_live_table,
+    start_change_log,
+)
+from postlens.streaming.report import live_report, report_sizes
+from postlens.streaming.source import run_to_end, stream_messages
+from postlens.streaming.windows import minute_windows
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,57 +53,57 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- analyses
 
 
-def language_counts(spark, tables_dir):
+def language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per language, largest first (the report's language table)."""
     return analyses.language_counts(_posts(spark, tables_dir))
 
 
-def country_counts(spark, tables_dir):
+def country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per tagged place country code ('' is a value), largest first."""
     return analyses.country_counts(_posts(spark, tables_dir))
 
 
-def geo_points(spark, tables_dir):
+def geo_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored point of every post with a coordinates struct, for the map."""
     return analyses.geo_points(_posts(spark, tables_dir))
 
 
-def location_counts(spark, tables_dir):
+def location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per profile location containing 'USA' (case-sensitive), largest first."""
     return analyses.location_counts(_posts(spark, tables_dir), "USA")
 
 
-def author_post_counts(spark, tables_dir):
+def author_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per author id, largest first: the most active authors."""
     return analyses.author_post_counts(_posts(spark, tables_dir))
 
 
-def authors_by_friends(spark, tables_dir):
+def authors_by_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friend count on each author's latest post(s), latest as the largest created_at text."""
     return analyses.authors_by_friends(_posts(spark, tables_dir), recency="text")
 
 
-def authors_by_friends_time(spark, tables_dir):
+def authors_by_friends_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friend count on each author's latest post(s), latest by posting time."""
     return analyses.authors_by_friends(_posts(spark, tables_dir), recency="time")
 
 
-def hashtag_counts(spark, tables_dir):
+def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences per hashtag text, exact case and Unicode form, largest first."""
     return analyses.hashtag_counts(_posts(spark, tables_dir))
 
 
-def minute_counts(spark, tables_dir):
+def minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per minute of day ('HH:mm'), days folded, in time order."""
     return analyses.minute_counts(_posts(spark, tables_dir))
 
 
-def client_counts(spark, tables_dir):
+def client_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per raw client source anchor, largest first."""
     return analyses.client_counts(_posts(spark, tables_dir))
 
 
-def verified_counts(spark, tables_dir):
+def verified_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts by verified, unverified and unknown authors."""
     return analyses.verified_counts(_posts(spark, tables_dir))
 
@@ -88,64 +111,60 @@ def verified_counts(spark, tables_dir):
 # ----------------------------------------------------------------- series
 
 
-def top_languages(spark, tables_dir):
+def top_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most used languages: the language bar chart series."""
     return series.top_languages(_posts(spark, tables_dir))
 
 
-def top_countries(spark, tables_dir):
+def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent country codes: the country bar chart series."""
     return series.top_countries(_posts(spark, tables_dir))
 
 
-def location_shares(spark, tables_dir):
+def location_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten 'USA' locations with their share of those ten: the pie series."""
     return series.location_shares(_posts(spark, tables_dir))
 
 
-def top_authors(spark, tables_dir):
+def top_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten authors with most posts: the top-posters chart series."""
     return series.top_authors(_posts(spark, tables_dir))
 
 
-def top_friend_authors(spark, tables_dir):
+def top_friend_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First ten rows of the friend ranking: the friends chart series."""
     return series.top_friend_authors(_posts(spark, tables_dir))
 
 
-def hashtag_shares(spark, tables_dir):
+def hashtag_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten hashtags with their share of those ten: the hashtag pie series."""
     return series.hashtag_shares(_posts(spark, tables_dir))
 
 
-def minute_series(spark, tables_dir):
+def minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per minute of day with the minute as a decimal hour: the line chart series."""
     return series.minute_series(_posts(spark, tables_dir))
 
 
-def top_clients(spark, tables_dir):
+def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most frequent raw sources with their display label: the device chart series."""
     return series.top_clients(_posts(spark, tables_dir))
 
 
-def verified_shares(spark, tables_dir):
+def verified_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per verified flag with each group's share of all posts."""
     return series.verified_shares(_posts(spark, tables_dir))
 
 
-def client_counts_labelled(spark, tables_dir):
+def client_counts_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw source with its post count and display label."""
-    from pyspark.sql import functions as F
-
-    from postlens.functions import client_label
-
     counts = analyses.client_counts(_posts(spark, tables_dir))
     return counts.select("source", client_label("source").alias("label"), "total_count").orderBy(
         F.col("total_count").desc(), "source"
     )
 
 
-def client_label_totals(spark, tables_dir):
+def client_label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per display label, merging sources that share a label."""
     return breakdowns.client_label_totals(_posts(spark, tables_dir))
 
@@ -153,17 +172,17 @@ def client_label_totals(spark, tables_dir):
 # -------------------------------------------------------------------- geo
 
 
-def geo_projection(spark, tables_dir):
+def geo_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored point as longitude, latitude and its position on the map's Mercator plane."""
     return geo.geo_projection(_posts(spark, tables_dir))
 
 
-def geo_view_summary(spark, tables_dir):
+def geo_view_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many stored points are in the map view, outside it, or incomplete."""
     return geo.geo_view_summary(_posts(spark, tables_dir))
 
 
-def map_grid_counts(spark, tables_dir):
+def map_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points in view counted per 10-degree cell: a density layer."""
     return geo.map_grid_counts(_posts(spark, tables_dir))
 
@@ -171,38 +190,37 @@ def map_grid_counts(spark, tables_dir):
 # ---------------------------------------------------------------- authors
 
 
-def author_activity(spark, tables_dir):
+def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: posts, distinct posts, first and last posting time, hashtags used."""
     return authors.author_activity(_posts(spark, tables_dir))
 
 
-def author_last_seen(spark, tables_dir):
+def author_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author's latest stamp by text order and by real time, side by side."""
     return authors.author_last_seen(_posts(spark, tables_dir))
 
 
-def author_latest_snapshot(spark, tables_dir):
+def author_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author's full profile on their latest post(s) by posting time, ties kept."""
     return authors.author_latest_snapshot(_posts(spark, tables_dir))
 
 
-def verified_authors(spark, tables_dir):
+def verified_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct authors per verified flag."""
     return authors.verified_authors(_posts(spark, tables_dir))
 
 
-def author_profile_history(spark, tables_dir):
+def author_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile versions (name, location, verified) per author with validity intervals."""
     return authors.author_profile_history(_posts(spark, tables_dir))
 
 
-def author_dimension_merge(spark, tables_dir):
+def author_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the posts into an author table stored under the shared folder.
 
     A fresh table starts as an empty dimension; merging the same posts again
     later changes nothing.
     """
-    from postlens.plans.dimension import merge_into_stored
 
     table = new_work_dir(spark, "author_dimension")
     current = merge_into_stored(spark, _posts(spark, tables_dir), table)
@@ -212,42 +230,42 @@ def author_dimension_merge(spark, tables_dir):
 # ---------------------------------------------------------------- quality
 
 
-def field_coverage(spark, tables_dir):
+def field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each field the report uses, posts that have it and posts that lack it."""
     return quality.field_coverage(_posts(spark, tables_dir))
 
 
-def country_coverage(spark, tables_dir):
+def country_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts with a country code, without one, and in all."""
     return quality.country_coverage(_posts(spark, tables_dir))
 
 
-def duplicate_deliveries(spark, tables_dir):
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post ids delivered more than once, with copies and distinct versions."""
     return quality.duplicate_deliveries(_posts(spark, tables_dir))
 
 
-def distinct_posts(spark, tables_dir):
+def distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The post table without exact repeats and without rows lacking an id."""
     return quality.distinct_posts(_posts(spark, tables_dir))
 
 
-def post_hashtags(spark, tables_dir):
+def post_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per hashtag element of every post, with its position."""
     return breakdowns.post_hashtags(_posts(spark, tables_dir))
 
 
-def language_country_counts(spark, tables_dir):
+def language_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per language and country together."""
     return breakdowns.language_country_counts(_posts(spark, tables_dir))
 
 
-def hashtag_minute_counts(spark, tables_dir):
+def hashtag_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag occurrences per minute of day."""
     return breakdowns.hashtag_minute_counts(_posts(spark, tables_dir))
 
 
-def minute_timeline(spark, tables_dir):
+def minute_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per calendar minute, days kept apart."""
     return breakdowns.minute_timeline(_posts(spark, tables_dir))
 
@@ -255,22 +273,22 @@ def minute_timeline(spark, tables_dir):
 # ---------------------------------------------------------------- approx
 
 
-def approx_distinct_authors(spark, tables_dir):
+def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct authors (HyperLogLog++, within a few percent)."""
     return approx.approx_distinct_authors(_posts(spark, tables_dir))
 
 
-def approx_distinct_hashtags(spark, tables_dir):
+def approx_distinct_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct hashtag texts."""
     return approx.approx_distinct_hashtags(_posts(spark, tables_dir))
 
 
-def approx_top_hashtags(spark, tables_dir):
+def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most used hashtags with estimated counts from a frequent-items sketch."""
     return approx.approx_top_hashtags(_posts(spark, tables_dir))
 
 
-def approx_author_activity_quantiles(spark, tables_dir):
+def approx_author_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of posts per author."""
     return approx.approx_author_activity_quantiles(_posts(spark, tables_dir))
 
@@ -278,12 +296,11 @@ def approx_author_activity_quantiles(spark, tables_dir):
 # ------------------------------------------------------- messages (batch)
 
 
-def ingest_capture(spark, tables_dir):
+def ingest_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every stored message and write the post table partitioned by run.
 
     Re-running replaces only the partitions of the runs present in the input.
     """
-    from postlens.plans.dimension import write_partitioned_by_run
 
     target = new_work_dir(spark, "ingest_capture")
     decoded = capture.ingest_capture(_messages(spark, tables_dir))
@@ -291,11 +308,8 @@ def ingest_capture(spark, tables_dir):
     return spark.read.parquet(target).select(*decoded.columns)
 
 
-def capture_validation(spark, tables_dir):
+def capture_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-run line account; broken lines are quarantined and runs needing attention flagged."""
-    from pyspark import StorageLevel
-    from pyspark.sql import functions as F
-
     messages, runs = _messages(spark, tables_dir), _runs(spark, tables_dir)
     work = new_work_dir(spark, "capture_validation")
     kinds = capture.line_kinds(messages).persist(StorageLevel.MEMORY_AND_DISK)
@@ -309,7 +323,7 @@ def capture_validation(spark, tables_dir):
     return spark.read.parquet(f"{work}/account")
 
 
-def capture_rejects(spark, tables_dir):
+def capture_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected lines, unchanged, to a quarantine table and list them."""
     target = new_work_dir(spark, "capture_rejects")
     rejects = capture.capture_rejects(_messages(spark, tables_dir), with_value=True)
@@ -317,28 +331,24 @@ def capture_rejects(spark, tables_dir):
     return spark.read.parquet(target).select("msg_id", "run_id", "reason")
 
 
-def keyword_matches(spark, tables_dir):
+def keyword_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose text matches 'rail strike' or 'open data', with the phrases matched."""
     return capture.keyword_matches(_posts(spark, tables_dir), list(capture.KEYWORD_MATCHES_PHRASES))
 
 
-def keyword_match_counts(spark, tables_dir):
+def keyword_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each run and tracked phrase, how many received posts match it."""
     return capture.keyword_match_counts(_messages(spark, tables_dir), _runs(spark, tables_dir))
 
 
-def read_posts_inferred(spark, tables_dir):
+def read_posts_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the stored lines as a JSON-lines capture, then read it with an inferred schema."""
-    from pyspark.sql import functions as F
-
-    from postlens.sources.tables import read_posts_inferred as infer
-
     target = new_work_dir(spark, "capture_text")
     _messages(spark, tables_dir).select(F.col("value")).write.mode("overwrite").text(target)
     return infer(spark, target)
 
 
-def posts_sql(spark, tables_dir):
+def posts_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer SQL over the post table registered as ``posts``."""
     return sql_over_posts(
         _posts(spark, tables_dir),
@@ -349,18 +359,13 @@ def posts_sql(spark, tables_dir):
 # ------------------------------------------------------------ feed health
 
 
-def delivery_delays(spark, tables_dir):
+def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: post lines and how long after posting they arrived."""
     return feed.delivery_delays(_messages(spark, tables_dir))
 
 
-def stream_delivery_delays(spark, tables_dir):
+def stream_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery delays per run kept live over the arriving capture."""
-    from pyspark.sql import functions as F
-
-    from postlens.streaming.live import read_live_table, start_change_log
-    from postlens.streaming.source import run_to_end
-
     work = new_work_dir(spark, "stream_delivery_delays")
     agg = feed.delivery_delays(_message_stream(spark, tables_dir))
     run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
@@ -369,12 +374,12 @@ def stream_delivery_delays(spark, tables_dir):
     )
 
 
-def arrival_rate(spark, tables_dir):
+def arrival_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: lines received, active minutes, mean and peak lines per minute."""
     return feed.arrival_rate(_messages(spark, tables_dir))
 
 
-def hashtag_authors(spark, tables_dir):
+def hashtag_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hashtag: occurrences and distinct authors."""
     return feed.hashtag_authors(_posts(spark, tables_dir))
 
@@ -382,7 +387,7 @@ def hashtag_authors(spark, tables_dir):
 # ----------------------------------------------------------------- report
 
 
-def post_report(spark, tables_dir):
+def post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ten analyses, write each result and chart series to its folder, return their sizes."""
     out = new_work_dir(spark, "post_report")
     return report.post_report(_posts(spark, tables_dir), out)
@@ -396,17 +401,12 @@ def post_report(spark, tables_dir):
 # the session's shared checkpoint folder.
 
 
-def _message_stream(spark, tables_dir, max_files=None):
-    from postlens.streaming.source import stream_messages
-
+def _message_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     return stream_messages(spark, tables_dir, file_glob="messages.parquet", max_files_per_trigger=max_files)
 
 
-def stream_parse_posts(spark, tables_dir):
+def stream_parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode arriving lines and append them to a post table partitioned by run."""
-    from postlens.streaming.live import decoded
-    from postlens.streaming.source import run_to_end
-
     work = new_work_dir(spark, "stream_parse_posts")
     rows = decoded(_message_stream(spark, tables_dir))
     query = (
@@ -420,12 +420,7 @@ def stream_parse_posts(spark, tables_dir):
     return spark.read.schema(rows.schema).parquet(f"{work}/posts").select(*rows.columns)
 
 
-def _live_count_job(spark, tables_dir, kind):
-    from pyspark.sql import functions as F
-
-    from postlens.streaming.live import decoded, live_table, read_live_table, start_change_log
-    from postlens.streaming.source import run_to_end
-
+def _live_count_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     work = new_work_dir(spark, f"live_{kind}")
     agg, keys = live_table(decoded(_message_stream(spark, tables_dir)), kind)
     run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
@@ -434,47 +429,43 @@ def _live_count_job(spark, tables_dir, kind):
     return current.select(*agg.columns).orderBy(F.col(count_col).desc(), *[F.col(k).asc_nulls_first() for k in keys])
 
 
-def stream_language_counts(spark, tables_dir):
+def stream_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live posts per language over the arriving capture."""
     return _live_count_job(spark, tables_dir, "language")
 
 
-def stream_country_counts(spark, tables_dir):
+def stream_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live posts per country over the arriving capture."""
     return _live_count_job(spark, tables_dir, "country")
 
 
-def stream_hashtag_counts(spark, tables_dir):
+def stream_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live hashtag occurrences over the arriving capture."""
     return _live_count_job(spark, tables_dir, "hashtag")
 
 
-def stream_minute_counts(spark, tables_dir):
+def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live posts per minute of day over the arriving capture."""
     return _live_count_job(spark, tables_dir, "minute")
 
 
-def stream_author_counts(spark, tables_dir):
+def stream_author_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live posts per author over the arriving capture."""
     return _live_count_job(spark, tables_dir, "author")
 
 
-def stream_client_counts(spark, tables_dir):
+def stream_client_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live posts per client source over the arriving capture."""
     return _live_count_job(spark, tables_dir, "client")
 
 
-def stream_verified_counts(spark, tables_dir):
+def stream_verified_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live posts per verified flag over the arriving capture."""
     return _live_count_job(spark, tables_dir, "verified")
 
 
-def stream_report(spark, tables_dir):
+def stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten-analysis report kept current while the capture arrives."""
-    from postlens.streaming.live import decoded, read_live_table, start_change_log
-    from postlens.streaming.report import live_report, report_sizes
-    from postlens.streaming.source import run_to_end
-
     work = new_work_dir(spark, "stream_report")
     agg = live_report(decoded(_message_stream(spark, tables_dir)))
     run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
@@ -482,29 +473,16 @@ def stream_report(spark, tables_dir):
     return report_sizes(current)
 
 
-def stream_author_snapshot(spark, tables_dir):
+def stream_author_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The author dimension kept current from arriving posts."""
-    from postlens.streaming.live import (
-        AUTHOR_SNAPSHOT_COLUMNS,
-        decoded,
-        live_author_snapshot,
-        read_live_table,
-        start_change_log,
-    )
-    from postlens.streaming.source import run_to_end
-
     work = new_work_dir(spark, "stream_author_snapshot")
     agg = live_author_snapshot(decoded(_message_stream(spark, tables_dir)))
     run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
     return read_live_table(spark, f"{work}/table", ["author_id"], agg.schema).select(*AUTHOR_SNAPSHOT_COLUMNS)
 
 
-def stream_duplicate_filter(spark, tables_dir):
+def stream_duplicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass each post on once, from its first arrival."""
-    from postlens.sources.messages import decode_lines
-    from postlens.streaming.dedup import KEPT_SCHEMA, start_duplicate_filter
-    from postlens.streaming.source import run_to_end
-
     work = new_work_dir(spark, "stream_duplicate_filter")
     rows = decode_lines(_message_stream(spark, tables_dir), keep=("run_id", "msg_id", "received_at"))
     run_to_end(start_duplicate_filter(rows, f"{work}/kept", f"{work}/_checkpoint"))
@@ -516,12 +494,8 @@ def stream_duplicate_filter(spark, tables_dir):
         return spark.createDataFrame([], KEPT_SCHEMA)
 
 
-def stream_minute_windows(spark, tables_dir):
+def stream_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live posts per event-time minute with a 10-minute watermark."""
-    from postlens.streaming.live import decoded
-    from postlens.streaming.source import run_to_end
-    from postlens.streaming.windows import minute_windows
-
     work = new_work_dir(spark, "stream_minute_windows")
     counted = minute_windows(decoded(_message_stream(spark, tables_dir)))
     query = (
@@ -535,21 +509,14 @@ def stream_minute_windows(spark, tables_dir):
     return spark.read.schema(counted.schema).parquet(f"{work}/windows").orderBy("window_start")
 
 
-def _run_capture(spark, tables_dir, keywords, messages=None):
-    from postlens.streaming.capture import capture_stream
-    from postlens.streaming.source import run_to_end
-
+def _run_capture(spark: SparkSession, tables_dir: str, keywords: bool, messages: DataFrame | None = None) -> str:
     work = new_work_dir(spark, "keyword_capture" if keywords else "capture_stream")
     source = messages if messages is not None else _message_stream(spark, tables_dir)
-    run_to_end(capture_stream(source, _runs(spark, tables_dir), f"{work}/captures", f"{work}/_checkpoint", keywords))
+    run_to_end(start_capture(source, _runs(spark, tables_dir), f"{work}/captures", f"{work}/_checkpoint", keywords))
     return f"{work}/captures"
 
 
-def _stored_lines(spark, out):
-    from pyspark.sql import types as T
-
-    from postlens.streaming.capture import read_capture
-
+def _stored_lines(spark: SparkSession, out: str) -> DataFrame:
     try:
         return read_capture(spark, out).select("run_id", "msg_id", "value")
     except Exception as err:
@@ -559,41 +526,34 @@ def _stored_lines(spark, out):
         return spark.createDataFrame([], schema)
 
 
-def capture_stream(spark, tables_dir):
+def capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collector: store each run's lines in arrival order up to its cap."""
     return _stored_lines(spark, _run_capture(spark, tables_dir, keywords=False))
 
 
-def keyword_capture(spark, tables_dir):
+def keyword_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collector with keyword tracking: keep lines matching a phrase of their run, then cap."""
     return _stored_lines(spark, _run_capture(spark, tables_dir, keywords=True))
 
 
-def capture_progress(spark, tables_dir):
+def capture_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines per run against its cap, recorded after every batch."""
-    from postlens.streaming.capture import capture_progress as progress
-
     out = _run_capture(spark, tables_dir, keywords=False)
     return progress(spark, out, _runs(spark, tables_dir))
 
 
-def collect_and_report(spark, tables_dir, run_id=None):
+def collect_and_report(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """Capture one run with keyword tracking and cap, decode it, and report on it.
 
     Without ``run_id`` the earliest run with a non-empty track is taken.
     """
-    from pyspark.sql import functions as F
 
-    from postlens.sources.messages import decode_lines
-    from postlens.streaming.capture import read_capture
 
     runs = _runs(spark, tables_dir)
     if run_id is None:
         run_id = runs.where(F.size("track") > 0).agg(F.min("run_id")).first()[0]
     one_run = runs.where(F.col("run_id") == F.lit(run_id))
     source = _message_stream(spark, tables_dir).where(F.col("run_id") == F.lit(run_id))
-    from postlens.streaming.capture import capture_stream as start_capture
-    from postlens.streaming.source import run_to_end
 
     work = new_work_dir(spark, "collect_and_report")
     out = f"{work}/captures"
