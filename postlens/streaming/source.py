@@ -13,18 +13,23 @@ def stream_messages(
     landing_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Unbounded source of raw messages (``msg_id, run_id, received_at, value``).
 
     ``landing_dir`` is a folder where the feed lands Parquet files;
     ``file_glob`` restricts the files read (for example one stored table).
-    Files are taken oldest first, ``max_files_per_trigger`` at a time.
+    Files are taken oldest first.  Bound each micro-batch with
+    ``max_files_per_trigger`` or ``max_bytes_per_trigger`` (whole files, at
+    least one per batch) so a backlog is worked off in batches of known size.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(landing_dir)
 
 
