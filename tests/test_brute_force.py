@@ -123,3 +123,74 @@ def test_minute_and_hour(spark, created, minute, hour):
     r = df.select(minute_of_day("c").alias("m")).select("m", decimal_hour("m").alias("h")).first()
     assert r.m == minute
     assert (r.h is None and hour is None) or abs(r.h - hour) < 1e-9
+
+
+def py_history(rows):
+    """Plain-Python profile versions: rows are (author, t, pid, name, loc, verified)."""
+    from itertools import groupby
+
+    def key(r):
+        a, t, pid, name, loc, ver = r
+        return (a, t, pid is None, pid if pid is not None else 0, name is None, name or "", loc is None, loc or "",
+                ver is None, ver if ver is not None else False)
+
+    out = []
+    for author, group in groupby(sorted(rows, key=key), key=lambda r: r[0]):
+        versions = []
+        for r in group:
+            prof = (r[3], r[4], r[5])
+            if versions and versions[-1][0] == prof:
+                versions[-1][2] += 1
+            else:
+                versions.append([prof, r[1], 1])
+        for i, (prof, start, n) in enumerate(versions):
+            end = versions[i + 1][1] if i + 1 < len(versions) else None
+            out.append((author, *prof, start, end, n))
+    return sorted(out, key=repr)
+
+
+HISTORY_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["hot", "hot", "hot", "a", "b"]),
+        st.integers(0, 40),
+        st.one_of(st.none(), st.integers(1, 5)),
+        st.sampled_from(["n1", "n2", None]),
+        st.sampled_from(["here", None]),
+        st.sampled_from([True, False, None]),
+    ),
+    min_size=1,
+    max_size=60,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(HISTORY_ROWS, st.integers(1, 7))
+def test_profile_history_matches_python(spark, rows, slices):
+    import datetime as dt
+
+    from postlens.plans.authors import author_profile_history
+    from postlens.schema import POST_SCHEMA
+
+    base = dt.datetime(2024, 3, 4, 5, 0, 0)
+    posts = [
+        (
+            str(pid) if pid is not None else None,
+            (base + dt.timedelta(seconds=t)).strftime("%a %b %d %H:%M:%S +0000 %Y"),
+            None, None, None,
+            (author, name, loc, 1, ver),
+            None, None, None,
+        )
+        for author, t, pid, name, loc, ver in rows
+    ]
+    df = spark.createDataFrame(posts, POST_SCHEMA)
+    got = sorted(
+        (
+            (r.author_id, r.screen_name, r.location, r.verified,
+             int((r.valid_from.replace(tzinfo=None) - base).total_seconds()),
+             None if r.valid_to is None else int((r.valid_to.replace(tzinfo=None) - base).total_seconds()),
+             r.n_posts)
+            for r in author_profile_history(df, num_slices=slices).collect()
+        ),
+        key=repr,
+    )
+    assert got == py_history(rows)
