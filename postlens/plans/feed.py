@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import hashtag_texts, parse_created_at
+from postlens.operators import keep_rows_where
 from postlens.sources.messages import decode_lines
 
 LATE_AFTER_S = 600
@@ -30,10 +31,13 @@ def delivery_delays(messages: DataFrame) -> DataFrame:
 def delay_stats(posts: DataFrame) -> DataFrame:
     """Delay aggregates per run over decoded post rows carrying ``received_at``."""
     posts = posts.where(F.col("id_str").isNotNull())
-    delays = posts.select(
-        "run_id",
-        (F.unix_micros("received_at") - F.unix_micros(parse_created_at("created_at"))).alias("_us"),
-    ).where(F.col("_us").isNotNull())
+    delays = keep_rows_where(
+        posts.select(
+            "run_id",
+            (F.unix_micros("received_at") - F.unix_micros(parse_created_at("created_at"))).alias("_us"),
+        ),
+        F.col("_us").isNotNull(),
+    )
     delay_s = F.col("_us") / F.lit(1_000_000.0)
     return delays.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_posts"),

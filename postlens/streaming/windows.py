@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import parse_created_at
+from postlens.operators import keep_rows_where
 
 
 def minute_windows(posts: DataFrame, lateness: str = "10 minutes", width: str = "1 minute") -> DataFrame:
-    timed = posts.select(parse_created_at("created_at").alias("event_time")).where(
-        F.col("event_time").isNotNull()
+    timed = keep_rows_where(
+        posts.select(parse_created_at("created_at").alias("event_time")), F.col("event_time").isNotNull()
     )
     counted = (
         timed.withWatermark("event_time", lateness)
