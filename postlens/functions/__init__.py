@@ -16,6 +16,7 @@ from postlens.functions.text import (
     minute_of_day,
     parse_created_at,
     phrase_matches,
+    posting_day,
     word_list,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "minute_of_day",
     "parse_created_at",
     "phrase_matches",
+    "posting_day",
     "word_list",
 ]

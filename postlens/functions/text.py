@@ -45,6 +45,15 @@ def parse_created_at(created_at) -> Column:
     )
 
 
+def posting_day(created_at) -> Column:
+    """UTC calendar date of a feed timestamp, read from its text (no time-zone conversion)."""
+    c = _col(created_at)
+    return F.when(
+        F.substring(c, 20, 7) == F.lit(" +0000 "),
+        F.try_to_date(F.concat(F.substring(c, 5, 6), F.lit(" "), F.substring(c, 27, 4)), "MMM dd yyyy"),
+    )
+
+
 def client_label(source) -> Column:
     """Display label of a client anchor: text after the first '>' up to the next '</a>'.
 

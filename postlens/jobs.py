@@ -379,6 +379,16 @@ def arrival_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.arrival_rate(_messages(spark, tables_dir))
 
 
+def run_track_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: post texts received, how many match a tracked phrase of the run, and the share."""
+    return feed.run_track_coverage(_messages(spark, tables_dir), _runs(spark, tables_dir))
+
+
+def daily_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most used hashtags of each UTC posting day, with their rank."""
+    return breakdowns.daily_top_hashtags(_posts(spark, tables_dir))
+
+
 def hashtag_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hashtag: occurrences and distinct authors."""
     return feed.hashtag_authors(_posts(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import hashtag_texts, minute_of_day, parse_created_at
+from postlens.functions import hashtag_texts, minute_of_day, parse_created_at, posting_day
 from postlens.plans.analyses import DUCKDB_POSTED_AT
 
 
@@ -109,3 +109,41 @@ SELECT source, nullif(regexp_extract(source, '(?s)^[^>]*>(.*?)</a>', 1), '') AS
        COUNT(*) AS total_count
 FROM posts WHERE source IS NOT NULL GROUP BY source ORDER BY total_count DESC, source
 """
+
+
+def daily_top_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags of each UTC posting day, with their rank.
+
+    Counts are partial aggregates per (day, tag); the per-day ranking is a
+    rank-limited window, so each task forwards at most ``k`` rows per day.
+    Ties are broken by hashtag text.
+    """
+    from pyspark.sql import Window
+
+    uses = posts.select(
+        posting_day("created_at").alias("day"), F.explode(hashtag_texts("entities")).alias("hashtags")
+    ).where(F.col("day").isNotNull() & F.col("hashtags").isNotNull())
+    counts = uses.groupBy("day", "hashtags").agg(F.count(F.lit(1)).alias("count"))
+    w = Window.partitionBy("day").orderBy(F.col("count").desc(), F.col("hashtags"))
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("day", F.col("rank").cast("int").alias("rank"), "hashtags", "count")
+        .orderBy("day", "rank")
+    )
+
+
+DAILY_TOP_HASHTAGS_SQL = """
+WITH u AS (
+  SELECT CASE WHEN substring(created_at, 20, 7) = ' +0000 ' THEN
+           CAST(try_strptime(substring(created_at, 5, 6) || ' ' || substring(created_at, 27, 4), '%b %d %Y') AS DATE)
+         END AS day,
+         unnest(entities.hashtags).text AS hashtags
+  FROM posts
+), c AS (
+  SELECT day, hashtags, COUNT(*) AS count FROM u WHERE day IS NOT NULL AND hashtags IS NOT NULL GROUP BY 1, 2
+)
+SELECT day, CAST(rank AS INT) AS rank, hashtags, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, hashtags) AS rank FROM c
+) WHERE rank <= 10 ORDER BY day, rank
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import hashtag_texts, parse_created_at
 from postlens.operators import keep_rows_where
-from postlens.sources.messages import decode_lines
+from postlens.sources.messages import decode_lines, post_text
 
 LATE_AFTER_S = 600
 VERY_LATE_AFTER_S = 3600
@@ -63,6 +63,38 @@ def arrival_rate(messages: DataFrame) -> DataFrame:
     )
 
 
+def run_track_coverage(messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: post texts received, how many match a tracked phrase of the run, and the share.
+
+    The feed filters remotely; this measures how often a received post really
+    carries a tracked phrase by the local word rule.  Runs are a small,
+    size-checked broadcast side.
+    """
+    from postlens.functions import phrase_matches, word_list
+    from postlens.plans.capture import small_side
+
+    phrases = small_side(
+        runs.select(
+            "run_id",
+            F.transform(F.coalesce("track", F.array().cast("array<string>")), lambda p: word_list(p)).alias("_p"),
+        )
+    )
+    texts = messages.select("run_id", post_text("value").alias("_text"))
+    words = texts.withColumn("_w", word_list("_text"))
+    joined = words.join(phrases, "run_id", "left")
+    hit = F.coalesce(F.exists(F.col("_p"), lambda p: phrase_matches(F.col("_w"), p)), F.lit(False))
+    per_run = joined.groupBy("run_id").agg(
+        F.count("_text").alias("n_texts"),
+        F.count_if(F.col("_text").isNotNull() & hit).alias("n_tracked"),
+    )
+    return runs.select("run_id").join(per_run, "run_id", "left").select(
+        "run_id",
+        F.coalesce("n_texts", F.lit(0)).alias("n_texts"),
+        F.coalesce("n_tracked", F.lit(0)).alias("n_tracked"),
+        F.try_divide(F.coalesce("n_tracked", F.lit(0)) * F.lit(100.0), F.col("n_texts").cast("double")).alias("pct"),
+    )
+
+
 def hashtag_authors(posts: DataFrame) -> DataFrame:
     """Per hashtag: occurrences and distinct authors using it, most authors first.
 
@@ -109,3 +141,26 @@ WITH u AS (SELECT unnest(entities.hashtags).text AS hashtags, "user".id_str AS a
 SELECT hashtags, COUNT(*) AS count, COUNT(DISTINCT author) AS n_authors FROM u
 WHERE hashtags IS NOT NULL GROUP BY 1 ORDER BY n_authors DESC, count DESC, hashtags
 """
+
+RUN_TRACK_COVERAGE_SQL = """
+WITH t AS (
+  SELECT run_id, CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+                      THEN json_extract_string(value, '$.text') END AS text
+  FROM messages
+), w AS (
+  SELECT t.run_id, t.text,
+         list_filter(regexp_split_to_array(lower(t.text), '[^\\p{L}\\p{M}\\p{N}_]+'), lambda x: x <> '') AS tw,
+         r.track
+  FROM t LEFT JOIN capture_runs r USING (run_id)
+), m AS (
+  SELECT run_id, COUNT(text) AS n_texts,
+         count_if(text IS NOT NULL AND len(list_filter(coalesce(track, []), lambda p:
+            len(list_filter(regexp_split_to_array(lower(p), '[^\\p{L}\\p{M}\\p{N}_]+'), lambda x: x <> '')) > 0
+            AND list_has_all(tw, list_filter(regexp_split_to_array(lower(p), '[^\\p{L}\\p{M}\\p{N}_]+'),
+                                             lambda x: x <> '')))) > 0) AS n_tracked
+  FROM w GROUP BY run_id
+)
+SELECT r.run_id, coalesce(n_texts, 0) AS n_texts, coalesce(n_tracked, 0) AS n_tracked,
+       100.0 * coalesce(n_tracked, 0) / n_texts AS pct
+FROM capture_runs r LEFT JOIN m USING (run_id)
+"""

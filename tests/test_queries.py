@@ -57,6 +57,8 @@ BATCH = {
     "delivery_delays": (jobs.delivery_delays, feed.DELIVERY_DELAYS_SQL, False),
     "arrival_rate": (jobs.arrival_rate, feed.ARRIVAL_RATE_SQL, False),
     "hashtag_authors": (jobs.hashtag_authors, feed.HASHTAG_AUTHORS_SQL, True),
+    "run_track_coverage": (jobs.run_track_coverage, feed.RUN_TRACK_COVERAGE_SQL, False),
+    "daily_top_hashtags": (jobs.daily_top_hashtags, breakdowns.DAILY_TOP_HASHTAGS_SQL, True),
 }
 
 STREAMING = {
