@@ -43,31 +43,29 @@ def _probe(value) -> Column:
     return F.from_json(_col(value), _PROBE_SCHEMA, _PROBE_OPTIONS)
 
 
-def line_kind(value) -> Column:
-    """One of 'blank', 'broken', 'notice', 'post' for a raw line."""
-    v = _col(value)
-    probe = _probe(v)
+def _kind(value: Column, probe: Column) -> Column:
     return (
-        F.when(is_blank(v), F.lit("blank"))
+        F.when(is_blank(value), F.lit("blank"))
         .when(probe.isNull() | probe.getField("_corrupt_record").isNotNull(), F.lit("broken"))
         .when(probe.getField("id_str").isNull(), F.lit("notice"))
         .otherwise(F.lit("post"))
     )
 
 
+def line_kind(value) -> Column:
+    """One of 'blank', 'broken', 'notice', 'post' for a raw line."""
+    v = _col(value)
+    return _kind(v, _probe(v))
+
+
 def classify_lines(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``kind`` and ``post_id`` (the top-level id_str of post lines)."""
-    probe = _probe(F.col(value))
-    return messages.withColumn("_probe", probe).select(
-        "*",
-        F.when(is_blank(F.col(value)), F.lit("blank"))
-        .when(F.col("_probe").isNull() | F.col("_probe._corrupt_record").isNotNull(), F.lit("broken"))
-        .when(F.col("_probe.id_str").isNull(), F.lit("notice"))
-        .otherwise(F.lit("post"))
-        .alias("kind"),
-    ).withColumn(
-        "post_id", F.when(F.col("kind") == "post", F.col("_probe.id_str"))
-    ).drop("_probe")
+    """Adds ``kind`` and ``post_id`` (the top-level id_str of post lines); each line is parsed once."""
+    probed = messages.withColumn("_probe", _probe(F.col(value)))
+    return (
+        probed.withColumn("kind", _kind(F.col(value), F.col("_probe")))
+        .withColumn("post_id", F.when(F.col("kind") == "post", F.col("_probe.id_str")))
+        .drop("_probe")
+    )
 
 
 def decode_lines(messages: DataFrame, keep=("run_id", "msg_id"), value: str = "value") -> DataFrame:
