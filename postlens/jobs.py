@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlens.functions import client_label
 from postlens.plans import analyses, approx, authors, breakdowns, capture, feed, geo, quality, report, series
@@ -19,6 +18,7 @@ from postlens.plans.dimension import merge_into_stored, write_partitioned_by_run
 from postlens.schema import MESSAGE_SCHEMA
 from postlens.session import new_work_dir
 from postlens.sources.messages import decode_lines
+from postlens.sources.paths import is_missing_path, read_parquet_or_empty
 from postlens.sources.tables import read_posts_inferred as infer
 from postlens.sources.tables import read_table, sql_over_posts
 from postlens.streaming.capture import capture_progress as progress
@@ -221,7 +221,6 @@ def author_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     A fresh table starts as an empty dimension; merging the same posts again
     later changes nothing.
     """
-
     table = new_work_dir(spark, "author_dimension")
     current = merge_into_stored(spark, _posts(spark, tables_dir), table)
     return current.select(*authors.DIMENSION_COLUMNS)
@@ -301,7 +300,6 @@ def ingest_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Re-running replaces only the partitions of the runs present in the input.
     """
-
     target = new_work_dir(spark, "ingest_capture")
     decoded = capture.ingest_capture(_messages(spark, tables_dir))
     write_partitioned_by_run(decoded, target)
@@ -496,12 +494,7 @@ def stream_duplicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_duplicate_filter")
     rows = decode_lines(_message_stream(spark, tables_dir), keep=("run_id", "msg_id", "received_at"))
     run_to_end(start_duplicate_filter(rows, f"{work}/kept", f"{work}/_checkpoint"))
-    try:
-        return spark.read.parquet(f"{work}/kept").select("id_str", "run_id", "msg_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], KEPT_SCHEMA)
+    return read_parquet_or_empty(spark, f"{work}/kept", KEPT_SCHEMA).select("id_str", "run_id", "msg_id")
 
 
 def stream_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -530,10 +523,9 @@ def _stored_lines(spark: SparkSession, out: str) -> DataFrame:
     try:
         return read_capture(spark, out).select("run_id", "msg_id", "value")
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if not is_missing_path(err):
             raise
-        schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("msg_id", T.LongType()), T.StructField("value", T.StringType())])
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], MESSAGE_SCHEMA).select("run_id", "msg_id", "value")
 
 
 def capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -557,24 +549,19 @@ def collect_and_report(spark: SparkSession, tables_dir: str, run_id: int | None
 
     Without ``run_id`` the earliest run with a non-empty track is taken.
     """
-
-
     runs = _runs(spark, tables_dir)
     if run_id is None:
         run_id = runs.where(F.size("track") > 0).agg(F.min("run_id")).first()[0]
     one_run = runs.where(F.col("run_id") == F.lit(run_id))
     source = _message_stream(spark, tables_dir).where(F.col("run_id") == F.lit(run_id))
-
     work = new_work_dir(spark, "collect_and_report")
     out = f"{work}/captures"
     run_to_end(start_capture(source, one_run, out, f"{work}/_checkpoint", keywords=True))
     try:
         lines = read_capture(spark, out)
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if not is_missing_path(err):
             raise
-        from postlens.schema import MESSAGE_SCHEMA
-
         lines = spark.createDataFrame([], MESSAGE_SCHEMA)
     posts = decode_lines(lines, keep=("run_id", "msg_id"))
     posts.write.mode("overwrite").parquet(f"{work}/posts")

@@ -32,6 +32,7 @@ from postlens.functions import phrase_matches, word_list
 from postlens.operators import keep_rows_where
 from postlens.plans.capture import small_side
 from postlens.sources.messages import post_text
+from postlens.sources.paths import is_missing_path
 
 PROGRESS_SCHEMA = T.StructType(
     [T.StructField("run_id", T.LongType()), T.StructField("n_stored", T.LongType())]
@@ -53,10 +54,6 @@ def capture_name_of(run_id) -> F.Column:
     return F.concat(F.lit("file_"), F.col(run_id).cast("string"), F.lit(".txt"))
 
 
-def _missing_path(err: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)
-
-
 def read_progress(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
     """Stored lines per run after the last batch (or the last batch before ``before_batch``).
 
@@ -68,12 +65,12 @@ def read_progress(spark: SparkSession, out_dir: str, before_batch: int | None =
         try:
             return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{path}/batch_id={before_batch - 1}")
         except Exception as err:
-            if not _missing_path(err):
+            if not is_missing_path(err):
                 raise
     try:
         log = spark.read.parquet(path)
     except Exception as err:
-        if not _missing_path(err):
+        if not is_missing_path(err):
             raise
         return spark.createDataFrame([], PROGRESS_SCHEMA)
     if before_batch is not None:
