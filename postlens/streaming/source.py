@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.schema import MESSAGE_SCHEMA
@@ -33,6 +34,28 @@ def stream_messages(
     return reader.parquet(landing_dir)
 
 
+def stream_text_lines(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Unbounded source of raw lines from JSON-lines capture files.
+
+    Gives ``value`` (the line, unchanged) and ``source_file``; ``run_id`` and
+    ``msg_id`` are null because plain capture files do not carry them.  Feed
+    the result to ``decode_lines`` or the live tables like a message stream.
+    """
+    reader = spark.readStream.option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    lines = reader.text(landing_dir)
+    return lines.select(
+        F.lit(None).cast("bigint").alias("msg_id"),
+        F.lit(None).cast("bigint").alias("run_id"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        "value",
+        F.col("_metadata.file_path").alias("source_file"),
+    )
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float = 3600.0) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; raise its error if it failed."""
     finished = query.awaitTermination(timeout_s)

@@ -222,3 +222,16 @@ def test_minute_windows_drop_rows_behind_the_watermark(spark, landing):
     got = {(r.window_start.minute, r["count"]) for r in spark.read.parquet(out).collect()}
     assert (0, 2) in got and (1, 1) in got
     assert all(m != 5 for m, _ in got)
+
+
+def test_text_capture_stream_feeds_live_counts(spark, landing):
+    from postlens.streaming.source import stream_text_lines
+
+    from tests.test_edge_capture import EDGE_LINES
+
+    folder, table, cp = f"{landing}/text", f"{landing}/table", f"{landing}/_cp"
+    spark.createDataFrame([(v,) for v in EDGE_LINES], "value string").coalesce(1).write.text(folder)
+    agg, keys = live_table(decoded(stream_text_lines(spark, folder)), "language")
+    run_to_end(start_change_log(agg, table, cp))
+    got = sorted((r.lang, r.c) for r in read_live_table(spark, table, keys, agg.schema).collect())
+    assert got == [("en", 2), ("tr", 1), ("und", 1)]
