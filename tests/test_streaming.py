@@ -8,6 +8,8 @@ import datetime as dt
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postlens.schema import MESSAGE_SCHEMA
@@ -235,3 +237,34 @@ def test_text_capture_stream_feeds_live_counts(spark, landing):
     run_to_end(start_change_log(agg, table, cp))
     got = sorted((r.lang, r.c) for r in read_live_table(spark, table, keys, agg.schema).collect())
     assert got == [("en", 2), ("tr", 1), ("und", 1)]
+
+
+SPLITS = st.lists(st.integers(1, 9), min_size=1, max_size=6)
+
+
+@settings(max_examples=4, deadline=None)
+@given(SPLITS, st.integers(0, 5))
+def test_capture_is_independent_of_batches_and_restarts(spark, sizes, restart_after):
+    """Made-up lines of three runs, landed in arrival order as files of random sizes."""
+    landing = new_work_dir(spark, "test-capture-splits")
+    out, cp = f"{landing}/captures", f"{landing}/_cp"
+    runs = spark.createDataFrame(
+        [(1, "file_1.txt", ["a"], 5), (2, "file_2.txt", ["a"], 12), (3, "file_3.txt", ["a"], None)],
+        "run_id bigint, capture_name string, track array<string>, max_messages bigint",
+    )
+    lines = [(i, 1 + i % 3, T0 + dt.timedelta(seconds=i), f"line {i}") for i in range(30)]
+    expected = sorted(
+        r[0] for run, cap in ((1, 5), (2, 12), (3, None)) for r in [x for x in lines if x[1] == run][: cap or 30]
+    )
+    pos, files = 0, []
+    for n in sizes + [30]:
+        if pos >= 30:
+            break
+        files.append(lines[pos : pos + n])
+        pos += n
+    for k, rows in enumerate(files):
+        _land(spark, landing, k, rows)
+        if k == restart_after or k == len(files) - 1:
+            run_to_end(capture_stream(_source(spark, landing), runs, out, cp))
+    got = sorted(r.msg_id for r in read_capture(spark, out).collect())
+    assert got == expected
