@@ -268,3 +268,21 @@ def test_capture_is_independent_of_batches_and_restarts(spark, sizes, restart_af
             run_to_end(capture_stream(_source(spark, landing), runs, out, cp))
     got = sorted(r.msg_id for r in read_capture(spark, out).collect())
     assert got == expected
+
+
+def test_streamed_author_dimension_equals_batch_merge(spark, odd):
+    from postlens.plans.authors import DIMENSION_COLUMNS, author_dimension_merge
+    from postlens.sources import read_table
+    from postlens.streaming.live import live_author_snapshot
+
+    landing = new_work_dir(spark, "test-snapshot")
+    messages = read_table(spark, odd, "messages")
+    # Three files cut by msg_id, which is not arrival order.
+    for k in range(3):
+        part = messages.where((F.col("msg_id") % 3) == k)
+        part.coalesce(1).write.parquet(f"{landing}/part={k:03d}")
+    agg = live_author_snapshot(decoded(_source(spark, landing)))
+    run_to_end(start_change_log(agg, f"{landing}/table", f"{landing}/_cp"))
+    streamed = read_live_table(spark, f"{landing}/table", ["author_id"], agg.schema).select(*DIMENSION_COLUMNS)
+    batch = author_dimension_merge(decode_lines(messages)).select(*DIMENSION_COLUMNS)
+    assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr)
