@@ -91,3 +91,11 @@ def test_report_with_persisted_input_matches(spark, sf001):
         tuple(r) for r in post_report(posts, new_work_dir(spark, "test-report-b"), persist=True).collect()
     )
     assert plain == cached
+
+
+def test_report_on_empty_input_gives_ten_zeros(spark):
+    from postlens.schema import POST_SCHEMA
+
+    empty = spark.createDataFrame([], POST_SCHEMA)
+    rows = post_report(empty, new_work_dir(spark, "test-empty-report")).collect()
+    assert len(rows) == 10 and all(r.n_rows == 0 for r in rows)
