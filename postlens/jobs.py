@@ -27,6 +27,7 @@ from postlens.streaming.capture import read_capture
 from postlens.streaming.dedup import KEPT_SCHEMA, start_duplicate_filter
 from postlens.streaming.live import (
     AUTHOR_SNAPSHOT_COLUMNS,
+    COMPACT_EVERY,
     decoded,
     live_author_snapshot,
     live_table,
@@ -366,7 +367,9 @@ def stream_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery delays per run kept live over the arriving capture."""
     work = new_work_dir(spark, "stream_delivery_delays")
     agg = feed.delivery_delays(_message_stream(spark, tables_dir))
-    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
+    run_to_end(
+        start_change_log(agg, f"{work}/table", f"{work}/_checkpoint", keys=["run_id"], compact_every=COMPACT_EVERY)
+    )
     return read_live_table(spark, f"{work}/table", ["run_id"], agg.schema).select(*agg.columns).orderBy(
         F.col("run_id")
     )
@@ -431,7 +434,7 @@ def stream_parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _live_count_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     work = new_work_dir(spark, f"live_{kind}")
     agg, keys = live_table(decoded(_message_stream(spark, tables_dir)), kind)
-    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
+    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint", keys=keys, compact_every=COMPACT_EVERY))
     current = read_live_table(spark, f"{work}/table", keys, agg.schema)
     count_col = [c for c in agg.columns if c not in keys][0]
     return current.select(*agg.columns).orderBy(F.col(count_col).desc(), *[F.col(k).asc_nulls_first() for k in keys])
@@ -476,7 +479,8 @@ def stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten-analysis report kept current while the capture arrives."""
     work = new_work_dir(spark, "stream_report")
     agg = live_report(decoded(_message_stream(spark, tables_dir)))
-    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
+    keys = ["analysis", "key", "sub"]
+    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint", keys=keys, compact_every=COMPACT_EVERY))
     current = read_live_table(spark, f"{work}/table", ["analysis", "key", "sub"], agg.schema)
     return report_sizes(current)
 
@@ -485,7 +489,9 @@ def stream_author_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The author dimension kept current from arriving posts."""
     work = new_work_dir(spark, "stream_author_snapshot")
     agg = live_author_snapshot(decoded(_message_stream(spark, tables_dir)))
-    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint"))
+    run_to_end(
+        start_change_log(agg, f"{work}/table", f"{work}/_checkpoint", keys=["author_id"], compact_every=COMPACT_EVERY)
+    )
     return read_live_table(spark, f"{work}/table", ["author_id"], agg.schema).select(*AUTHOR_SNAPSHOT_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import hashtag_texts, minute_of_day
 from postlens.plans.authors import DIMENSION_COLUMNS, author_candidates, choose_snapshots
-from postlens.sources.changelog import current_rows, write_changes
+from postlens.sources.changelog import compact, current_rows, write_changes
 from postlens.sources.messages import decode_lines
 
 
@@ -39,6 +39,9 @@ def live_hashtag_counts(posts: DataFrame) -> DataFrame:
     return live_counts(tags, F.col("hashtags"), "hashtags")
 
 
+# Batches between compactions of a live table's change log.
+COMPACT_EVERY = 100
+
 # name -> (key expression, output key name, count name, keep null group)
 LIVE_COUNTS = {
     "language": (lambda: F.col("lang"), "lang", "c", False),
@@ -58,11 +61,27 @@ def live_table(posts: DataFrame, kind: str) -> tuple[DataFrame, list[str]]:
     return live_counts(posts, key(), name, count_name, keep_null), [name]
 
 
-def start_change_log(agg: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, logging each batch's changed rows."""
+def start_change_log(
+    agg: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    name: str | None = None,
+    keys: list[str] | None = None,
+    compact_every: int | None = None,
+) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, logging each batch's changed rows.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    folds the log into a snapshot, so reading the current table stays cheap
+    however long the stream runs.  A replayed batch rewrites the same folders.
+    """
+    schema = agg.schema
 
     def log_batch(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed, table_path, batch_id)
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            compact(changed.sparkSession, table_path, keys, schema)
 
     writer = (
         agg.writeStream.outputMode("update")

@@ -286,3 +286,17 @@ def test_streamed_author_dimension_equals_batch_merge(spark, odd):
     streamed = read_live_table(spark, f"{landing}/table", ["author_id"], agg.schema).select(*DIMENSION_COLUMNS)
     batch = author_dimension_merge(decode_lines(messages)).select(*DIMENSION_COLUMNS)
     assert sorted(streamed.collect(), key=repr) == sorted(batch.collect(), key=repr)
+
+
+def test_compaction_inside_the_stream(spark, landing):
+    from postlens.sources.changelog import current_rows
+
+    table, cp = f"{landing}/table", f"{landing}/_cp"
+    for f in range(4):
+        _land(spark, landing, f, _file_rows(f, 4 * f))
+    agg, keys = live_table(decoded(_source(spark, landing)), "verified")
+    run_to_end(start_change_log(agg, table, cp, keys=keys, compact_every=2))
+    snaps = sorted(r.upto for r in spark.read.parquet(f"{table}/_snapshots").select("upto").distinct().collect())
+    assert snaps == [1, 3]
+    got = {r.verified: r["count"] for r in current_rows(spark, table, keys, agg.schema).collect()}
+    assert sum(got.values()) == 16
