@@ -44,7 +44,8 @@ def delay_stats(posts: DataFrame) -> DataFrame:
         F.count_if(delay_s > LATE_AFTER_S).alias("n_late_10m"),
         F.count_if(delay_s > VERY_LATE_AFTER_S).alias("n_late_1h"),
         F.max(delay_s).alias("max_delay_s"),
-        F.avg(delay_s).alias("mean_delay_s"),
+        # Mean from the exact integer sum, so it does not depend on summation order.
+        (F.sum("_us") / F.count(F.lit(1)) / F.lit(1_000_000.0)).alias("mean_delay_s"),
     )
 
 
@@ -123,7 +124,8 @@ WITH p AS (
   FROM p
 )
 SELECT run_id, COUNT(*) AS n_posts, count_if(us / 1e6 > 600) AS n_late_10m,
-       count_if(us / 1e6 > 3600) AS n_late_1h, max(us / 1e6) AS max_delay_s, avg(us / 1e6) AS mean_delay_s
+       count_if(us / 1e6 > 3600) AS n_late_1h, max(us / 1e6) AS max_delay_s,
+       sum(us) / COUNT(*) / 1e6 AS mean_delay_s
 FROM d WHERE us IS NOT NULL GROUP BY run_id
 """
 
@@ -161,6 +163,6 @@ WITH t AS (
   FROM w GROUP BY run_id
 )
 SELECT r.run_id, coalesce(n_texts, 0) AS n_texts, coalesce(n_tracked, 0) AS n_tracked,
-       100.0 * coalesce(n_tracked, 0) / n_texts AS pct
+       CAST(coalesce(n_tracked, 0) AS DOUBLE) * 100.0 / CAST(n_texts AS DOUBLE) AS pct
 FROM capture_runs r LEFT JOIN m USING (run_id)
 """

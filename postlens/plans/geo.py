@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,12 @@ def map_grid_counts(posts: DataFrame, cell_deg: int = 10) -> DataFrame:
     )
 
 
+# The same double constants Spark uses: scale, degrees-to-radians factor and
+# the Mercator ordinate of the view's lower edge.
+_K = 6370997.0 * math.cos(math.radians(20.0))
+_DEG = 0.017453292519943295
+_G_FLOOR = math.log(math.tan(math.pi / 4 + math.radians(-80.0) / 2))
+
 _DUCK_LON = "coordinates.coordinates[1]"
 _DUCK_LAT = "coordinates.coordinates[2]"
 
@@ -75,9 +83,8 @@ WITH p AS (
   SELECT lon, lat, coalesce(lon BETWEEN -180 AND 180 AND lat BETWEEN -80 AND 80, false) AS in_view FROM p
 )
 SELECT lon, lat, in_view,
-  CASE WHEN in_view THEN 6370997.0 * cos(radians(20)) * (radians(lon) + pi()) END AS x,
-  CASE WHEN in_view THEN 6370997.0 * cos(radians(20)) *
-       (ln(tan(pi() / 4 + radians(lat) / 2)) - ln(tan(pi() / 4 + radians(-80) / 2))) END AS y
+  CASE WHEN in_view THEN {_K!r} * (lon * {_DEG!r} + {math.pi!r}) END AS x,
+  CASE WHEN in_view THEN {_K!r} * (ln(tan({math.pi / 4!r} + lat * {_DEG!r} / 2)) - {_G_FLOOR!r}) END AS y
 FROM v
 """
 

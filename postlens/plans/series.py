@@ -112,7 +112,7 @@ WITH t AS (
   SELECT "user".location AS location, COUNT(*) AS count FROM posts
   WHERE contains("user".location, 'USA') GROUP BY 1 ORDER BY count DESC, location LIMIT 10
 )
-SELECT location, count, 100.0 * count / sum(count) OVER () AS pct FROM t
+SELECT location, count, CAST(count AS DOUBLE) * 100.0 / CAST(sum(count) OVER () AS DOUBLE) AS pct FROM t
 ORDER BY count DESC, location
 """
 
@@ -122,7 +122,7 @@ t AS (
   SELECT hashtags, COUNT(*) AS count FROM h WHERE hashtags IS NOT NULL
   GROUP BY 1 ORDER BY count DESC, hashtags LIMIT 10
 )
-SELECT hashtags, count, 100.0 * count / sum(count) OVER () AS pct FROM t
+SELECT hashtags, count, CAST(count AS DOUBLE) * 100.0 / CAST(sum(count) OVER () AS DOUBLE) AS pct FROM t
 ORDER BY count DESC, hashtags
 """
 
@@ -132,7 +132,7 @@ WITH m AS (
 )
 SELECT time_in_hour,
        CASE WHEN regexp_full_match(time_in_hour, '[0-9]{2}:[0-9]{2}')
-            THEN CAST(substring(time_in_hour, 1, 2) AS INT) + CAST(substring(time_in_hour, 4, 2) AS INT) / 60.0
+            THEN CAST(substring(time_in_hour, 1, 2) AS INT) + CAST(substring(time_in_hour, 4, 2) AS INT) / CAST(60.0 AS DOUBLE)
        END AS hour,
        count
 FROM m ORDER BY time_in_hour NULLS FIRST
@@ -151,6 +151,6 @@ FROM t ORDER BY total_count DESC, source
 
 VERIFIED_SHARES_SQL = """
 SELECT "user".verified AS verified, COUNT(*) AS count,
-       100.0 * COUNT(*) / sum(COUNT(*)) OVER () AS pct
+       CAST(COUNT(*) AS DOUBLE) * 100.0 / CAST(sum(COUNT(*)) OVER () AS DOUBLE) AS pct
 FROM posts GROUP BY 1 ORDER BY verified NULLS FIRST
 """

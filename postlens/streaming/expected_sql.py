@@ -60,7 +60,8 @@ KEYWORD_CAPTURE_SQL = _STORED.replace("@LINES@", _TRACKED)
 
 CAPTURE_PROGRESS_SQL = f"""
 WITH s AS ({CAPTURE_STREAM_SQL.strip()}), c AS (SELECT run_id, COUNT(*) AS n FROM s GROUP BY run_id)
-SELECT r.run_id, coalesce(c.n, 0) AS n_stored, 100.0 * coalesce(c.n, 0) / r.max_messages AS pct
+SELECT r.run_id, coalesce(c.n, 0) AS n_stored,
+       CAST(coalesce(c.n, 0) AS DOUBLE) * 100.0 / CAST(r.max_messages AS DOUBLE) AS pct
 FROM capture_runs r LEFT JOIN c USING (run_id)
 """
 
