@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.operators.filters import where_missing, where_present
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,10 +22,9 @@ def count_by(df: DataFrame, key, name: str, count_name: str = "count", keep_null
 
     Rows whose key is null are dropped unless ``keep_null``; then they form one group.
     """
-    k = _col(key).alias(name)
-    src = df.select(k)
+    src = df.select(_col(key).alias(name))
     if not keep_null:
-        src = src.where(F.col(name).isNotNull())
+        src = where_present(src, name)
     return src.groupBy(name).agg(F.count(F.lit(1)).alias(count_name))
 
 
@@ -34,7 +35,7 @@ def count_values_by(df: DataFrame, key, name: str, col, count_name: str = "count
 
 def missing_count(df: DataFrame, col, count_name: str = "count") -> DataFrame:
     """Rows where ``col`` is null; one row even on empty input."""
-    return df.agg(F.count_if(_col(col).isNull()).alias(count_name))
+    return where_missing(df, col).agg(F.count(F.lit(1)).alias(count_name))
 
 
 def coverage_totals(df: DataFrame, col) -> DataFrame:

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import hashtag_texts, minute_of_day
+from postlens.functions import minute_of_day
 from postlens.operators import (
     count_by,
+    count_values_by,
     latest_rows_per_key,
     sort_by_key,
     sort_by_measure,
     where_contains,
+    where_present,
 )
 
 
@@ -50,8 +52,10 @@ def location_counts(posts: DataFrame, contains: str = "USA") -> DataFrame:
 
 
 def author_post_counts(posts: DataFrame) -> DataFrame:
-    """Posts per non-null author id, largest first."""
-    return sort_by_measure(count_by(posts, F.col("user.id_str"), "id_str"), "count", "id_str")
+    """Posts per non-null author id, largest first (``COUNT(user.id_str)`` per id)."""
+    author = F.col("user.id_str")
+    counts = count_values_by(where_present(posts, author), author, "id_str", author)
+    return sort_by_measure(counts, "count", "id_str")
 
 
 def authors_by_friends(posts: DataFrame, recency: str = "text") -> DataFrame:
@@ -83,7 +87,9 @@ def authors_by_friends(posts: DataFrame, recency: str = "text") -> DataFrame:
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
     """Occurrences per non-null hashtag text, largest first; repeats in a post count."""
-    tags = posts.select(F.explode(hashtag_texts("entities")).alias("hashtags"))
+    from postlens.plans.breakdowns import explode_hashtags
+
+    tags = explode_hashtags(posts).select(F.col("hashtag").alias("hashtags"))
     return sort_by_measure(count_by(tags, "hashtags", "hashtags"), "count", "hashtags")
 
 

@@ -99,3 +99,30 @@ def test_report_on_empty_input_gives_ten_zeros(spark):
     empty = spark.createDataFrame([], POST_SCHEMA)
     rows = post_report(empty, new_work_dir(spark, "test-empty-report")).collect()
     assert len(rows) == 10 and all(r.n_rows == 0 for r in rows)
+
+
+def test_row_counts_without_writing_match_the_report(spark, sf001):
+    from postlens.plans.report import report_row_counts
+
+    posts = read_table(spark, sf001, "posts")
+    written = sorted(tuple(r) for r in post_report(posts, new_work_dir(spark, "test-report-c")).collect())
+    assert sorted(tuple(r) for r in report_row_counts(posts).collect()) == written
+
+
+def test_live_report_tables_match_batch_results(spark, odd):
+    from postlens.plans import analyses
+    from postlens.streaming.live import decoded
+    from postlens.streaming.report import live_report, report_table
+
+    messages = read_table(spark, odd, "messages")
+    entries = live_report(decoded(messages))
+    posts = decoded(messages)
+    pairs = [
+        ("langs", analyses.language_counts),
+        ("devices", analyses.client_counts),
+        ("verified_users", analyses.verified_counts),
+        ("hashtags_distribution", analyses.hashtag_counts),
+    ]
+    for name, analysis in pairs:
+        got = sorted(report_table(entries, name).collect(), key=repr)
+        assert got == sorted(analysis(posts).collect(), key=repr)
