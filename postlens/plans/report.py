@@ -61,6 +61,17 @@ def post_report(
     return result
 
 
+def report_capture_files(spark, capture_path, out_dir: str) -> DataFrame:
+    """Report straight from JSON-lines capture files (a path, glob or list of paths).
+
+    The capture is read once under the fixed post schema and kept while the
+    ten analyses run, since JSON would otherwise be parsed for each of them.
+    """
+    from postlens.sources.tables import read_posts
+
+    return post_report(read_posts(spark, capture_path), out_dir, persist=True)
+
+
 def report_row_counts(posts: DataFrame) -> DataFrame:
     """Row counts of the ten complete results, computed without writing them."""
     parts = [

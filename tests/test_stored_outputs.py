@@ -126,3 +126,14 @@ def test_live_report_tables_match_batch_results(spark, odd):
     for name, analysis in pairs:
         got = sorted(report_table(entries, name).collect(), key=repr)
         assert got == sorted(analysis(posts).collect(), key=repr)
+
+
+def test_report_from_capture_files_matches_decoded_table(spark, odd):
+    from postlens.plans.report import report_capture_files, report_row_counts
+
+    messages = read_table(spark, odd, "messages")
+    path = new_work_dir(spark, "test-capture-files")
+    messages.select("value").write.mode("overwrite").text(path)
+    got = sorted(tuple(r) for r in report_capture_files(spark, path, new_work_dir(spark, "test-report-d")).collect())
+    want = sorted(tuple(r) for r in report_row_counts(capture.ingest_capture(messages)).collect())
+    assert got == want
