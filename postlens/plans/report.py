@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.plans.analyses import REPORT_ANALYSES
+from postlens.plans.geo import geo_projection
 from postlens.plans.series import REPORT_SERIES
 from postlens.schema import REPORT_FIELDS, require_fields
 from postlens.sources.sinks import write_result
@@ -25,8 +26,9 @@ def post_report(
 ) -> DataFrame:
     """Write the ten complete results (and chart series) under ``out_dir``.
 
-    Each result replaces only its own folder ``out_dir/<analysis>``; chart
-    series go to ``out_dir/series/<analysis>``.  The writes are independent
+    Each result replaces only its own folder ``out_dir/<analysis>``; the ten
+    chart series go to ``out_dir/series/<analysis>`` (small ones as a single
+    file, the map points in parallel files).  The writes are independent
     Spark jobs and are submitted ``parallel_jobs`` at a time, so small results
     do not leave the cluster idle.  Returns one row per analysis with the row
     count of its written result, read back from the folders.
@@ -38,6 +40,8 @@ def post_report(
     tasks = [(analysis, f"{out}/{name}", False) for name, analysis in REPORT_ANALYSES]
     if series:
         tasks += [(make, f"{out}/series/{name}", True) for name, make in REPORT_SERIES]
+        # The map series has one row per stored point, so it is written in parallel.
+        tasks.append((geo_projection, f"{out}/series/GPS_locations", False))
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
             futures = [

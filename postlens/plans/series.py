@@ -69,7 +69,7 @@ def verified_shares(posts: DataFrame) -> DataFrame:
     return sort_by_key(with_share(counts, "count"), "verified")
 
 
-# Report folder name -> chart series.
+# Report folder name -> chart series (all small: top tens, groups, minutes of day).
 REPORT_SERIES = (
     ("langs", top_languages),
     ("country", top_countries),

@@ -40,6 +40,7 @@ def test_report_rerun_replaces_results_and_touches_nothing_else(spark, sf001):
     if os.path.isdir(local):
         assert os.path.exists(os.path.join(local, "notes", "keep.txt"))
         assert os.path.isdir(os.path.join(local, "series", "langs"))
+        assert len(os.listdir(os.path.join(local, "series"))) == 10
 
 
 def test_report_validates_its_input(spark):
