@@ -78,6 +78,11 @@ def read_progress(spark: SparkSession, out_dir: str, before_batch: int | None =
     return log.groupBy("run_id").agg(F.max_by("n_stored", "batch_id").alias("n_stored"))
 
 
+def capture_files(out_dir: str, capture_name: str) -> str:
+    """Folder holding one run's capture files (every batch, any format)."""
+    return f"{out_dir.rstrip('/')}/capture_name={capture_name}"
+
+
 def read_capture(spark: SparkSession, out_dir: str, capture_name: str | None = None) -> DataFrame:
     """Stored lines (``run_id, msg_id, received_at, value``) of one capture or of all."""
     base = out_dir.rstrip("/")
@@ -108,7 +113,9 @@ def keep_tracked(messages: DataFrame, runs: DataFrame) -> DataFrame:
     return keep_rows_where(joined, hit).drop("_text", "_phrases", "_w")
 
 
-def _store_batch(batch: DataFrame, batch_id: int, runs: DataFrame, out_dir: str, keywords: bool) -> None:
+def _store_batch(
+    batch: DataFrame, batch_id: int, runs: DataFrame, out_dir: str, keywords: bool, fmt: str = "parquet"
+) -> None:
     spark = batch.sparkSession
     base = out_dir.rstrip("/")
     lines = batch.select("msg_id", "run_id", "received_at", "value")
@@ -143,11 +150,13 @@ def _store_batch(batch: DataFrame, batch_id: int, runs: DataFrame, out_dir: str,
             F.lit(int(batch_id)).alias("batch_id"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            lines_out = stored if fmt == "parquet" else stored.select("value", "capture_name", "batch_id")
             (
-                stored.write.mode("overwrite")
+                lines_out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("capture_name", "batch_id")
-                .parquet(base)
+                .format(fmt)
+                .save(base)
             )
             added = stored.groupBy("run_id").agg(F.count(F.lit(1)).alias("added"))
             totals = (
@@ -171,12 +180,18 @@ def capture_stream(
     checkpoint: str,
     keywords: bool = False,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start the collector over a streaming message source.
 
     ``runs`` (``run_id, capture_name, track, max_messages``) is a small static
     table.  Returns the running query; captures land under ``out_dir``.
+    ``fmt="parquet"`` keeps each line's run, id and arrival time;
+    ``fmt="text"`` writes plain JSON-lines capture files (one line per
+    message, unchanged) that ``read_posts`` and ``report_capture_files`` read.
     """
+    if fmt not in ("parquet", "text"):
+        raise ValueError("fmt must be 'parquet' or 'text'")
     base = out_dir.rstrip("/")
     if keywords:
         rejected = runs.where(F.coalesce(F.size("track"), F.lit(0)) <= 0).select("run_id", "capture_name")
@@ -185,7 +200,7 @@ def capture_stream(
     write_manifest(runs, base)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _store_batch(batch, batch_id, runs, out_dir, keywords)
+        _store_batch(batch, batch_id, runs, out_dir, keywords, fmt)
 
     writer = messages.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -300,3 +300,20 @@ def test_compaction_inside_the_stream(spark, landing):
     assert snaps == [1, 3]
     got = {r.verified: r["count"] for r in current_rows(spark, table, keys, agg.schema).collect()}
     assert sum(got.values()) == 16
+
+
+def test_text_capture_feeds_the_report(spark, landing):
+    from postlens.plans.report import report_capture_files, report_row_counts
+    from postlens.streaming.capture import capture_files
+
+    from tests.test_edge_capture import EDGE_LINES
+
+    out, cp = f"{landing}/captures", f"{landing}/_cp"
+    rows = [(i, RUN, T0 + dt.timedelta(seconds=i), v) for i, v in enumerate(EDGE_LINES)]
+    _land(spark, landing, 0, rows)
+    run_to_end(capture_stream(_source(spark, landing), _runs(spark, None), out, cp, fmt="text"))
+    folder = capture_files(out, "file_%d.txt" % RUN)
+    got = sorted(tuple(r) for r in report_capture_files(spark, folder, f"{landing}/report").collect())
+    batch = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    want = sorted(tuple(r) for r in report_row_counts(decode_lines(batch)).collect())
+    assert got == want
