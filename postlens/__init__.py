@@ -1,8 +1,8 @@
 """postlens: Spark-native analytics for keyword-filtered social-post captures.
 
 The package is a set of plain functions from DataFrame to DataFrame (and from
-Column to Column).  The caller owns the SparkSession; nothing here collects
-data to the driver.
+Column to Column).  The caller owns the SparkSession; no data is collected to
+the driver (a few jobs read single numbers, such as a latest version).
 
 Layout:
 
