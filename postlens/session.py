@@ -17,7 +17,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # No SparkContext on this client (Spark Connect): only the conf counts.
+            value = None
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
