@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import hashtag_texts, minute_of_day
 from postlens.plans.authors import DIMENSION_COLUMNS, author_candidates, choose_snapshots
-from postlens.sources.changelog import compact, current_rows, write_changes
+from postlens.sources.changelog import compact, current_rows, init_snapshots, write_changes
 from postlens.sources.messages import decode_lines
 
 
@@ -77,6 +77,7 @@ def start_change_log(
     however long the stream runs.  A replayed batch rewrites the same folders.
     """
     schema = agg.schema
+    init_snapshots(agg.sparkSession, table_path, schema)
 
     def log_batch(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed, table_path, batch_id)
