@@ -198,6 +198,9 @@ def capture_stream(
         rejected.write.mode("overwrite").parquet(f"{base}/_rejected_runs")
     runs = runs.select("run_id", "capture_name", "track", "max_messages")
     write_manifest(runs, base)
+    # An empty progress version to start from, so reads never hit a missing folder.
+    spark = runs.sparkSession
+    spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("ignore").parquet(f"{base}/_progress/batch_id=-1")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         _store_batch(batch, batch_id, runs, out_dir, keywords, fmt)
