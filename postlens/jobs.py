@@ -19,6 +19,7 @@ from postlens.schema import MESSAGE_SCHEMA
 from postlens.session import new_work_dir
 from postlens.sources.messages import decode_lines
 from postlens.sources.paths import is_missing_path, read_parquet_or_empty
+from postlens.sources.sinks import write_results
 from postlens.sources.tables import read_posts_inferred as infer
 from postlens.sources.tables import read_table, sql_over_posts
 from postlens.streaming.capture import capture_progress as progress
@@ -314,9 +315,13 @@ def capture_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = capture.line_kinds(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         broken = kinds.where(F.col("kind") == "broken").select("msg_id", "run_id", "value")
-        broken.write.mode("overwrite").parquet(f"{work}/quarantine")
-        capture.run_flags(runs).write.mode("overwrite").parquet(f"{work}/run_flags")
-        capture.capture_validation(messages, runs, kinds).write.mode("overwrite").parquet(f"{work}/account")
+        write_results(
+            [
+                (broken, f"{work}/quarantine"),
+                (capture.run_flags(runs), f"{work}/run_flags"),
+                (capture.capture_validation(messages, runs, kinds), f"{work}/account"),
+            ]
+        )
     finally:
         kinds.unpersist()
     return spark.read.parquet(f"{work}/account")

@@ -8,8 +8,6 @@ working when the table is far larger than cluster memory.  Pass
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from postlens.plans.analyses import REPORT_ANALYSES
 from postlens.plans.geo import geo_projection
 from postlens.plans.series import REPORT_SERIES
 from postlens.schema import REPORT_FIELDS, require_fields
-from postlens.sources.sinks import write_result
+from postlens.sources.sinks import write_results
 
 
 def post_report(
@@ -43,13 +41,7 @@ def post_report(
         # The map series has one row per stored point, so it is written in parallel.
         tasks.append((geo_projection, f"{out}/series/GPS_locations", False))
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-            futures = [
-                pool.submit(write_result, make(src), path, None, "parquet", single)
-                for make, path, single in tasks
-            ]
-            for f in futures:
-                f.result()
+        write_results([(make(src), path, single) for make, path, single in tasks], parallel_jobs)
     finally:
         if persist:
             src.unpersist()

@@ -1,7 +1,7 @@
 """Readers, decoders and writers."""
 
 from postlens.sources.messages import classify_lines, decode_lines, line_kind, post_text
-from postlens.sources.sinks import write_result
+from postlens.sources.sinks import write_result, write_results
 from postlens.sources.tables import (
     read_posts,
     read_posts_inferred,
@@ -21,4 +21,5 @@ __all__ = [
     "sql_over_posts",
     "table_path",
     "write_result",
+    "write_results",
 ]
