@@ -197,6 +197,11 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return authors.author_activity(_posts(spark, tables_dir))
 
 
+def author_friend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author: friend count on the first and latest post and the change between them."""
+    return authors.author_friend_changes(_posts(spark, tables_dir))
+
+
 def author_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author's latest stamp by text order and by real time, side by side."""
     return authors.author_last_seen(_posts(spark, tables_dir))

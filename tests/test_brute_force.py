@@ -194,3 +194,63 @@ def test_profile_history_matches_python(spark, rows, slices):
         key=repr,
     )
     assert got == py_history(rows)
+
+
+FRIEND_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", None]),
+        st.one_of(st.none(), st.integers(0, 4)),
+        st.sampled_from([None, "9", "10", "11"]),
+        st.one_of(st.none(), st.integers(0, 5)),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def py_friend_changes(rows):
+    by_author = {}
+    for author, t, pid, fc in rows:
+        if author is not None and t is not None:
+            by_author.setdefault(author, []).append((t, pid or "", fc))
+    out = []
+    for author, rs in by_author.items():
+        first = min(rs, key=lambda r: (r[0], r[1], r[2] is None, r[2] or 0))
+        last = max(rs, key=lambda r: (r[0], r[1], r[2] is not None, r[2] or 0))
+        change = None if first[2] is None or last[2] is None else last[2] - first[2]
+        out.append((author, len(rs), first[0], last[0], first[2], last[2], change))
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=15, deadline=None)
+@given(FRIEND_ROWS)
+def test_friend_changes_match_python(spark, rows):
+    import datetime as dt
+
+    from postlens.plans.authors import author_friend_changes
+    from postlens.schema import POST_SCHEMA
+
+    base = dt.datetime(2024, 3, 4, 5, 0, 0)
+    # Made-up posts: a missing time becomes text that does not parse as a stamp.
+    posts = [
+        (
+            pid,
+            (base + dt.timedelta(seconds=t)).strftime("%a %b %d %H:%M:%S +0000 %Y") if t is not None else "not a time",
+            None, None, None,
+            (author, "n", "l", fc, False),
+            None, None, None,
+        )
+        for author, t, pid, fc in rows
+    ]
+    df = spark.createDataFrame(posts, POST_SCHEMA)
+    got = sorted(
+        (
+            (r.author_id, r.n_posts,
+             int((r.first_post_at.replace(tzinfo=None) - base).total_seconds()),
+             int((r.last_post_at.replace(tzinfo=None) - base).total_seconds()),
+             r.friends_first, r.friends_last, r.friends_change)
+            for r in author_friend_changes(df).collect()
+        ),
+        key=repr,
+    )
+    assert got == py_friend_changes(rows)
