@@ -197,6 +197,11 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return authors.author_activity(_posts(spark, tables_dir))
 
 
+def author_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author: posts, distinct clients, and the main client with its share of the posts."""
+    return authors.author_clients(_posts(spark, tables_dir))
+
+
 def author_friend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: friend count on the first and latest post and the change between them."""
     return authors.author_friend_changes(_posts(spark, tables_dir))

@@ -254,3 +254,46 @@ def test_friend_changes_match_python(spark, rows):
         key=repr,
     )
     assert got == py_friend_changes(rows)
+
+
+CLIENT_ROWS = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([None, "web", "phone", "Web", "bot"])),
+    min_size=1,
+    max_size=40,
+)
+
+
+def py_author_clients(rows):
+    by_author = {}
+    for author, source in rows:
+        if author is not None:
+            by_author.setdefault(author, []).append(source)
+    out = []
+    for author, sources in by_author.items():
+        counts = {}
+        for s in sources:
+            if s is not None:
+                counts[s] = counts.get(s, 0) + 1
+        if counts:
+            main = min(counts, key=lambda s: (-counts[s], s))
+            main_n = counts[main]
+            share = main_n / len(sources)
+        else:
+            main, main_n, share = None, None, None
+        out.append((author, len(sources), len(counts), main, main_n, share))
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=15, deadline=None)
+@given(CLIENT_ROWS)
+def test_author_clients_match_python(spark, rows):
+    from postlens.plans.authors import author_clients
+    from postlens.schema import POST_SCHEMA
+
+    posts = [
+        ("1", None, None, None, source, (author, None, None, None, None), None, None, None)
+        for author, source in rows
+    ]
+    df = spark.createDataFrame(posts, POST_SCHEMA)
+    got = sorted((tuple(r) for r in author_clients(df).collect()), key=repr)
+    assert got == py_author_clients(rows)

@@ -35,6 +35,7 @@ BATCH = {
     "map_grid_counts": (jobs.map_grid_counts, geo.MAP_GRID_COUNTS_SQL, True),
     "author_activity": (jobs.author_activity, authors.AUTHOR_ACTIVITY_SQL, False),
     "author_friend_changes": (jobs.author_friend_changes, authors.AUTHOR_FRIEND_CHANGES_SQL, False),
+    "author_clients": (jobs.author_clients, authors.AUTHOR_CLIENTS_SQL, False),
     "author_last_seen": (jobs.author_last_seen, authors.AUTHOR_LAST_SEEN_SQL, False),
     "author_latest_snapshot": (jobs.author_latest_snapshot, authors.AUTHOR_LATEST_SNAPSHOT_SQL, False),
     "verified_authors": (jobs.verified_authors, authors.VERIFIED_AUTHORS_SQL, True),
