@@ -135,6 +135,25 @@ def test_plans_stay_in_the_jvm(posts):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
+PER_AUTHOR_JOBS = [
+    authors.author_activity,
+    authors.author_friend_changes,
+    authors.author_clients,
+    authors.verified_authors,
+    analyses.author_post_counts,
+]
+
+
+@pytest.mark.parametrize("job", PER_AUTHOR_JOBS, ids=lambda j: j.__name__)
+def test_per_author_jobs_combine_inside_each_task(posts, job):
+    # A hot author must be reduced before the exchange, never shipped row by row.
+    plan = _plan(job(posts))
+    first_exchange = plan.rindex("Exchange")
+    assert "Aggregate" in plan[first_exchange:]
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "ArrowEval"):
+        assert unwanted not in plan
+
+
 def test_latest_rows_limit_each_task_before_the_shuffle(posts):
     df = analyses.authors_by_friends(posts)
     df.collect()
