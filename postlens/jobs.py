@@ -198,7 +198,7 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per author: posts, distinct clients, and the main client with its share of the posts."""
+    """Per author: posts, distinct clients, and the main client with its label and share of the posts."""
     return authors.author_clients(_posts(spark, tables_dir))
 
 

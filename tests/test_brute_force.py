@@ -257,7 +257,10 @@ def test_friend_changes_match_python(spark, rows):
 
 
 CLIENT_ROWS = st.lists(
-    st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([None, "web", "phone", "Web", "bot"])),
+    st.tuples(
+        st.sampled_from(["a", "b", None]),
+        st.sampled_from([None, "web", '<a href="x">Phone</a>', '<a href="y">Web</a>', "<a>bot</a>"]),
+    ),
     min_size=1,
     max_size=40,
 )
@@ -280,7 +283,8 @@ def py_author_clients(rows):
             share = main_n / len(sources)
         else:
             main, main_n, share = None, None, None
-        out.append((author, len(sources), len(counts), main, main_n, share))
+        label = None if main is None else py_label(main)
+        out.append((author, len(sources), len(counts), main, label, main_n, share))
     return sorted(out, key=repr)
 
 
