@@ -184,6 +184,11 @@ def geo_view_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.geo_view_summary(_posts(spark, tables_dir))
 
 
+def country_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place country: posts, posts carrying a point, and their share."""
+    return geo.country_point_counts(_posts(spark, tables_dir))
+
+
 def map_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points in view counted per 10-degree cell: a density layer."""
     return geo.map_grid_counts(_posts(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Map layers: projected points, view summary and a density grid."""
+"""Map layers: projected points, view summary, a density grid and per-country point coverage."""
 
 from __future__ import annotations
 
@@ -76,6 +76,25 @@ _G_FLOOR = math.log(math.tan(math.pi / 4 + math.radians(-80.0) / 2))
 _DUCK_LON = "coordinates.coordinates[1]"
 _DUCK_LAT = "coordinates.coordinates[2]"
 
+def country_point_counts(posts: DataFrame) -> DataFrame:
+    """Per place country: posts, posts carrying a point, and their share.
+
+    Tells which countries the map of points actually represents.  A post
+    carries a point when its ``coordinates`` struct is present, the same test
+    the map uses.  Largest countries first, ties by code.
+    """
+    has_point = F.col("coordinates").isNotNull()
+    counts = (
+        posts.where(F.col("place.country_code").isNotNull())
+        .groupBy(F.col("place.country_code").alias("country_code"))
+        .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(has_point).alias("n_with_point"))
+    )
+    share = F.col("n_with_point").cast("double") / F.col("n_posts").cast("double")
+    return counts.select("country_code", "n_posts", "n_with_point", share.alias("point_share")).orderBy(
+        F.col("n_posts").desc(), "country_code"
+    )
+
+
 GEO_PROJECTION_SQL = f"""
 WITH p AS (
   SELECT {_DUCK_LON} AS lon, {_DUCK_LAT} AS lat FROM posts WHERE coordinates IS NOT NULL
@@ -110,3 +129,10 @@ SELECT CAST(CASE WHEN lon = 180 THEN 170 ELSE floor(lon / 10) * 10 END AS INT) A
        COUNT(*) AS n_points
 FROM v GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+COUNTRY_POINT_COUNTS_SQL = """
+SELECT place.country_code AS country_code, CAST(count(*) AS BIGINT) AS n_posts,
+       CAST(count_if(coordinates IS NOT NULL) AS BIGINT) AS n_with_point,
+       CAST(count_if(coordinates IS NOT NULL) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS point_share
+FROM posts WHERE place.country_code IS NOT NULL GROUP BY 1 ORDER BY n_posts DESC, country_code
+"""

@@ -33,6 +33,7 @@ BATCH = {
     "geo_projection": (jobs.geo_projection, geo.GEO_PROJECTION_SQL, False),
     "geo_view_summary": (jobs.geo_view_summary, geo.GEO_VIEW_SUMMARY_SQL, False),
     "map_grid_counts": (jobs.map_grid_counts, geo.MAP_GRID_COUNTS_SQL, True),
+    "country_point_counts": (jobs.country_point_counts, geo.COUNTRY_POINT_COUNTS_SQL, True),
     "author_activity": (jobs.author_activity, authors.AUTHOR_ACTIVITY_SQL, False),
     "author_friend_changes": (jobs.author_friend_changes, authors.AUTHOR_FRIEND_CHANGES_SQL, False),
     "author_clients": (jobs.author_clients, authors.AUTHOR_CLIENTS_SQL, False),
