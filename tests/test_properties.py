@@ -206,3 +206,6 @@ def test_summaries_on_empty_input(spark):
     assert [tuple(r) for r in geo.geo_view_summary(empty).collect()] == [(0, 0, 0, 0)]
     cov = quality.field_coverage(empty).collect()
     assert len(cov) == 13 and all(r.n_present == r.n_missing == r.n_total == 0 for r in cov)
+    assert authors.author_friend_changes(empty).count() == 0
+    assert authors.author_clients(empty).count() == 0
+    assert geo.country_point_counts(empty).count() == 0
