@@ -160,6 +160,17 @@ def test_latest_rows_limit_each_task_before_the_shuffle(posts):
     assert _plan(df).count("WindowGroupLimit") >= 2
 
 
+def test_daily_ranking_limits_each_task_before_the_day_shuffle(posts):
+    # A busy day with many distinct tags must not reach one task whole.
+    from postlens.plans import breakdowns
+
+    plan = _plan(breakdowns.daily_top_hashtags(posts))
+    day_shuffle = plan.index("Exchange hashpartitioning(day")
+    # The tree prints from the root down, so the partial limit follows its exchange.
+    assert "WindowGroupLimit" in plan[:day_shuffle]
+    assert "WindowGroupLimit" in plan[day_shuffle:]
+
+
 def test_top_k_is_take_ordered(posts):
     from postlens.plans import series
 
