@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.packing import pack_documents
+from postlens.llm.simhash import near_duplicates
 from postlens.llm.token_counts import token_counts
 from postlens.llm.token_files import read_token_files, write_token_files
 from postlens.session import new_work_dir
@@ -48,3 +49,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "packing")
     pieces = pack_documents(documents(spark, tables_dir), tokenizer_json("byte_bpe_50k.json"), folder, END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id among its near copies."""
+    found = near_duplicates(documents(spark, tables_dir), new_work_dir(spark, "near-duplicates"), words=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
