@@ -11,8 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.language import detect_language
 from postlens.llm.packing import pack_documents
+from postlens.llm.secrets import RULES, find_secrets
 from postlens.llm.simhash import near_duplicates
+from postlens.llm.sketches import edited_fingerprints
 from postlens.llm.token_counts import token_counts
 from postlens.llm.token_files import read_token_files, write_token_files
 from postlens.session import new_work_dir
@@ -55,3 +58,25 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and the smallest id among its near copies."""
     found = near_duplicates(documents(spark, tables_dir), new_work_dir(spark, "near-duplicates"), words=3, max_bits=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint beside that of an edited version and of the next document."""
+    return edited_fingerprints(documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = detect_language(documents(spark, tables_dir), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document: how many of each basic kind, a digest of those, and where all lie."""
+    found = find_secrets(documents(spark, tables_dir), new_work_dir(spark, "secret-ledger"))
+    basic = [rule.kind for rule in RULES[:3]]
+    of = lambda kinds: F.filter("spans", lambda span: span["kind"].isin(kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    counts = [F.size(of([kind])).cast("bigint").alias(f"n_{kind}") for kind in basic]
+    return found.select("doc_id", *counts, F.sha2(joined(of(basic)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
