@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.html_text import extract_text
 from postlens.llm.language import detect_language
 from postlens.llm.packing import pack_documents
+from postlens.llm.quality import quality_scores
 from postlens.llm.secrets import RULES, find_secrets
 from postlens.llm.simhash import near_duplicates
 from postlens.llm.sketches import edited_fingerprints
@@ -80,3 +82,16 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
     counts = [F.size(of([kind])).cast("bigint").alias(f"n_{kind}") for kind in basic]
     return found.select("doc_id", *counts, F.sha2(joined(of(basic)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labelled ones; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    found = quality_scores(documents(spark, tables_dir), labels, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
