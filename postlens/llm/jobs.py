@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.contamination import contaminated
 from postlens.llm.html_text import extract_text
 from postlens.llm.language import detect_language
 from postlens.llm.packing import pack_documents
@@ -95,3 +96,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     found = quality_scores(documents(spark, tables_dir), labels, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how well it matches."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return contaminated(documents(spark, tables_dir), benchmark, new_work_dir(spark, "contamination"))

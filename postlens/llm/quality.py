@@ -108,9 +108,14 @@ def _machine(stored: bytes) -> FactorisationMachine:
     return pickle.loads(stored)
 
 
+def _metadata(columns: list[str]) -> Column:
+    """Numeric columns on a logarithmic scale, 0 where null."""
+    sizes = [F.coalesce(F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) / 10, F.lit(0.0)) for c in columns]
+    return F.array(*sizes).cast("array<double>").alias("metadata")
+
+
 def _inputs(docs: DataFrame, id_col: str, text_col: str, metadata: list[str]) -> DataFrame:
-    sizes = [F.coalesce(F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) / 10, F.lit(0.0)) for c in metadata]
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.array(*sizes).cast("array<double>").alias("metadata"))
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), _metadata(metadata))
 
 
 def _dense(batch: pa.RecordBatch, width: int) -> np.ndarray:
@@ -137,6 +142,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int, id_col: str,
     return machine
 
 
+def _known(labels: DataFrame, learn_from: Column, label_col: str) -> DataFrame:
+    known = labels.where(learn_from & F.col(label_col).isNotNull() & F.col("doc_id").isNotNull())
+    return known.select("doc_id", F.col(label_col).cast("int").alias("label"))
+
+
+def _scores(stored: bytes, texts: pa.Array, metadata: np.ndarray) -> np.ndarray:
+    machine, at, found = _machine(stored), 0, [np.zeros(0)]
+    for part in batches_of(plain_strings(texts)):
+        margin, _ = machine.margins(*features(part, metadata[at : at + len(part)]))
+        found.append(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+        at += len(part)
+    return np.concatenate(found)
+
+
 def quality_scores(
     docs: DataFrame,
     labels: DataFrame,
@@ -156,20 +175,34 @@ def quality_scores(
     get a score like any other, null metadata and labels are ignored, repeated
     rows stay.  Without labels all scores are 0.5.
     """
-    known = labels.where(learn_from & F.col(label_col).isNotNull()).select("doc_id", F.col(label_col).cast("int").alias("label")).where("doc_id is not null")
     metadata = [c for c in metadata if c in docs.columns]
-    width, stored = len(metadata), pickle.dumps(fit_quality(docs, known, max_docs, id_col, text_col, metadata))
+    stored = pickle.dumps(fit_quality(docs, _known(labels, learn_from, label_col), max_docs, id_col, text_col, metadata))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = _machine(stored)
         for batch in batches:
-            at, found, dense = 0, [np.zeros(0)], _dense(batch, width)
-            for part in batches_of(plain_strings(batch.column(1))):
-                margin, _ = machine.margins(*features(part, dense[at : at + len(part)]))
-                found.append(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
-                at += len(part)
-            scores = np.concatenate(found)
+            scores = _scores(stored, batch.column(1), _dense(batch, len(metadata)))
             yield pa.record_batch([batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return _inputs(docs, id_col, text_col, metadata).mapInArrow(score, f"doc_id {kind}, score double, predicted int")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, max_docs: int = 8_000, metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text scores ``threshold`` or more.
+
+    Scores are those of ``quality_scores``, learned from all labels; rows are
+    filtered where they are scored, without a join.
+    """
+    metadata = [c for c in metadata if c in docs.columns]
+    stored = pickle.dumps(fit_quality(docs, _known(labels, F.lit(True), "quality"), max_docs, "doc_id", "text", metadata))
+    names = docs.columns
+    rows = docs.select(F.struct(*names).alias("row"), _metadata(metadata))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(0)
+            dense = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(metadata))
+            good = pa.array(_scores(stored, rows.field(names.index("text")), dense) >= threshold)
+            yield pa.RecordBatch.from_struct_array(rows.filter(good))
+
+    return rows.mapInArrow(keep, docs.schema)
