@@ -80,25 +80,20 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     rank_of[ranked] = np.arange(len(ranked))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             lists = [rank_of[np.frombuffer(ids.as_py(), width)] for ids in batch.column(1)]
+            sizes = np.array([len(x) for x in lists], np.int64)
+            first = before + np.cumsum(sizes) - sizes
+            before += int(sizes.sum())
             packed = [pack_ranks(x) for x in lists]
-            columns = [batch.column(0), pa.array([len(x) for x in lists], pa.int64())]
+            columns = [pa.array(np.full(len(lists), part, np.int32)), pa.array(first), batch.column(0), pa.array(sizes)]
             columns += [pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1)]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "control", "data"])
+            yield pa.record_batch(columns, ["part", "first", "doc_id", "n_tokens", "control", "data"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
-            first = np.concatenate([[before], ends])[:-1].astype(np.int64)
-            before = int(ends[-1]) if len(ends) else before
-            part_of_row = pa.array(np.full(len(first), part, np.int32))
-            yield pa.record_batch([part_of_row, pa.array(first), *batch.columns], ["part", "first", *batch.schema.names])
-
-    columns = f"doc_id {kind}, n_tokens bigint, control binary, data binary"
-    packed = encoded.mapInArrow(pack, columns).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    packed.mapInArrow(place, f"part int, first bigint, {columns}").write.option("compression", "zstd").parquet(f"{folder}/documents")
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    stored = ordered.mapInArrow(pack, f"part int, first bigint, doc_id {kind}, n_tokens bigint, control binary, data binary")
+    stored.write.option("compression", "zstd").parquet(f"{folder}/documents")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
