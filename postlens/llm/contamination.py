@@ -19,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from postlens.llm.encoding import batches_of, plain_strings
 from postlens.llm.words import coded_words
@@ -217,11 +219,11 @@ def contaminated(
         rows = filled.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i).collect()
         items = Items([row.item_id for row in rows], [row.text for row in rows])
         if items.words:
-            found = found.union(_search_block(docs, items, f"{folder}/block-{i}", limits, rank, fit_docs, id_col, text_col, columns))
+            found = found.union(_search_block(docs, items, f"{folder}/block-{i}", limits, rank, fit_docs, id_col, text_col, columns, benchmark.schema["item_id"].dataType))
     return found
 
 
-def _search_block(docs: DataFrame, items: Items, folder: str, limits: Limits, rank: int, fit_docs: int, id_col: str, text_col: str, columns: str) -> DataFrame:
+def _search_block(docs: DataFrame, items: Items, folder: str, limits: Limits, rank: int, fit_docs: int, id_col: str, text_col: str, columns: str, item_kind: DataType) -> DataFrame:
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +263,7 @@ def _search_block(docs: DataFrame, items: Items, folder: str, limits: Limits, ra
                 part = batch.slice(at, 500)
                 if rows := search(part, items, idf, axes, limits):
                     place, *values = zip(*rows)
-                    kinds = [None, pa.float64(), pa.float64(), pa.float64(), pa.int64()]
+                    kinds = [to_arrow_type(item_kind), pa.float64(), pa.float64(), pa.float64(), pa.int64()]
                     yield pa.record_batch([part.column(0).take(pa.array(place)), *map(pa.array, values, kinds)], ["doc_id", "item_id", "cosine", "in_order", "answer", "first_word"])
 
     return numbered.mapInArrow(find, columns)
