@@ -320,7 +320,7 @@ def ingest_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_work_dir(spark, "ingest_capture")
     decoded = capture.ingest_capture(_messages(spark, tables_dir))
     write_partitioned_by_run(decoded, target)
-    return spark.read.parquet(target).select(*decoded.columns)
+    return spark.read.schema(decoded.schema).parquet(target).select(*decoded.columns)
 
 
 def capture_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,7 +347,7 @@ def capture_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_work_dir(spark, "capture_rejects")
     rejects = capture.capture_rejects(_messages(spark, tables_dir), with_value=True)
     rejects.write.mode("overwrite").partitionBy("reason").parquet(target)
-    return spark.read.parquet(target).select("msg_id", "run_id", "reason")
+    return spark.read.schema(rejects.schema).parquet(target).select("msg_id", "run_id", "reason")
 
 
 def keyword_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,8 +432,14 @@ def post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # the session's shared checkpoint folder.
 
 
+#: A backlog is worked off in micro-batches of about this size.
+MAX_BATCH_BYTES = 16 << 30
+
+
 def _message_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    return stream_messages(spark, tables_dir, file_glob="messages.parquet", max_files_per_trigger=max_files)
+    # A pattern that only the table's own path matches: one file, or a folder of part files.
+    table = f"{tables_dir}/messages.parque[t]"
+    return stream_messages(spark, table, max_files_per_trigger=max_files, max_bytes_per_trigger=None if max_files else MAX_BATCH_BYTES)
 
 
 def stream_parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

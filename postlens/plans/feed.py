@@ -68,17 +68,13 @@ def run_track_coverage(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: post texts received, how many match a tracked phrase of the run, and the share.
 
     The feed filters remotely; this measures how often a received post really
-    carries a tracked phrase by the local word rule.  Runs are a small,
-    size-checked broadcast side.
+    carries a tracked phrase by the local word rule.
     """
     from postlens.functions import phrase_matches, word_list
-    from postlens.plans.capture import small_side
 
-    phrases = small_side(
-        runs.select(
-            "run_id",
-            F.transform(F.coalesce("track", F.array().cast("array<string>")), lambda p: word_list(p)).alias("_p"),
-        )
+    phrases = runs.select(
+        "run_id",
+        F.transform(F.coalesce("track", F.array().cast("array<string>")), lambda p: word_list(p)).alias("_p"),
     )
     texts = messages.select("run_id", post_text("value").alias("_text"))
     words = texts.withColumn("_w", word_list("_text"))

@@ -55,26 +55,14 @@ def country_coverage(posts: DataFrame) -> DataFrame:
     return coverage_totals(posts, F.col("place.country_code"))
 
 
-def row_digest(columns=POST_COLUMNS):
-    """A 96-bit digest of a whole row (two independent hashes of its nested values).
-
-    Equal rows give equal digests; two different versions of one post id
-    colliding has a chance near 2^-96.  Lets whole-row comparisons shuffle 12
-    bytes instead of the row, without serialising it to text.
-    """
-    row = F.struct(*[F.col(c) for c in columns])
-    return F.struct(F.xxhash64(row).alias("h64"), F.hash(row).alias("h32"))
-
-
 def duplicate_deliveries(posts: DataFrame) -> DataFrame:
     """Post ids seen in two or more rows, with their row and distinct-version counts.
 
-    Versions are told apart by a digest of the whole row, so the shuffle
-    carries ``(id, digest)`` pairs rather than full rows; copies inside a task
-    are combined before the shuffle.
+    Versions are compared by value, nested fields, nulls and empty lists
+    included; copies inside a task are combined before the shuffle.
     """
-    keyed = posts.where(F.col("id_str").isNotNull()).select("id_str", row_digest().alias("_digest"))
-    versions = keyed.groupBy("id_str", "_digest").agg(F.count(F.lit(1)).alias("n"))
+    keyed = posts.where(F.col("id_str").isNotNull()).select("id_str", F.struct(*POST_COLUMNS).alias("_row"))
+    versions = keyed.groupBy("id_str", "_row").agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("id_str").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
     )

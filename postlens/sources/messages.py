@@ -3,7 +3,8 @@
 Every received line is one of four kinds:
 
 * ``blank``  - empty or only white space;
-* ``broken`` - anything else that is not one complete JSON object (cut-off lines);
+* ``broken`` - anything else that is not one complete JSON object (lines that are
+  cut off, or go on after an object);
 * ``notice`` - a JSON object without a non-null top-level ``id_str`` (rate-limit
   and delete notices);
 * ``post``   - a JSON object with a non-null top-level ``id_str``.
@@ -20,13 +21,7 @@ from pyspark.sql import types as T
 
 from postlens.schema import POST_COLUMNS, POST_SCHEMA
 
-_PROBE_SCHEMA = T.StructType(
-    [
-        T.StructField("id_str", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-_PROBE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 LINE_KINDS = ("blank", "broken", "notice", "post")
 
@@ -36,17 +31,36 @@ def _col(c) -> Column:
 
 
 def is_blank(value) -> Column:
-    return _col(value).rlike(r"^\s*$")
+    """Empty or only white space, in any script."""
+    return _col(value).rlike(r"(?U)^\s*$")
+
+
+def whole_object(value, schema: T.StructType) -> Column:
+    """The line as a struct if it is one complete JSON object and nothing else, null otherwise.
+
+    Spark's parser stops after the first value of a text.  Read as an array with
+    a closing element of our own, a line has exactly two elements only if it is
+    one object to its end.
+    """
+    closed = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.BooleanType())]))
+    parsed = F.from_json(F.concat(F.lit("["), _col(value), F.lit(',{"_end":true}]')), closed, _STRICT_JSON)
+
+    def pick(both: Column) -> Column:
+        ends = (F.size(both) == 2) & F.coalesce(F.get(both, F.lit(1))["_end"], F.lit(False))
+        return F.when(ends, F.get(both, F.lit(0)))
+
+    # Bound to a lambda, so that each line is parsed once however often it is looked at.
+    return F.get(F.transform(F.array(parsed), pick), F.lit(0))
 
 
 def _probe(value) -> Column:
-    return F.from_json(_col(value), _PROBE_SCHEMA, _PROBE_OPTIONS)
+    return whole_object(value, T.StructType([T.StructField("id_str", T.StringType())]))
 
 
 def _kind(value: Column, probe: Column) -> Column:
     return (
         F.when(is_blank(value), F.lit("blank"))
-        .when(probe.isNull() | probe.getField("_corrupt_record").isNotNull(), F.lit("broken"))
+        .when(probe.isNull(), F.lit("broken"))
         .when(probe.getField("id_str").isNull(), F.lit("notice"))
         .otherwise(F.lit("post"))
     )
@@ -76,7 +90,7 @@ def decode_lines(messages: DataFrame, keep=("run_id", "msg_id"), value: str = "v
     Lines that are not posts (notices, broken lines) give all-null post fields.
     Redeliveries give repeated rows.
     """
-    parsed = F.from_json(F.col(value), POST_SCHEMA)
+    parsed = whole_object(value, POST_SCHEMA)
     rows = messages.where(~is_blank(F.col(value))).select(*keep, parsed.alias("_post"))
     is_post = F.col("_post.id_str").isNotNull()
     fields = F.struct(*[F.when(is_post, F.col(f"_post.{name}")).alias(name) for name in POST_COLUMNS])
@@ -87,4 +101,4 @@ def decode_lines(messages: DataFrame, keep=("run_id", "msg_id"), value: str = "v
 
 def post_text(value) -> Column:
     """Top-level ``text`` of a JSON object line, null otherwise."""
-    return F.from_json(_col(value), "text STRING").getField("text")
+    return whole_object(value, T.StructType([T.StructField("text", T.StringType())])).getField("text")

@@ -30,7 +30,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import phrase_matches, word_list
 from postlens.operators import keep_rows_where
-from postlens.plans.capture import small_side
 from postlens.sources.messages import post_text
 from postlens.sources.paths import is_missing_path
 
@@ -104,7 +103,7 @@ def tracked_phrases(runs: DataFrame) -> DataFrame:
 
 def keep_tracked(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """Lines whose post text matches any tracked phrase of their own run."""
-    phrases = small_side(tracked_phrases(runs))
+    phrases = tracked_phrases(runs)
     # A null text gives null words and so never matches; no separate null
     # filter, which Spark would evaluate by parsing each line a second time.
     texts = messages.withColumn("_text", post_text("value"))
@@ -113,6 +112,25 @@ def keep_tracked(messages: DataFrame, runs: DataFrame) -> DataFrame:
     return keep_rows_where(joined, hit).drop("_text", "_phrases", "_w")
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first ``room`` lines of each run by arrival, without gathering a run in one task.
+
+    Lines are counted per second of arrival.  Seconds before the cap are kept
+    whole, later ones are dropped, and only the lines of the second in which the
+    cap falls are ranked.
+    """
+    timed = lines.withColumn("_second", F.coalesce(F.unix_seconds("received_at"), F.lit(-(1 << 62))))
+    earlier = Window.partitionBy("run_id").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = timed.groupBy("run_id", "_second").agg(F.count(F.lit(1)).alias("_n"))
+    seconds = seconds.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    placed = timed.join(seconds, ["run_id", "_second"]).where(F.col("_before") < F.col("room"))
+    fits = F.col("_before") + F.col("_n") <= F.col("room")
+    order = Window.partitionBy("run_id").orderBy("received_at", "msg_id")
+    cut = placed.where(~fits).withColumn("_place", F.row_number().over(order))
+    cut = cut.where(F.col("_place") <= F.col("room") - F.col("_before")).drop("_place")
+    return placed.where(fits).unionByName(cut).select(lines.columns)
+
+
 def _store_batch(
     batch: DataFrame, batch_id: int, runs: DataFrame, out_dir: str, keywords: bool, fmt: str = "parquet"
 ) -> None:
@@ -123,24 +141,17 @@ def _store_batch(
         lines = keep_tracked(lines, runs)
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        caps = small_side(runs.select("run_id", "capture_name", "max_messages"))
+        caps = runs.select("run_id", "capture_name", "max_messages")
         prev = read_progress(spark, base, before_batch=batch_id)
         room = (
             runs.select("run_id", "max_messages")
             .join(prev, "run_id", "left")
             .select("run_id", (F.col("max_messages") - F.coalesce("n_stored", F.lit(0))).alias("room"))
         )
-        max_room = room.agg(F.max("room")).first()[0]
-        enriched = lines.join(caps, "run_id", "left").join(small_side(room), "run_id", "left")
+        enriched = lines.join(caps, "run_id", "left").join(room, "run_id", "left")
         uncapped = enriched.where(F.col("max_messages").isNull())
         capped = enriched.where(F.col("max_messages").isNotNull() & (F.col("room") > 0))
-        kept = uncapped
-        if max_room is not None and max_room > 0:
-            order = Window.partitionBy("run_id").orderBy("received_at", "msg_id")
-            ranked = capped.withColumn("_rn", F.row_number().over(order))
-            kept = uncapped.unionByName(
-                ranked.where((F.col("_rn") <= F.lit(int(max_room))) & (F.col("_rn") <= F.col("room"))).drop("_rn")
-            )
+        kept = uncapped.unionByName(first_lines(capped))
         stored = kept.select(
             "run_id",
             "msg_id",

@@ -56,10 +56,10 @@ def stream_text_lines(
     )
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 3600.0) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; raise its error if it failed."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish, at most ``timeout_s`` seconds if given; raise its error if it failed."""
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    if timeout_s and not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     err = query.exception()

@@ -73,18 +73,6 @@ def test_inferred_read_round_trips_the_fixed_schema(spark, odd):
         assert analysis(inferred).collect() == analysis(fixed).collect()
 
 
-def test_small_side_broadcasts_only_below_its_limit(spark):
-    from postlens.plans.capture import small_side
-
-    df = spark.range(50).withColumnRenamed("id", "run_id")
-    big = spark.range(1000).withColumnRenamed("id", "run_id")
-    joined_small = big.join(small_side(df, limit=100), "run_id")
-    joined_big = big.join(small_side(big, limit=100), "run_id")
-    assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in joined_big._jdf.queryExecution().analyzed().toString().lower()
-    assert joined_small.count() == 50 and joined_big.count() == 1000
-
-
 def test_report_with_persisted_input_matches(spark, sf001):
     posts = read_table(spark, sf001, "posts")
     plain = sorted(tuple(r) for r in post_report(posts, new_work_dir(spark, "test-report-a")).collect())
