@@ -71,7 +71,7 @@ class FactorisationMachine:
 
     def __init__(self, size: int, factors: int = 8, seed: int = 7):
         self.weights = np.zeros(size)
-        self.vectors = np.random.default_rng(seed).normal(0, 0.02, (size, factors))
+        self.vectors = np.random.default_rng(seed).normal(0, 0.02, (size, factors)).astype(np.float32)
 
     def margins(self, numbers: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of each row, and the summed vectors from which they follow."""
@@ -81,26 +81,36 @@ class FactorisationMachine:
         pairs = (sums**2).sum(axis=1) - np.add.reduceat((scaled**2).sum(axis=1), starts)
         return np.add.reduceat(self.weights[numbers] * values, starts) + pairs / 2, sums
 
-    def fit(self, rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 15, batch: int = 128, rate: float = 0.05, decay: float = 1e-5) -> None:
-        """Logistic regression by AdaGrad over rows of (numbers, values, label)."""
-        order, seen_w, seen_v = np.random.default_rng(1), np.full(len(self.weights), 1e-6), np.full(self.vectors.shape, 1e-6)
+    def fit(self, rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 15, batch: int = 128, rate: float = 0.05, decay: float = 1e-5, enough: float = 0.003) -> None:
+        """Logistic regression by AdaGrad over rows of (numbers, values, label).
+
+        Ends after ``epochs`` passes, or once a pass errs by ``enough`` on average.
+        """
+        order, seen_w, seen_v = np.random.default_rng(1), np.full(len(self.weights), 1e-6), np.full(self.vectors.shape, 1e-6, np.float32)
         for _ in range(epochs):
-            shuffled = order.permutation(len(rows))
+            shuffled, missed = order.permutation(len(rows)), 0.0
             for at in range(0, len(rows), batch):
                 chosen = [rows[i] for i in shuffled[at : at + batch]]
                 numbers, values = (np.concatenate([row[i] for row in chosen]) for i in (0, 1))
                 counts = np.array([len(row[0]) for row in chosen])
                 margin, sums = self.margins(numbers, values, counts)
                 wrong = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - [row[2] for row in chosen]
-                error = np.repeat(wrong / len(chosen), counts) * values
-                used, place = np.unique(numbers, return_inverse=True)
-                step_w = np.bincount(place, error) + decay * self.weights[used]
-                pull = error[:, None] * (np.repeat(sums, counts, axis=0) - self.vectors[numbers] * values[:, None])
-                step_v = np.column_stack([np.bincount(place, column) for column in pull.T]) + decay * self.vectors[used]
+                missed += np.abs(wrong).sum()
+                error = np.repeat((wrong / len(chosen)).astype(np.float32), counts) * values
+                # Entries of one feature side by side, so that their steps are sums of runs.
+                by_feature = np.argsort(numbers, kind="stable")
+                used, first = np.unique(numbers[by_feature], return_index=True)
+                own = np.repeat(np.arange(len(counts)), counts)[by_feature]
+                error, values = error[by_feature], values[by_feature]
+                step_w = np.add.reduceat(error, first) + decay * self.weights[used]
+                pull = np.add.reduceat(error[:, None] * sums[own], first)
+                step_v = pull + (decay - np.add.reduceat(error * values, first))[:, None] * self.vectors[used]
                 seen_w[used] += step_w**2
                 seen_v[used] += step_v**2
                 self.weights[used] -= rate * step_w / np.sqrt(seen_w[used])
                 self.vectors[used] -= rate * step_v / np.sqrt(seen_v[used])
+            if missed <= enough * len(rows):
+                break
 
 
 @lru_cache(maxsize=1)
@@ -138,7 +148,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int, id_col: str,
     chosen = _inputs(docs, id_col, text_col, metadata).join(F.broadcast(sample), "doc_id").select("doc_id", "text", "metadata", "label")
     rows = chosen.mapInArrow(describe, "numbers binary, vals binary, label int").collect()
     machine = FactorisationMachine(BUCKETS + len(STATISTICS) + width)
-    machine.fit(sorted(((np.frombuffer(r[0], "<i4"), np.frombuffer(r[1], "<f4").astype(float), r[2]) for r in rows), key=lambda r: (len(r[0]), r[0].tobytes())))
+    machine.fit(sorted(((np.frombuffer(r[0], "<i4"), np.frombuffer(r[1], "<f4"), r[2]) for r in rows), key=lambda r: (len(r[0]), r[0].tobytes())))
     return machine
 
 
