@@ -43,9 +43,12 @@ def count_words(docs: DataFrame, rows: Column, max_docs: int, max_entries: int,
                 for word, n in zip(distinct, np.bincount(codes, minlength=len(distinct)).tolist()):
                     if n:
                         counts.setdefault((lang, 0), Counter())[word] += n
-                        for size in range(1, LONGEST + 1):
-                            for gram in grams(word, size):
-                                counts.setdefault((lang, size), Counter())[gram] += n
+        for (lang, _), words in list(counts.items()):
+            for size in range(1, LONGEST + 1):
+                runs = counts[lang, size] = Counter()
+                for word, n in words.items():
+                    for gram in grams(word, size):
+                        runs[gram] += n
         rows = [(lang, size, key, n) for (lang, size), found in counts.items() for key, n in found.items()]
         columns = list(zip(*rows)) or [[]] * 4
         kinds = (pa.string(), pa.int32(), pa.string(), pa.int64())
