@@ -530,18 +530,11 @@ def stream_duplicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live posts per event-time minute with a 10-minute watermark."""
+    """Live posts per event-time minute with a 10-minute watermark, open minutes included."""
     work = new_work_dir(spark, "stream_minute_windows")
-    counted = minute_windows(decoded(_message_stream(spark, tables_dir)))
-    query = (
-        counted.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{work}/_checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{work}/windows")
-    )
-    run_to_end(query)
-    return spark.read.schema(counted.schema).parquet(f"{work}/windows").orderBy("window_start")
+    counted, keys = minute_windows(decoded(_message_stream(spark, tables_dir))), ["window_start", "window_end"]
+    run_to_end(start_change_log(counted, f"{work}/table", f"{work}/_checkpoint", keys=keys, compact_every=COMPACT_EVERY))
+    return read_live_table(spark, f"{work}/table", keys, counted.schema).select(*counted.columns).orderBy("window_start")
 
 
 def _run_capture(spark: SparkSession, tables_dir: str, keywords: bool, messages: DataFrame | None = None) -> str:

@@ -15,6 +15,7 @@ from postlens.operators import (
     count_by,
     count_values_by,
     latest_rows_per_key,
+    select_fields,
     sort_by_key,
     sort_by_measure,
     where_contains,
@@ -40,9 +41,7 @@ def geo_points(posts: DataFrame) -> DataFrame:
     The filter is on the outer struct, so a null inner array survives; duplicates
     are kept and there is no order.
     """
-    return posts.where(F.col("coordinates").isNotNull()).select(
-        F.col("coordinates.coordinates").alias("coordinates")
-    )
+    return select_fields(where_present(posts, "coordinates"), coordinates="coordinates.coordinates")
 
 
 def location_counts(posts: DataFrame, contains: str = "USA") -> DataFrame:

@@ -7,15 +7,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import grid_cell, in_map_view, latitude, longitude, mercator_x, mercator_y
+from postlens.functions import grid_cell, in_map_view, latitude, lon_lat, longitude, mercator_x, mercator_y
 from postlens.functions.geo import VIEW_LAT_LIMIT, VIEW_LON_LIMIT
+from postlens.operators import where_present
 
 
 def _points(posts: DataFrame) -> DataFrame:
-    pair = F.col("coordinates.coordinates")
-    return posts.where(F.col("coordinates").isNotNull()).select(
-        longitude(pair).alias("lon"), latitude(pair).alias("lat")
-    )
+    return where_present(posts, "coordinates").select(lon_lat("coordinates.coordinates").alias("point")).select("point.lon", "point.lat")
 
 
 def project_mercator(

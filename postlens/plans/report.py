@@ -26,7 +26,8 @@ def post_report(
 
     Each result replaces only its own folder ``out_dir/<analysis>``; the ten
     chart series go to ``out_dir/series/<analysis>`` (small ones as a single
-    file, the map points in parallel files).  The writes are independent
+    file, the map points in parallel files) and are made from the written
+    results, so each analysis reads the posts once.  Writes are independent
     Spark jobs and are submitted ``parallel_jobs`` at a time, so small results
     do not leave the cluster idle.  Returns one row per analysis with the row
     count of its written result, read back from the folders.
@@ -35,16 +36,17 @@ def post_report(
     spark = posts.sparkSession
     src = posts.persist(StorageLevel.MEMORY_AND_DISK) if persist else posts
     out = out_dir.rstrip("/")
-    tasks = [(analysis, f"{out}/{name}", False) for name, analysis in REPORT_ANALYSES]
-    if series:
-        tasks += [(make, f"{out}/series/{name}", True) for name, make in REPORT_SERIES]
-        # The map series has one row per stored point, so it is written in parallel.
-        tasks.append((geo_projection, f"{out}/series/GPS_locations", False))
     try:
-        write_results([(make(src), path, single) for make, path, single in tasks], parallel_jobs)
+        write_results([(analysis(src), f"{out}/{name}") for name, analysis in REPORT_ANALYSES], parallel_jobs)
     finally:
         if persist:
             src.unpersist()
+    if series:
+        tasks = [(make(spark.read.parquet(f"{out}/{name}")), f"{out}/series/{name}", True) for name, make in REPORT_SERIES]
+        # The map series has one row per stored point, so it is written in parallel.
+        points = spark.read.parquet(f"{out}/GPS_locations").select(F.struct("coordinates").alias("coordinates"))
+        tasks.append((geo_projection(points), f"{out}/series/GPS_locations", False))
+        write_results(tasks, parallel_jobs)
     parts = [
         spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("analysis"), F.col("n_rows")

@@ -2,7 +2,8 @@
 
 A series is derived from its analysis inside Spark: a top ten (planned as a
 map-side top-k), shares of those rows, a label or a decimal hour.  Shares of a
-top ten use the ten rows as denominator, as the pie charts do.
+top ten use the ten rows as denominator, as the pie charts do.  The ``*_series``
+functions take an analysis's result, so a stored one needs no second look at the posts.
 """
 
 from __future__ import annotations
@@ -10,52 +11,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import client_label, decimal_hour, hashtag_texts, minute_of_day
-from postlens.operators import count_by, sort_by_key, sort_by_measure, top_k, where_contains, with_share
+from postlens.functions import client_label, decimal_hour
+from postlens.operators import sort_by_key, sort_by_measure, top_k, with_share
 from postlens.plans import analyses
 
 
-def top_languages(posts: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(count_by(posts, "lang", "lang", count_name="c"), "c", "lang", k=k)
+def language_series(counts: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(counts, "c", "lang", k=k)
 
 
-def top_countries(posts: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(count_by(posts, F.col("place.country_code"), "country_code"), "count", "country_code", k=k)
+def country_series(counts: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(counts, "count", "country_code", k=k)
 
 
-def top_authors(posts: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(count_by(posts, F.col("user.id_str"), "id_str"), "count", "id_str", k=k)
+def author_series(counts: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(counts, "count", "id_str", k=k)
 
 
-def top_friend_authors(posts: DataFrame, k: int = 10) -> DataFrame:
-    """First rows of the friend ranking (text recency); one author may fill several places."""
-    return analyses.authors_by_friends(posts, recency="text").limit(k)
+def friend_series(ranking: DataFrame, k: int = 10) -> DataFrame:
+    """First rows of the friend ranking; one author may fill several places."""
+    return ranking.orderBy(F.col("friendsCount").desc_nulls_last(), F.col("screen_name").asc_nulls_last()).limit(k)
 
 
-def location_shares(posts: DataFrame, contains: str = "USA", k: int = 10) -> DataFrame:
-    kept = where_contains(posts, F.col("user.location"), contains)
-    top = top_k(count_by(kept, F.col("user.location"), "location"), "count", "location", k=k)
+def location_series(counts: DataFrame, k: int = 10) -> DataFrame:
+    top = top_k(counts, "count", "location", k=k)
     return sort_by_measure(with_share(top, "count"), "count", "location")
 
 
-def hashtag_shares(posts: DataFrame, k: int = 10) -> DataFrame:
-    tags = posts.select(F.explode(hashtag_texts("entities")).alias("hashtags"))
-    top = top_k(count_by(tags, "hashtags", "hashtags"), "count", "hashtags", k=k)
+def hashtag_series(counts: DataFrame, k: int = 10) -> DataFrame:
+    top = top_k(counts, "count", "hashtags", k=k)
     return sort_by_measure(with_share(top, "count"), "count", "hashtags")
 
 
-def minute_series(posts: DataFrame) -> DataFrame:
+def decimal_hour_series(counts: DataFrame) -> DataFrame:
     """Every minute of day with its decimal hour, in time order."""
-    counts = count_by(posts, minute_of_day("created_at"), "time_in_hour", keep_null=True)
     return sort_by_key(
         counts.select("time_in_hour", decimal_hour("time_in_hour").alias("hour"), "count"),
         "time_in_hour",
     )
 
 
-def top_clients(posts: DataFrame, k: int = 10) -> DataFrame:
+def client_series(counts: DataFrame, k: int = 10) -> DataFrame:
     """Ten most frequent raw sources, labelled after ranking."""
-    top = top_k(count_by(posts, "source", "source", count_name="total_count"), "total_count", "source", k=k)
+    top = top_k(counts, "total_count", "source", k=k)
     return sort_by_measure(
         top.select("source", client_label("source").alias("label"), "total_count"),
         "total_count",
@@ -63,23 +61,58 @@ def top_clients(posts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def verified_shares(posts: DataFrame) -> DataFrame:
+def verified_series(counts: DataFrame) -> DataFrame:
     """Posts per verified flag with each group's share of all posts."""
-    counts = count_by(posts, F.col("user.verified"), "verified", keep_null=True)
     return sort_by_key(with_share(counts, "count"), "verified")
 
 
-# Report folder name -> chart series (all small: top tens, groups, minutes of day).
+def top_languages(posts: DataFrame, k: int = 10) -> DataFrame:
+    return language_series(analyses.language_counts(posts), k)
+
+
+def top_countries(posts: DataFrame, k: int = 10) -> DataFrame:
+    return country_series(analyses.country_counts(posts), k)
+
+
+def top_authors(posts: DataFrame, k: int = 10) -> DataFrame:
+    return author_series(analyses.author_post_counts(posts), k)
+
+
+def top_friend_authors(posts: DataFrame, k: int = 10) -> DataFrame:
+    return friend_series(analyses.authors_by_friends(posts, recency="text"), k)
+
+
+def location_shares(posts: DataFrame, contains: str = "USA", k: int = 10) -> DataFrame:
+    return location_series(analyses.location_counts(posts, contains), k)
+
+
+def hashtag_shares(posts: DataFrame, k: int = 10) -> DataFrame:
+    return hashtag_series(analyses.hashtag_counts(posts), k)
+
+
+def minute_series(posts: DataFrame) -> DataFrame:
+    return decimal_hour_series(analyses.minute_counts(posts))
+
+
+def top_clients(posts: DataFrame, k: int = 10) -> DataFrame:
+    return client_series(analyses.client_counts(posts), k)
+
+
+def verified_shares(posts: DataFrame) -> DataFrame:
+    return verified_series(analyses.verified_counts(posts))
+
+
+# Report folder name -> chart series of the result in it (all small: top tens, groups, minutes of day).
 REPORT_SERIES = (
-    ("langs", top_languages),
-    ("country", top_countries),
-    ("Tweets_Distribution_in_USA", location_shares),
-    ("people_tweets_most", top_authors),
-    ("people_with_most_friends", top_friend_authors),
-    ("hashtags_distribution", hashtag_shares),
-    ("tweets_distributionPerMinute", minute_series),
-    ("devices", top_clients),
-    ("verified_users", verified_shares),
+    ("langs", language_series),
+    ("country", country_series),
+    ("Tweets_Distribution_in_USA", location_series),
+    ("people_tweets_most", author_series),
+    ("people_with_most_friends", friend_series),
+    ("hashtags_distribution", hashtag_series),
+    ("tweets_distributionPerMinute", decimal_hour_series),
+    ("devices", client_series),
+    ("verified_users", verified_series),
 )
 
 TOP_LANGUAGES_SQL = """

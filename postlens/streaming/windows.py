@@ -1,8 +1,9 @@
 """Posts per event-time minute with a watermark.
 
 Event time is the parsed ``created_at``.  The watermark is the latest event
-time seen minus the allowed lateness.  A window is appended once, when the
-watermark passes its end; a post whose event time is behind the watermark of
+time seen minus the allowed lateness.  In append mode a window leaves once, when
+the watermark passes its end; in update mode open windows leave after every
+micro-batch that changes them.  A post whose event time is behind the watermark of
 the previous micro-batch is dropped.  Posts within the lateness are always
 counted; later ones are dropped from the batch after the watermark passes
 them (Spark's guarantee is one-sided: late data may still be counted).

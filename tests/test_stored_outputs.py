@@ -126,3 +126,46 @@ def test_report_from_capture_files_matches_decoded_table(spark, odd):
     got = sorted(tuple(r) for r in report_capture_files(spark, path, new_work_dir(spark, "test-report-d")).collect())
     want = sorted(tuple(r) for r in report_row_counts(capture.ingest_capture(messages)).collect())
     assert got == want
+
+
+def test_report_series_equal_those_of_the_posts(spark, sf001):
+    from postlens.plans import geo, series
+
+    posts, out = read_table(spark, sf001, "posts"), new_work_dir(spark, "test-report-series")
+    post_report(posts, out)
+    from_posts = {
+        "langs": series.top_languages,
+        "country": series.top_countries,
+        "Tweets_Distribution_in_USA": series.location_shares,
+        "people_tweets_most": series.top_authors,
+        "people_with_most_friends": series.top_friend_authors,
+        "hashtags_distribution": series.hashtag_shares,
+        "tweets_distributionPerMinute": series.minute_series,
+        "devices": series.top_clients,
+        "verified_users": series.verified_shares,
+        "GPS_locations": geo.geo_projection,
+    }
+    for name, make in from_posts.items():
+        stored = [tuple(r) for r in spark.read.parquet(f"{out}/series/{name}").collect()]
+        assert sorted(stored, key=repr) == sorted((tuple(r) for r in make(posts).collect()), key=repr), name
+
+
+def test_newest_version_is_found_without_reading_data(spark, tmp_path):
+    from postlens.plans.dimension import latest_version
+
+    for version in (-1, 2, 10):
+        (tmp_path / f"version={version}").mkdir()
+        # Made up for the test: a file that can't be read as Parquet.
+        (tmp_path / f"version={version}" / "part-0.parquet").write_bytes(b"unreadable")
+    assert latest_version(spark, str(tmp_path)) == 10
+    assert latest_version(spark, str(tmp_path / "missing")) is None
+
+
+def test_live_minutes_include_open_ones(spark, sf001):
+    from postlens import jobs
+    from postlens.functions import parse_created_at
+    from postlens.streaming.live import decoded
+
+    posts = decoded(read_table(spark, sf001, "messages")).where(parse_created_at("created_at").isNotNull())
+    # One stored file is one micro-batch, in which no post is late.
+    assert sum(r["count"] for r in jobs.stream_minute_windows(spark, sf001).collect()) == posts.count()
