@@ -1,14 +1,17 @@
 """Documents that hold benchmark items, verbatim or reworded.
 
-Items and passages of documents are TF-IDF vectors over the items' words.  A
-randomised singular value decomposition, computed over passages in Spark tasks,
-gives the few directions in which passages differ most; an item's candidates are
-the passages near to it in that space.  A candidate counts only if the item's
-words also stand there in the same order and its answer is there too.
+A passage holds an item if most of the item's words stand there in the same order
+and its answer is there too.  Such a passage has some of the item's rarest words,
+so looking these up finds every one, however many items there are.
+
+How near a found passage is to its item is told by TF-IDF vectors over the items'
+words, in the few directions in which passages differ most.  These come from a
+randomised singular value decomposition, computed over passages in Spark tasks.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -27,14 +30,14 @@ from postlens.llm.words import coded_words
 
 BETWEEN = r"[^\p{L}\p{M}\p{N}]+"
 SMALLEST = 16
+#: So many of an item's rarest words a passage must have before their order is compared.
+SHARED = 3
 
 
 class Limits(NamedTuple):
-    """When a passage counts as an item: from ``cosine`` on it is a candidate; it is
-    the item if ``order`` of the item's words stand in it in order, or ``some_order``
-    of them and ``answer`` of the answer's words."""
+    """When a passage counts as an item: if ``order`` of the item's words stand in it
+    in order, or ``some_order`` of them and ``answer`` of the answer's words."""
 
-    cosine: float = 0.5
     order: float = 0.8
     some_order: float = 0.6
     answer: float = 0.8
@@ -150,41 +153,74 @@ def directions(passages: DataFrame, items: Items, idf: np.ndarray, rank: int, si
     return basis @ turn
 
 
-def search(batch: pa.RecordBatch, items: Items, idf: np.ndarray, axes: np.ndarray, limits: Limits) -> list[tuple]:
+class RareWords:
+    """Finds all passages that may hold one of ``items``, by the items' rarest words.
+
+    If ``least`` of an item's n words must stand in a passage, at most n - ``least``
+    are missing there.  So of any n - ``least`` + ``SHARED`` words, ``SHARED`` are there.
+    """
+
+    def __init__(self, items: list[np.ndarray], held: np.ndarray, share: float):
+        least = [max(1, math.ceil(share * len(own) - 1e-9)) for own in items]
+        self.shared = np.minimum(least, SHARED)
+        rarest = [own[np.argsort(held[own], kind="stable")][: len(own) - n + m] for own, n, m in zip(items, least, self.shared)]
+        kinds = [np.unique(own, return_counts=True) for own in rarest]
+        self.item = np.repeat(np.arange(len(items)), [len(own) for own, _ in kinds])
+        self.times = np.concatenate([n for _, n in kinds])
+        words = np.concatenate([own for own, _ in kinds])
+        self.by_word = np.argsort(words, kind="stable")
+        self.first = np.searchsorted(words[self.by_word], np.arange(len(held) + 1))
+
+    def __call__(self, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of passages among ``windows(words, size)``, and the item that each may hold."""
+        n = self.first[words + 1] - self.first[words]
+        places = np.flatnonzero(n)
+        n = n[places]
+        entries = self.by_word[np.repeat(self.first[words[places]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        # A passage is three steps long, so each word lies in up to three; it counts once in each.
+        step = np.unique(np.repeat(places // (size // 2), n) * len(self.item) + entries)
+        keys = np.unique(np.concatenate([step - i * len(self.item) for i in range(3)]))
+        passage, entries = np.divmod(keys, len(self.item))
+        inside = (passage >= 0) & (passage < len(windows(words, size)))
+        passage, entries = passage[inside], entries[inside]
+        if not len(passage):
+            return passage, entries
+        item = self.item[entries]
+        starts = np.flatnonzero(np.diff(passage, prepend=-1) | np.diff(item, prepend=-1))
+        enough = starts[np.add.reduceat(self.times[entries], starts) >= self.shared[item[starts]]]
+        return passage[enough], item[enough]
+
+
+def rare_words(items: Items, held: np.ndarray, limits: Limits) -> dict[int, tuple[np.ndarray, RareWords]]:
+    """For each size of passage, the items searched for in it and their rare words."""
+    sizes = window_sizes(np.array([len(x) for x in items.words]))
+    chosen = {size: np.flatnonzero(sizes == size) for size in np.unique(sizes).tolist()}
+    share = min(limits.order, limits.some_order)
+    return {size: (own, RareWords([items.words[i] for i in own], held, share)) for size, own in chosen.items()}
+
+
+def search(batch: pa.RecordBatch, items: Items, rare: dict[int, tuple[np.ndarray, RareWords]], vectors: np.ndarray, limits: Limits) -> list[tuple]:
     """Items in the documents of a batch: row, item, cosine, shares in order and of the answer, first word."""
     lists = [np.frombuffer(x.as_py(), "<u4") for x in batch.column(1)]
-    vectors = (axes * idf[:, None]).astype(np.float32)
-    sizes = window_sizes(np.array([len(x) for x in items.words]))
-    gap = np.zeros(sizes.max() * 3 // 2, np.uint32)
+    gap = np.zeros(max(rare) * 3 // 2, np.uint32)
     ends = np.cumsum([len(x) + len(gap) for x in lists])
     words = np.concatenate([y for x in lists for y in (x, gap)])
-    weight = np.concatenate([[0], np.cumsum(idf[words])])
-    of_passage = PassageVectors(words, vectors, idf > 0)
     best: dict[tuple[int, int], tuple] = {}
-    for size in np.unique(sizes).tolist():
-        chosen = np.flatnonzero(sizes == size)
-        places = np.array([vectors[items.words[i]].sum(axis=0) for i in chosen])
-        places /= np.maximum(np.linalg.norm(places, axis=1), 1e-12)[:, None]
-        # A passage that holds an item, even reworded, has half the weight of its words.
-        least = np.array([idf[items.words[i]].sum() for i in chosen]) / 2
+    for size, (chosen, find) in rare.items():
         starts = windows(words, size)
-        mass = weight[np.minimum(starts + size * 3 // 2, len(words))] - weight[starts]
-        heavy = mass >= least.min() - 1e-6
-        starts, mass = starts[heavy], mass[heavy]
-        near = of_passage(starts, size * 3 // 2)
-        near /= np.maximum(np.linalg.norm(near, axis=1), 1e-12)[:, None]
-        cosines = near @ places.T
-        for w, c in np.argwhere((cosines >= limits.cosine) & (mass[:, None] >= least - 1e-6)).tolist():
+        for w, c in zip(*(x.tolist() for x in find(words, size))):
             item, passage = items.words[chosen[c]], words[starts[w] : starts[w] + size * 3 // 2]
             order = in_order(item, passage) / len(item)
             key = int(np.searchsorted(ends, starts[w] + np.argmax(passage > 0), "right")), int(chosen[c])
-            if order < limits.some_order or order <= best.get(key, (0, 0))[1]:
+            if order < min(limits.order, limits.some_order) or order <= best.get(key, (0, 0))[1]:
                 continue
             answer, there = Counter(items.answers[chosen[c]].tolist()), Counter(passage.tolist())
             answered = (answer & there).total() / answer.total()
             if order >= limits.order or answered >= limits.answer:
                 before = int(ends[key[0]]) - len(lists[key[0]]) - len(gap)
-                best[key] = float(cosines[w, c]), order, answered, max(0, int(starts[w]) - before)
+                near, own = vectors[passage].sum(axis=0), vectors[item].sum(axis=0)
+                cosine = float(near @ own / max(np.linalg.norm(near) * np.linalg.norm(own), 1e-12))
+                best[key] = cosine, order, answered, max(0, int(starts[w]) - before)
     return [(row, items.ids[item], *found) for (row, item), found in best.items()]
 
 
@@ -257,11 +293,13 @@ def _search_block(docs: DataFrame, items: Items, folder: str, limits: Limits, ra
     typical = int(np.median(window_sizes(np.array([len(x) for x in items.words]))))
     axes = directions(spark.read.parquet(f"{folder}/sample"), items, idf, min(rank, len(idf)), typical)
 
+    vectors, rare = (axes * idf[:, None]).astype(np.float32), rare_words(items, held, limits)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                if rows := search(part, items, idf, axes, limits):
+                if rows := search(part, items, rare, vectors, limits):
                     place, *values = zip(*rows)
                     kinds = [to_arrow_type(item_kind), pa.float64(), pa.float64(), pa.float64(), pa.int64()]
                     yield pa.record_batch([part.column(0).take(pa.array(place)), *map(pa.array, values, kinds)], ["doc_id", "item_id", "cosine", "in_order", "answer", "first_word"])
