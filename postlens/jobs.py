@@ -36,7 +36,7 @@ from postlens.streaming.live import (
     start_change_log,
 )
 from postlens.streaming.report import live_report, report_sizes
-from postlens.streaming.source import run_to_end, stream_messages
+from postlens.streaming.source import land_by_arrival, run_to_end, stream_messages
 from postlens.streaming.windows import minute_windows
 
 
@@ -436,12 +436,31 @@ def post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 MAX_BATCH_BYTES = 16 << 30
 
 
+#: Landing files per micro-batch, where the backlog is first put in order of arrival.
+BATCH_FILES = 64
+
+
 def _message_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     # A pattern that only the table's own path matches: one file, or a folder of part files.
     table = f"{tables_dir}/messages.parque[t]"
     return stream_messages(spark, table, max_files_per_trigger=max_files, max_bytes_per_trigger=None if max_files else MAX_BATCH_BYTES)
 
 
+def _arriving_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message stream for jobs whose result depends on what arrives first.
+
+    A table that takes several micro-batches is landed anew in order of arrival,
+    as the times of its part files say nothing about that.
+    """
+    messages = _messages(spark, tables_dir)
+    files = messages.select("_metadata.file_path", "_metadata.file_size").distinct()
+    n_files, n_bytes = files.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0))).first()
+    if n_files < 2 or n_bytes <= MAX_BATCH_BYTES:
+        return _message_stream(spark, tables_dir)
+    landed = land_by_arrival(messages, new_work_dir(spark, "landing"), -(-n_bytes * BATCH_FILES // MAX_BATCH_BYTES))
+    return stream_messages(spark, landed, max_bytes_per_trigger=MAX_BATCH_BYTES)
+
+
 def stream_parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode arriving lines and append them to a post table partitioned by run."""
     work = new_work_dir(spark, "stream_parse_posts")
@@ -524,7 +543,7 @@ def stream_author_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_duplicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass each post on once, from its first arrival."""
     work = new_work_dir(spark, "stream_duplicate_filter")
-    rows = decode_lines(_message_stream(spark, tables_dir), keep=("run_id", "msg_id", "received_at"))
+    rows = decode_lines(_arriving_messages(spark, tables_dir), keep=("run_id", "msg_id", "received_at"))
     run_to_end(start_duplicate_filter(rows, f"{work}/kept", f"{work}/_checkpoint"))
     return read_parquet_or_empty(spark, f"{work}/kept", KEPT_SCHEMA).select("id_str", "run_id", "msg_id")
 
@@ -532,14 +551,14 @@ def stream_duplicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live posts per event-time minute with a 10-minute watermark, open minutes included."""
     work = new_work_dir(spark, "stream_minute_windows")
-    counted, keys = minute_windows(decoded(_message_stream(spark, tables_dir))), ["window_start", "window_end"]
+    counted, keys = minute_windows(decoded(_arriving_messages(spark, tables_dir))), ["window_start", "window_end"]
     run_to_end(start_change_log(counted, f"{work}/table", f"{work}/_checkpoint", keys=keys, compact_every=COMPACT_EVERY))
     return read_live_table(spark, f"{work}/table", keys, counted.schema).select(*counted.columns).orderBy("window_start")
 
 
 def _run_capture(spark: SparkSession, tables_dir: str, keywords: bool, messages: DataFrame | None = None) -> str:
     work = new_work_dir(spark, "keyword_capture" if keywords else "capture_stream")
-    source = messages if messages is not None else _message_stream(spark, tables_dir)
+    source = messages if messages is not None else _arriving_messages(spark, tables_dir)
     run_to_end(start_capture(source, _runs(spark, tables_dir), f"{work}/captures", f"{work}/_checkpoint", keywords))
     return f"{work}/captures"
 
@@ -578,7 +597,7 @@ def collect_and_report(spark: SparkSession, tables_dir: str, run_id: int | None
     if run_id is None:
         run_id = runs.where(F.size("track") > 0).agg(F.min("run_id")).first()[0]
     one_run = runs.where(F.col("run_id") == F.lit(run_id))
-    source = _message_stream(spark, tables_dir).where(F.col("run_id") == F.lit(run_id))
+    source = _arriving_messages(spark, tables_dir).where(F.col("run_id") == F.lit(run_id))
     work = new_work_dir(spark, "collect_and_report")
     out = f"{work}/captures"
     run_to_end(start_capture(source, one_run, out, f"{work}/_checkpoint", keywords=True))

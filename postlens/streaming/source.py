@@ -34,6 +34,27 @@ def stream_messages(
     return reader.parquet(landing_dir)
 
 
+def land_by_arrival(messages: DataFrame, folder: str, files: int) -> str:
+    """Write stored messages as about ``files`` landing files, each later in arrival ``(received_at, msg_id)`` than the one before.
+
+    Streams take files by their time, so the files' times ascend in that order too.
+    Stores that keep times of their own can't hold such a folder; there this fails.
+    """
+    messages.repartitionByRange(files, "received_at", "msg_id").write.parquet(folder)
+    jvm, context = messages.sparkSession._jvm, messages.sparkSession.sparkContext
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(context._jsc.hadoopConfiguration())
+    # Part files are numbered by range.
+    parts = sorted((int(found.getPath().getName().split("-")[1]), found) for found in store.listStatus(path) if found.getPath().getName().startswith("part-"))
+    last = max((found.getModificationTime() for _, found in parts), default=0) // 1000
+    for i, (_, found) in enumerate(parts):
+        time = (last - len(parts) + i) * 1000
+        store.setTimes(found.getPath(), time, -1)
+        if store.getFileStatus(found.getPath()).getModificationTime() != time:
+            raise RuntimeError(f"{folder} is on a store that doesn't take file times, so its files can't be streamed in order of arrival")
+    return folder
+
+
 def stream_text_lines(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

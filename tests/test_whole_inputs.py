@@ -1,12 +1,15 @@
 """Inputs in the shapes that large tables have: folders of part files, long ids, odd lines, big caps."""
 
 import json
+from datetime import timedelta
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from postlens import jobs
+from postlens.functions.text import parse_created_at
 from postlens.plans import authors, quality
 from postlens.schema import POST_SCHEMA
 from postlens.sources.messages import decode_lines, line_kind, post_text
@@ -93,3 +96,39 @@ def test_ids_of_any_length_order_as_numbers(spark):
     for descending in (False, True):
         got = [r.id for r in table.orderBy(authors._numeric_id(F.col("id"), descending)).collect()]
         assert got == sorted(ids, key=int, reverse=descending)
+
+
+@pytest.fixture
+def shuffled_parts(spark, sf001, tmp_path):
+    """The stored messages in four part files of which the last to arrive is the first file."""
+    messages = spark.read.parquet(f"{sf001}/messages.parquet")
+    rows = messages.orderBy("received_at", "msg_id").collect()
+    quarter = len(rows) // 4 + 1
+    for i in (3, 1, 2, 0):
+        part = spark.createDataFrame(rows[i * quarter : (i + 1) * quarter], messages.schema)
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/messages.parquet")
+    (tmp_path / "capture_runs.parquet").symlink_to(f"{sf001}/capture_runs.parquet")
+    return tmp_path
+
+
+def use_small_batches(monkeypatch, folder: Path) -> None:
+    monkeypatch.setattr(jobs, "MAX_BATCH_BYTES", sum(f.stat().st_size for f in folder.glob("messages.parquet/*.parquet")) // 3)
+    monkeypatch.setattr(jobs, "BATCH_FILES", 2)
+
+
+@pytest.mark.parametrize("name", ["capture_stream", "keyword_capture", "stream_duplicate_filter", "collect_and_report"])
+def test_small_batches_follow_arrival_not_file_times(spark, shuffled_parts, monkeypatch, name):
+    rows = lambda: sorted(map(str, getattr(jobs, name)(spark, str(shuffled_parts)).collect()))
+    whole = rows()
+    use_small_batches(monkeypatch, shuffled_parts)
+    assert rows() == whole
+
+
+def test_minute_windows_drop_only_posts_that_arrive_late(spark, shuffled_parts, monkeypatch):
+    use_small_batches(monkeypatch, shuffled_parts)
+    posts = decode_lines(spark.read.parquet(f"{shuffled_parts}/messages.parquet"), keep=("received_at", "msg_id"))
+    timed = posts.select("received_at", "msg_id", parse_created_at("created_at").alias("at")).where("at is not null").orderBy("received_at", "msg_id").collect()
+    latest = accumulate((row.at for row in timed), max)
+    on_time = sum(row.at >= top - timedelta(minutes=10) for row, top in zip(timed, latest))
+    counted = jobs.stream_minute_windows(spark, str(shuffled_parts)).agg(F.sum("count")).first()[0]
+    assert 0 < on_time <= counted <= len(timed)
