@@ -230,7 +230,6 @@ def contaminated(
     folder: str,
     limits: Limits = Limits(),
     rank: int = 64,
-    fit_docs: int = 4_000,
     block: int = 10_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -239,11 +238,10 @@ def contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``; about ``block`` items at a time
     are searched for in all documents, so what tasks hold is bounded.  Word counts
-    cover all documents; the directions are fitted on ``fit_docs`` documents
-    chosen by a hash of their ids.  Every whole text is searched.  Null and empty
-    texts and items match nothing, repeated rows are each reported, an empty
-    table gives no rows, other columns are not read.  ``folder`` takes documents
-    as lists of word numbers.
+    and the ``rank`` directions cover all documents, and every whole text is
+    searched.  Null and empty texts and items match nothing, repeated rows are each
+    reported, an empty table gives no rows, other columns are not read.  ``folder``
+    takes documents as lists of word numbers.
     """
     spark = docs.sparkSession
     kinds = docs.schema[id_col].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
@@ -255,11 +253,11 @@ def contaminated(
         rows = filled.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i).collect()
         items = Items([row.item_id for row in rows], [row.text for row in rows])
         if items.words:
-            found = found.union(_search_block(docs, items, f"{folder}/block-{i}", limits, rank, fit_docs, id_col, text_col, columns, benchmark.schema["item_id"].dataType))
+            found = found.union(_search_block(docs, items, f"{folder}/block-{i}", limits, rank, id_col, text_col, columns, benchmark.schema["item_id"].dataType))
     return found
 
 
-def _search_block(docs: DataFrame, items: Items, folder: str, limits: Limits, rank: int, fit_docs: int, id_col: str, text_col: str, columns: str, item_kind: DataType) -> DataFrame:
+def _search_block(docs: DataFrame, items: Items, folder: str, limits: Limits, rank: int, id_col: str, text_col: str, columns: str, item_kind: DataType) -> DataFrame:
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,10 +286,8 @@ def _search_block(docs: DataFrame, items: Items, folder: str, limits: Limits, ra
         held[row.word] = row.n
     idf = word_weights(items, held, numbered.count())
 
-    sample = numbered.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs).distinct()
-    numbered.join(F.broadcast(sample), "doc_id").repartition(8).write.parquet(f"{folder}/sample")
     typical = int(np.median(window_sizes(np.array([len(x) for x in items.words]))))
-    axes = directions(spark.read.parquet(f"{folder}/sample"), items, idf, min(rank, len(idf)), typical)
+    axes = directions(numbered, items, idf, min(rank, len(idf)), typical)
 
     vectors, rare = (axes * idf[:, None]).astype(np.float32), rare_words(items, held, limits)
 
