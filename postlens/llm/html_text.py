@@ -36,6 +36,9 @@ AROUND_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer "
     "menu nav navbar navigation newsletter notice popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Those of them, and the elements, in which even an article isn't the page's own.
+APART_NAMES = frozenset("ad ads advert advertisement comment comments disqus promo promoted related replies sponsor sponsored".split())
+APART = AROUND - {"form"}
 
 LINKS, SHORT, LONG, PROSE, SOME_PROSE = 0.35, 70, 200, 0.30, 0.20
 
@@ -55,7 +58,8 @@ class PageBlocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, bool]] = []  # tag, surrounds an article, number of its article, unseen
+        # Tag, whether it surrounds an article (2: and holds none of the page's own), number of its article, unseen.
+        self.open: list[tuple[str, int, int, bool]] = []
         self.blocks: list[Block] = []
         self.links = self.articles = 0
         self.fresh = True
@@ -71,13 +75,17 @@ class PageBlocks(HTMLParser):
             self.handle_data(" ")
         if tag in VOID:
             return
-        _, around, article, unseen = self.open[-1] if self.open else ("", False, 0, False)
-        if tag in ("article", "main") and not article and not around:
+        _, around, article, unseen = self.open[-1] if self.open else ("", 0, 0, False)
+        if tag in ("article", "main") and around < 2 and (not article or around and all(name != "article" for name, *_ in self.open)):
+            # Wrappers of a whole page are often named after the sidebar or menu that they hold as well.
             self.articles += 1
-            article = self.articles
+            around, article = 0, self.articles
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        around = around or tag in AROUND or (tag == "header" and not article)
-        around = around or (tag not in ("html", "body", "article", "main") and bool(AROUND_NAMES.intersection(re.split(r"[^a-z]+", names)) if names else False))
+        marks = AROUND_NAMES.intersection(re.split(r"[^a-z]+", names)) if names and tag not in ("html", "body", "article", "main") else frozenset()
+        if tag in APART or marks & APART_NAMES:
+            around = 2
+        elif marks or tag in AROUND or (tag == "header" and not article):
+            around = max(around, 1)
         self.links += tag == "a"
         self.open.append((tag, around, article, unseen or tag in UNSEEN))
 
@@ -91,11 +99,11 @@ class PageBlocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, around, article, unseen = self.open[-1] if self.open else ("", False, 0, False)
+        _, around, article, unseen = self.open[-1] if self.open else ("", 0, 0, False)
         if unseen:
             return
         if self.fresh:
-            self.blocks.append(Block(around, article))
+            self.blocks.append(Block(around > 0, article))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         if self.links:
