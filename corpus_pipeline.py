@@ -32,27 +32,36 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return good_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
+def _with_keys(docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` as a written table in which each row has a ``row_key`` of its own, as ids may be null or repeated."""
+    return _stored(docs.withColumn("row_key", F.monotonically_increasing_id()), f"{folder}/rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
+    """One document of each group of near copies: the one with the smallest id; null ids come last."""
     folder = new_work_dir(spark, "near-duplicates")
-    groups = near_duplicates(docs, folder, words=3, max_bits=2)
-    copies = _stored(groups.where("doc_id <> component_id").select("doc_id"), f"{folder}/copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_keys(docs, folder)
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("key"), "text")
+    groups = near_duplicates(keyed, folder, words=3, max_bits=2, id_col="key")
+    copies = groups.where("doc_id.row_key <> component_id.row_key").select("doc_id.row_key")
+    return rows.join(_stored(copies, f"{folder}/copies"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
     folder = new_work_dir(spark, "contamination")
-    leaks = contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), folder)
-    leaks = _stored(leaks.select("doc_id").distinct(), f"{folder}/leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_keys(docs, folder)
+    leaks = contaminated(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), folder, id_col="row_key")
+    leaks = _stored(leaks.select(F.col("doc_id").alias("row_key")).distinct(), f"{folder}/leaks")
+    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with ``[secret]`` in place of every secret and ``n_chars`` to match."""
     folder = new_work_dir(spark, "secret-ledger")
-    found = find_secrets(docs, folder).where(F.size("spans") > 0).select("doc_id", "spans")
-    joined = docs.join(_stored(found.dropDuplicates(["doc_id"]), f"{folder}/spans"), "doc_id", "left")
+    rows = _with_keys(docs, folder)
+    found = find_secrets(rows, folder, id_col="row_key").where(F.size("spans") > 0).select(F.col("doc_id").alias("row_key"), "spans")
+    joined = rows.join(_stored(found, f"{folder}/spans"), "row_key", "left")
     text = F.when(F.col("spans").isNotNull(), without_spans(F.col("text"), F.col("spans"), "[secret]")).otherwise(F.col("text"))
     n_chars = F.when(F.col("spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     return joined.withColumn("text", text).withColumn("n_chars", n_chars).select(docs.columns)
