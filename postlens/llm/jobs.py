@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postlens.llm.contamination import contaminated
 from postlens.llm.html_text import extract_text
 from postlens.llm.language import detect_language
+from postlens.llm.neighbours import nearest_neighbours
 from postlens.llm.packing import pack_documents
 from postlens.llm.quality import quality_scores
 from postlens.llm.secrets import RULES, find_secrets
@@ -102,3 +103,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how well it matches."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return contaminated(documents(spark, tables_dir), benchmark, new_work_dir(spark, "contamination"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), new_work_dir(spark, "neighbours"))
