@@ -14,6 +14,10 @@ from postlens.llm.encoding import batches_of, plain_strings
 from postlens.llm.transducer import TokenCounter
 
 
+#: Text that is counted at once, which bounds a task's memory.
+SLICE_BYTES = 1_000_000
+
+
 @lru_cache(maxsize=1)
 def _counter(tokenizer_json: str) -> TokenCounter:
     return TokenCounter(tokenizer_json)
@@ -32,7 +36,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = 512, id_col:
         counter = _counter(tokenizer_json)
         for batch in batches:
             texts = plain_strings(batch.column(1))
-            tokens = [counter.count(part.to_pylist()) for part in batches_of(texts)]
+            tokens = [counter.count(part.to_pylist()) for part in batches_of(texts, SLICE_BYTES)]
             tokens = np.concatenate([np.zeros(0, np.int64), *tokens])
             n_bytes = pc.binary_length(texts).cast(pa.int64())
             yield pa.record_batch([batch.column(0), n_bytes, pa.array(tokens), pa.array(tokens > limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])

@@ -23,7 +23,7 @@ import json
 import re
 import unicodedata
 from array import array
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -138,7 +138,7 @@ class PieceCounter:
     state, which bounds memory and changes no count.
     """
 
-    def __init__(self, vocab: dict[str, int], merges: list, max_states: int = 400_000):
+    def __init__(self, vocab: dict[str, int], merges: list, max_states: int = 200_000):
         as_byte = byte_of_char()
         self.max_states = max_states
         self.rank, self.made_from = {}, {}
@@ -167,7 +167,7 @@ class PieceCounter:
         self._clear()
 
     def _clear(self) -> None:
-        self.apart, self.can_end = cache(self._apart), cache(self._can_end)
+        self.apart, self.can_end = lru_cache(1 << 17)(self._apart), lru_cache(1 << 17)(self._can_end)
         # A state: (node of the vocabulary's trie, token before it, tokens so far) of every token that may be under way.
         self.states = [array("i", (0, -1, 0)).tobytes()]
         self.number = {self.states[0]: 0}
@@ -248,16 +248,43 @@ class PieceCounter:
         for node, before, count in under_way:
             state.extend((node, before, count - total))
         state = state.tobytes()
-        if state not in self.number:
-            self.number[state] = len(self.states)
-            self.states.append(state)
+        step = self._named(state)
         self.transitions += 1
         if self.transitions * 4 > self.slots:
             self._resize(self.slots * 4)
-        self._store(key, self.number[state], total)
+        self._store(key, step, total)
+
+    def _named(self, state: bytes) -> int:
+        """The number of a state, a new one if it has none."""
+        if state not in self.number:
+            self.number[state] = len(self.states)
+            self.states.append(state)
+        return self.number[state]
+
+    def _read(self, data: bytes, start: bytes) -> int:
+        """Tokens that ``data`` adds to what led to the state ``start``, byte by byte."""
+        state, total, known = self._named(start), 0, {}
+        for byte in data:
+            if len(self.states) > self.max_states:
+                here = self.states[state]
+                self._clear()
+                state, known = self._named(here), {}
+            key = state << 8 | byte
+            if key not in known:
+                slots, absent = self._find(np.array([key]))
+                if len(absent):
+                    self._compile(key)
+                    slots, _ = self._find(np.array([key]))
+                known[key] = int(self.step[slots[0]]), int(self.adds[slots[0]])
+            state, adds = known[key]
+            total += adds
+        return total
 
     def count(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Tokens of each piece ``data[start:start + length]``, all pieces read side by side."""
+        """Tokens of each piece ``data[start:start + length]``.
+
+        Pieces are read side by side while many are left, then the few long ones one by one.
+        """
         if len(self.states) > self.max_states:
             self._clear()
         order = np.argsort(-lengths, kind="stable")
@@ -265,6 +292,10 @@ class PieceCounter:
         longer = len(at) - np.cumsum(np.bincount(lengths))  # pieces with more than i bytes
         state, tokens = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
         for i, n in enumerate(longer[:-1].tolist()):
+            if n < 8 and i > 64:
+                left = [self.states[x] for x in state[:n]]
+                tokens[:n] += [self._read(data[a + i : a + size].tobytes(), x) for a, size, x in zip(at, lengths[order], left)]
+                break
             keys = state[:n] << 8 | data[at[:n] + i]
             slots, absent = self._find(keys)
             if len(absent):
@@ -283,6 +314,11 @@ class TokenCounter:
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
+        model, split = spec["model"], spec.get("pre_tokenizer") or {}
+        plain = not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges"))
+        splits = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        if model.get("type") != "BPE" or not plain or not splits or spec.get("normalizer"):
+            raise ValueError("only byte-level BPE tokenizers that neither normalise text nor add a space to it can be counted this way")
         self.pieces = PieceCounter(spec["model"]["vocab"], spec["model"]["merges"])
         added = sorted((t["content"] for t in spec.get("added_tokens", [])), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, added))) if added else None

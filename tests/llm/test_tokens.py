@@ -1,5 +1,6 @@
 """Token counts, token files and packed sequences against the tokenizer library."""
 
+import random
 import zlib
 
 import numpy as np
@@ -45,6 +46,21 @@ def test_counts_survive_a_restart_of_the_machine(byte_level, texts):
     assert [int(small.count([t])[0]) for t in full] == [len(x) for x in library_ids(byte_level, full)]
 
 
+def test_counts_of_long_unbroken_texts(byte_level):
+    draw = random.Random(4)
+    made = ["".join(draw.choices("abcdefgh", k=30_000)), "é" * 5000, "12" * 5000, "a b " * 300 + "z" * 700]
+    expected = [len(x) for x in library_ids(byte_level, made)]
+    assert TokenCounter(byte_level).count(made).tolist() == expected
+    small = TokenCounter(byte_level)
+    small.pieces.max_states = 50
+    assert small.count(made).tolist() == expected
+
+
+def test_other_tokenizers_are_refused(word_level):
+    with pytest.raises(ValueError):
+        TokenCounter(word_level)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1)))
 def test_ranks_round_trip(ranks):
