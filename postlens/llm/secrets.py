@@ -27,11 +27,17 @@ class Rule(NamedTuple):
     least: int
 
 
+KEY_LINE = r"-----{} [A-Z ]{{0,30}}PRIVATE KEY(?: BLOCK)?-----"
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", 0, 1),
+    # To its end line or, where that is missing, as far as whole lines of base64 follow.
+    Rule("private_key", KEY_LINE.format("BEGIN") + r"(?:[A-Za-z0-9+/=:,.\\\s-]{0,16384}?" + KEY_LINE.format("END") + r"|(?:\s{1,4}[A-Za-z0-9+/=]{40,}){0,200}+)", 0, 1),
+    # Tokens that providers mark by a prefix: code hosts, chat, payment, mail, maps, packages.
+    Rule("provider", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{50,}|glpat-[A-Za-z0-9_-]{20,}|xox[abeprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,}|SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}|AIza[A-Za-z0-9_-]{35}|npm_[A-Za-z0-9]{36}|pypi-[A-Za-z0-9_-]{50,})", 0, 1),
+    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
+    Rule("url_password", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{0,64}:[^\s/@]{1,128}@", 0, 1),
 )
 MARK, OTHER_MARK = "\x01", "\x02"
 
