@@ -32,39 +32,46 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return good_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
-def _with_keys(docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` as a written table in which each row has a ``row_key`` of its own, as ids may be null or repeated."""
-    return _stored(docs.withColumn("row_key", F.monotonically_increasing_id()), f"{folder}/rows")
+def _keyed(docs: DataFrame, folder: str) -> DataFrame:
+    """Each row of ``docs`` as ``row``, and as ``key`` where it is stored, as ids may be null or repeated.
+
+    The key is a hash of the file's path and the place in it; documents that aren't read
+    from files are stored in ``folder`` first.
+    """
+    stored = docs if docs.inputFiles() else _stored(docs, f"{folder}/rows")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("line"))
+    return stored.select(F.struct("*").alias("row"), place.alias("key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id; null ids come last."""
     folder = new_work_dir(spark, "near-duplicates")
-    rows = _with_keys(docs, folder)
-    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("key"), "text")
-    groups = near_duplicates(keyed, folder, words=3, max_bits=2, id_col="key")
-    copies = groups.where("doc_id.row_key <> component_id.row_key").select("doc_id.row_key")
-    return rows.join(_stored(copies, f"{folder}/copies"), "row_key", "left_anti").select(docs.columns)
+    rows = _keyed(docs, folder)
+    named = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), "key")
+    groups = near_duplicates(rows.select(named.alias("key"), "row.text"), folder, words=3, max_bits=2, id_col="key")
+    copies = groups.where("doc_id.key <> component_id.key").select("doc_id.key")
+    return rows.join(_stored(copies, f"{folder}/copies"), "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
     folder = new_work_dir(spark, "contamination")
-    rows = _with_keys(docs, folder)
-    leaks = contaminated(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), folder, id_col="row_key")
-    leaks = _stored(leaks.select(F.col("doc_id").alias("row_key")).distinct(), f"{folder}/leaks")
-    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
+    rows = _keyed(docs, folder)
+    leaks = contaminated(rows.select("key", "row.text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), folder, id_col="key")
+    leaks = _stored(leaks.select(F.col("doc_id").alias("key")).distinct(), f"{folder}/leaks")
+    return rows.join(leaks, "key", "left_anti").select("row.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with ``[secret]`` in place of every secret and ``n_chars`` to match."""
     folder = new_work_dir(spark, "secret-ledger")
-    rows = _with_keys(docs, folder)
-    found = find_secrets(rows, folder, id_col="row_key").where(F.size("spans") > 0).select(F.col("doc_id").alias("row_key"), "spans")
-    joined = rows.join(_stored(found, f"{folder}/spans"), "row_key", "left")
-    text = F.when(F.col("spans").isNotNull(), without_spans(F.col("text"), F.col("spans"), "[secret]")).otherwise(F.col("text"))
-    n_chars = F.when(F.col("spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return joined.withColumn("text", text).withColumn("n_chars", n_chars).select(docs.columns)
+    rows = _keyed(docs, folder)
+    found = find_secrets(rows.select("key", "row.text"), folder, id_col="key").where(F.size("spans") > 0).select(F.col("doc_id").alias("key"), "spans")
+    joined = rows.join(_stored(found, f"{folder}/spans"), "key", "left")
+    clean = without_spans(F.col("row.text"), F.col("spans"), "[secret]")
+    changed = {"text": clean, "n_chars": F.length(clean).cast(docs.schema["n_chars"].dataType)}
+    columns = [F.when(F.col("spans").isNotNull(), changed[c]).otherwise(F.col(f"row.{c}")).alias(c) if c in changed else F.col(f"row.`{c}`") for c in docs.columns]
+    return joined.select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
