@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import client_label
 from postlens.plans import analyses, approx, authors, breakdowns, capture, feed, geo, quality, report, series
@@ -36,7 +37,7 @@ from postlens.streaming.live import (
     start_change_log,
 )
 from postlens.streaming.report import live_report, report_sizes
-from postlens.streaming.source import land_by_arrival, run_to_end, stream_messages
+from postlens.streaming.source import run_by_arrival, run_to_end, stream_messages
 from postlens.streaming.windows import minute_windows
 
 
@@ -436,29 +437,14 @@ def post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 MAX_BATCH_BYTES = 16 << 30
 
 
-#: Landing files per micro-batch, where the backlog is first put in order of arrival.
-BATCH_FILES = 64
+#: Live minute windows take the feed in stretches of a week.
+WEEK = 7 * 24 * 3600
 
 
-def _message_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A pattern that only the table's own path matches: one file, or a folder of part files.
     table = f"{tables_dir}/messages.parque[t]"
-    return stream_messages(spark, table, max_files_per_trigger=max_files, max_bytes_per_trigger=None if max_files else MAX_BATCH_BYTES)
-
-
-def _arriving_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message stream for jobs whose result depends on what arrives first.
-
-    A table that takes several micro-batches is landed anew in order of arrival,
-    as the times of its part files say nothing about that.
-    """
-    messages = _messages(spark, tables_dir)
-    files = messages.select("_metadata.file_path", "_metadata.file_size").distinct()
-    n_files, n_bytes = files.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0))).first()
-    if n_files < 2 or n_bytes <= MAX_BATCH_BYTES:
-        return _message_stream(spark, tables_dir)
-    landed = land_by_arrival(messages, new_work_dir(spark, "landing"), -(-n_bytes * BATCH_FILES // MAX_BATCH_BYTES))
-    return stream_messages(spark, landed, max_bytes_per_trigger=MAX_BATCH_BYTES)
+    return stream_messages(spark, table, max_bytes_per_trigger=MAX_BATCH_BYTES)
 
 
 def stream_parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -543,23 +529,35 @@ def stream_author_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_duplicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass each post on once, from its first arrival."""
     work = new_work_dir(spark, "stream_duplicate_filter")
-    rows = decode_lines(_arriving_messages(spark, tables_dir), keep=("run_id", "msg_id", "received_at"))
-    run_to_end(start_duplicate_filter(rows, f"{work}/kept", f"{work}/_checkpoint"))
+
+    def start(lines: DataFrame) -> StreamingQuery:
+        rows = decode_lines(lines, keep=("run_id", "msg_id", "received_at"))
+        return start_duplicate_filter(rows, f"{work}/kept", f"{work}/_checkpoint")
+
+    run_by_arrival(_messages(spark, tables_dir), start, f"{work}/arrived", MAX_BATCH_BYTES)
     return read_parquet_or_empty(spark, f"{work}/kept", KEPT_SCHEMA).select("id_str", "run_id", "msg_id")
 
 
 def stream_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live posts per event-time minute with a 10-minute watermark, open minutes included."""
-    work = new_work_dir(spark, "stream_minute_windows")
-    counted, keys = minute_windows(decoded(_arriving_messages(spark, tables_dir))), ["window_start", "window_end"]
-    run_to_end(start_change_log(counted, f"{work}/table", f"{work}/_checkpoint", keys=keys, compact_every=COMPACT_EVERY))
-    return read_live_table(spark, f"{work}/table", keys, counted.schema).select(*counted.columns).orderBy("window_start")
+    """Live posts per event-time minute with a 10-minute watermark, open minutes included.
 
+    The feed is taken a week at a time, so a post counts unless it arrives in a later
+    week than one posted 10 minutes after it.
+    """
+    work, keys = new_work_dir(spark, "stream_minute_windows"), ["window_start", "window_end"]
+
+    def start(lines: DataFrame) -> StreamingQuery:
+        return start_change_log(minute_windows(decoded(lines)), f"{work}/table", f"{work}/_checkpoint", keys=keys, compact_every=COMPACT_EVERY)
+
+    run_by_arrival(_messages(spark, tables_dir), start, f"{work}/arrived", seconds=WEEK)
+    schema = minute_windows(decoded(_messages(spark, tables_dir))).schema
+    return read_live_table(spark, f"{work}/table", keys, schema).select(*schema.names).orderBy("window_start")
 
-def _run_capture(spark: SparkSession, tables_dir: str, keywords: bool, messages: DataFrame | None = None) -> str:
-    work = new_work_dir(spark, "keyword_capture" if keywords else "capture_stream")
-    source = messages if messages is not None else _arriving_messages(spark, tables_dir)
-    run_to_end(start_capture(source, _runs(spark, tables_dir), f"{work}/captures", f"{work}/_checkpoint", keywords))
+
+def _run_capture(messages: DataFrame, runs: DataFrame, work: str, keywords: bool) -> str:
+    """Run the collector over ``messages`` in order of arrival; returns the folder of its captures."""
+    start = lambda lines: start_capture(lines, runs, f"{work}/captures", f"{work}/_checkpoint", keywords)
+    run_by_arrival(messages, start, f"{work}/arrived", MAX_BATCH_BYTES)
     return f"{work}/captures"
 
 
@@ -574,18 +572,21 @@ def _stored_lines(spark: SparkSession, out: str) -> DataFrame:
 
 def capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collector: store each run's lines in arrival order up to its cap."""
-    return _stored_lines(spark, _run_capture(spark, tables_dir, keywords=False))
+    work = new_work_dir(spark, "capture_stream")
+    return _stored_lines(spark, _run_capture(_messages(spark, tables_dir), _runs(spark, tables_dir), work, keywords=False))
 
 
 def keyword_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collector with keyword tracking: keep lines matching a phrase of their run, then cap."""
-    return _stored_lines(spark, _run_capture(spark, tables_dir, keywords=True))
+    work = new_work_dir(spark, "keyword_capture")
+    return _stored_lines(spark, _run_capture(_messages(spark, tables_dir), _runs(spark, tables_dir), work, keywords=True))
 
 
 def capture_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines per run against its cap, recorded after every batch."""
-    out = _run_capture(spark, tables_dir, keywords=False)
-    return progress(spark, out, _runs(spark, tables_dir))
+    runs = _runs(spark, tables_dir)
+    out = _run_capture(_messages(spark, tables_dir), runs, new_work_dir(spark, "capture_progress"), keywords=False)
+    return progress(spark, out, runs)
 
 
 def collect_and_report(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
@@ -597,10 +598,9 @@ def collect_and_report(spark: SparkSession, tables_dir: str, run_id: int | None
     if run_id is None:
         run_id = runs.where(F.size("track") > 0).agg(F.min("run_id")).first()[0]
     one_run = runs.where(F.col("run_id") == F.lit(run_id))
-    source = _arriving_messages(spark, tables_dir).where(F.col("run_id") == F.lit(run_id))
     work = new_work_dir(spark, "collect_and_report")
-    out = f"{work}/captures"
-    run_to_end(start_capture(source, one_run, out, f"{work}/_checkpoint", keywords=True))
+    received = _messages(spark, tables_dir).where(F.col("run_id") == F.lit(run_id))
+    out = _run_capture(received, one_run, work, keywords=True)
     try:
         lines = read_capture(spark, out)
     except Exception as err:

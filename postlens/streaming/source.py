@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,25 +36,30 @@ def stream_messages(
     return reader.parquet(landing_dir)
 
 
-def land_by_arrival(messages: DataFrame, folder: str, files: int) -> str:
-    """Write stored messages as about ``files`` landing files, each later in arrival ``(received_at, msg_id)`` than the one before.
+def run_by_arrival(messages: DataFrame, start: Callable[[DataFrame], StreamingQuery], folder: str, max_bytes: int | None = None, seconds: int | None = None) -> None:
+    """Stream stored messages in order of arrival ``(received_at, msg_id)``, whatever files hold them.
 
-    Streams take files by their time, so the files' times ascend in that order too.
-    Stores that keep times of their own can't hold such a folder; there this fails.
+    Messages are written once below ``folder`` in slices that follow each other in
+    time: of about ``max_bytes`` stored bytes, or of so many ``seconds``.  ``start`` is
+    called with the stream of each slice in turn and must use one checkpoint for all,
+    so every slice is a micro-batch of the same query.
     """
-    messages.repartitionByRange(files, "received_at", "msg_id").write.parquet(folder)
-    jvm, context = messages.sparkSession._jvm, messages.sparkSession.sparkContext
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    store = path.getFileSystem(context._jsc.hadoopConfiguration())
-    # Part files are numbered by range.
-    parts = sorted((int(found.getPath().getName().split("-")[1]), found) for found in store.listStatus(path) if found.getPath().getName().startswith("part-"))
-    last = max((found.getModificationTime() for _, found in parts), default=0) // 1000
-    for i, (_, found) in enumerate(parts):
-        time = (last - len(parts) + i) * 1000
-        store.setTimes(found.getPath(), time, -1)
-        if store.getFileStatus(found.getPath()).getModificationTime() != time:
-            raise RuntimeError(f"{folder} is on a store that doesn't take file times, so its files can't be streamed in order of arrival")
-    return folder
+    if seconds:
+        rows = messages.withColumn("slice", F.floor(F.unix_seconds("received_at") / seconds))
+        rows = rows.repartition("slice", F.pmod("msg_id", F.lit(16)))
+    else:
+        files = messages.select("_metadata.file_path", "_metadata.file_size").distinct()
+        size = files.agg(F.sum("file_size")).first()[0] or 0
+        ranges = 16  # of each slice, to be written side by side
+        rows = messages.repartitionByRange(max(1, -(-size // max_bytes)) * ranges, "received_at", "msg_id")
+        rows = rows.withColumn("slice", F.floor(F.spark_partition_id() / ranges))
+    rows.write.partitionBy("slice").parquet(folder)
+    spark = messages.sparkSession
+    found = spark.read.schema("slice bigint").parquet(folder).select("slice").distinct().orderBy(F.col("slice").asc_nulls_first()).collect()
+    for row in found:
+        name = "__HIVE_DEFAULT_PARTITION__" if row["slice"] is None else row["slice"]
+        # A pattern: with a plain path Spark would look for earlier slices below this one.
+        run_to_end(start(stream_messages(spark, f"{folder}/slice={{{name}}}")))
 
 
 def stream_text_lines(

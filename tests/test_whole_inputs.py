@@ -113,7 +113,6 @@ def shuffled_parts(spark, sf001, tmp_path):
 
 def use_small_batches(monkeypatch, folder: Path) -> None:
     monkeypatch.setattr(jobs, "MAX_BATCH_BYTES", sum(f.stat().st_size for f in folder.glob("messages.parquet/*.parquet")) // 3)
-    monkeypatch.setattr(jobs, "BATCH_FILES", 2)
 
 
 @pytest.mark.parametrize("name", ["capture_stream", "keyword_capture", "stream_duplicate_filter", "collect_and_report"])
@@ -124,8 +123,7 @@ def test_small_batches_follow_arrival_not_file_times(spark, shuffled_parts, monk
     assert rows() == whole
 
 
-def test_minute_windows_drop_only_posts_that_arrive_late(spark, shuffled_parts, monkeypatch):
-    use_small_batches(monkeypatch, shuffled_parts)
+def test_minute_windows_drop_only_posts_that_arrive_late(spark, shuffled_parts):
     posts = decode_lines(spark.read.parquet(f"{shuffled_parts}/messages.parquet"), keep=("received_at", "msg_id"))
     timed = posts.select("received_at", "msg_id", parse_created_at("created_at").alias("at")).where("at is not null").orderBy("received_at", "msg_id").collect()
     latest = accumulate((row.at for row in timed), max)
