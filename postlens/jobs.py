@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import client_label
-from postlens.plans import analyses, approx, authors, breakdowns, capture, feed, geo, quality, report, series
+from postlens.plans import analyses, approx, authors, breakdowns, capture, feed, geo, partial_report, quality, report, run_health, run_reports as by_run, series, topics
 from postlens.plans.dimension import merge_into_stored, write_partitioned_by_run
 from postlens.schema import MESSAGE_SCHEMA
 from postlens.session import new_work_dir
@@ -36,7 +36,7 @@ from postlens.streaming.live import (
     read_live_table,
     start_change_log,
 )
-from postlens.streaming.report import live_report, report_sizes
+from postlens.streaming.report import read_part, start_parts
 from postlens.streaming.source import run_by_arrival, run_to_end, stream_messages
 from postlens.streaming.windows import minute_windows
 
@@ -310,6 +310,24 @@ def approx_author_activity_quantiles(spark: SparkSession, tables_dir: str) -> Da
     return approx.approx_author_activity_quantiles(_posts(spark, tables_dir))
 
 
+# ------------------------------------------------- topics and campaigns
+
+
+def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which hashtags are used together, in how many posts and how closely."""
+    return topics.hashtag_pairs(_posts(spark, tables_dir))
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each posting day, the ten hashtags whose use rose most against the week before."""
+    return topics.trending_hashtags(_posts(spark, tables_dir))
+
+
+def copied_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts that several accounts posted as their own, a sign of coordinated campaigns."""
+    return topics.copied_texts(_posts(spark, tables_dir))
+
+
 # ------------------------------------------------------- messages (batch)
 
 
@@ -416,6 +434,18 @@ def hashtag_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.hashtag_authors(_posts(spark, tables_dir))
 
 
+def capture_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of over 90 seconds in which a running capture received nothing."""
+    return run_health.capture_outages(_messages(spark, tables_dir), _runs(spark, tables_dir))
+
+
+def reach_by_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated authors that the runs of each tracked phrase reached together, from stored summaries of the runs."""
+    folder = new_work_dir(spark, "run_reach")
+    run_health.store_run_reach(_messages(spark, tables_dir), folder)
+    return run_health.reach_by_phrase(_runs(spark, tables_dir), read_parquet_or_empty(spark, folder, "authors binary, run_id bigint"))
+
+
 # ----------------------------------------------------------------- report
 
 
@@ -425,6 +455,22 @@ def post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.post_report(_posts(spark, tables_dir), out)
 
 
+def incremental_report(spark: SparkSession, tables_dir: str, first_before: int = 20240318000000) -> DataFrame:
+    """One report over a growing set of runs: first those with an id below ``first_before``, then all.
+
+    Returns the rows of each result after either call.
+    """
+    store, messages = new_work_dir(spark, "incremental_report"), _messages(spark, tables_dir)
+    before = partial_report.result_sizes(by_run.add_runs(messages.where(F.col("run_id") < first_before), store))
+    after = partial_report.result_sizes(by_run.add_runs(messages, store))
+    return before.withColumnRenamed("n_rows", "n_rows_before").join(after, "analysis")
+
+
+def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten analyses for each capture run by itself, stored by run."""
+    return by_run.report_by_run(_messages(spark, tables_dir), new_work_dir(spark, "run_reports"))
+
+
 # -------------------------------------------------------------- streaming
 #
 # Each streaming job reads the stored ``messages`` table as a stream, runs
@@ -506,14 +552,27 @@ def stream_verified_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _live_count_job(spark, tables_dir, "verified")
 
 
+def _live_parts(spark: SparkSession, tables_dir: str, name: str, *parts: str) -> dict[str, DataFrame]:
+    """Keep parts of the report current over the arriving capture; returns their tables."""
+    work, posts = new_work_dir(spark, name), decoded(_message_stream(spark, tables_dir))
+    run_to_end(start_parts(posts, f"{work}/parts", f"{work}/_checkpoint", parts))
+    columns = decoded(_messages(spark, tables_dir).limit(0))
+    return {part: read_part(spark, f"{work}/parts", part, columns) for part in parts}
+
+
 def stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten-analysis report kept current while the capture arrives."""
-    work = new_work_dir(spark, "stream_report")
-    agg = live_report(decoded(_message_stream(spark, tables_dir)))
-    keys = ["analysis", "key", "sub"]
-    run_to_end(start_change_log(agg, f"{work}/table", f"{work}/_checkpoint", keys=keys, compact_every=COMPACT_EVERY))
-    current = read_live_table(spark, f"{work}/table", ["analysis", "key", "sub"], agg.schema)
-    return report_sizes(current)
+    """The ten-analysis report kept current while the capture arrives: rows of each of its tables."""
+    return partial_report.result_sizes(partial_report.results(_live_parts(spark, tables_dir, "stream_report", *partial_report.PARTS)))
+
+
+def stream_authors_by_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live friend ranking: friend count on each author's latest post(s), ties kept."""
+    return partial_report.friend_ranking(_live_parts(spark, tables_dir, "stream_authors_by_friends", "friends")["friends"])
+
+
+def stream_geo_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live map points: every stored point of the arriving capture."""
+    return _live_parts(spark, tables_dir, "stream_geo_points", "points")["points"]
 
 
 def stream_author_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

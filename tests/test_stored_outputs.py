@@ -98,25 +98,6 @@ def test_row_counts_without_writing_match_the_report(spark, sf001):
     assert sorted(tuple(r) for r in report_row_counts(posts).collect()) == written
 
 
-def test_live_report_tables_match_batch_results(spark, odd):
-    from postlens.plans import analyses
-    from postlens.streaming.live import decoded
-    from postlens.streaming.report import live_report, report_table
-
-    messages = read_table(spark, odd, "messages")
-    entries = live_report(decoded(messages))
-    posts = decoded(messages)
-    pairs = [
-        ("langs", analyses.language_counts),
-        ("devices", analyses.client_counts),
-        ("verified_users", analyses.verified_counts),
-        ("hashtags_distribution", analyses.hashtag_counts),
-    ]
-    for name, analysis in pairs:
-        got = sorted(report_table(entries, name).collect(), key=repr)
-        assert got == sorted(analysis(posts).collect(), key=repr)
-
-
 def test_report_from_capture_files_matches_decoded_table(spark, odd):
     from postlens.plans.report import report_capture_files, report_row_counts
 
