@@ -15,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import client_label
 from postlens.plans import analyses, approx, authors, breakdowns, capture, feed, geo, partial_report, quality, report, run_health, run_reports as by_run, series, topics
+from postlens.plans.archive import update_archive
 from postlens.plans.dimension import merge_into_stored, write_partitioned_by_run
+from postlens.plans.profile_history import read_history, stream_history, update_history
 from postlens.schema import MESSAGE_SCHEMA
 from postlens.session import new_work_dir
 from postlens.sources.messages import decode_lines
@@ -229,8 +231,13 @@ def verified_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile versions (name, location, verified) per author with validity intervals."""
-    return authors.author_profile_history(_posts(spark, tables_dir))
+    """Profile versions (name, location, verified) per author with validity intervals, kept as a stored table.
+
+    Later posts, older ones too, can be merged into the table by ``update_history``.
+    """
+    store = new_work_dir(spark, "author_profile_history")
+    update_history(_posts(spark, tables_dir), store, 0)
+    return read_history(spark, store)
 
 
 def author_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,6 +462,11 @@ def post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.post_report(_posts(spark, tables_dir), out)
 
 
+def post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post of all captures once, in the version received last, without deleted ones."""
+    return update_archive(_messages(spark, tables_dir), new_work_dir(spark, "post_archive"))
+
+
 def incremental_report(spark: SparkSession, tables_dir: str, first_before: int = 20240318000000) -> DataFrame:
     """One report over a growing set of runs: first those with an id below ``first_before``, then all.
 
@@ -585,6 +597,13 @@ def stream_author_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_live_table(spark, f"{work}/table", ["author_id"], agg.schema).select(*AUTHOR_SNAPSHOT_COLUMNS)
 
 
+def stream_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored profile history kept correct while posts, late ones too, arrive."""
+    work = new_work_dir(spark, "stream_profile_history")
+    run_to_end(stream_history(decoded(_message_stream(spark, tables_dir)), f"{work}/history", f"{work}/_checkpoint"))
+    return read_history(spark, f"{work}/history")
+
+
 def stream_duplicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass each post on once, from its first arrival."""
     work = new_work_dir(spark, "stream_duplicate_filter")

@@ -6,10 +6,8 @@ same ten analyses for each run by itself.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators import latest_rows_per_key
@@ -17,22 +15,10 @@ from postlens.plans.analyses import REPORT_ANALYSES
 from postlens.plans.capture import ingest_sql
 from postlens.plans.partial_report import PARTS, entries, results
 from postlens.plans.report import POST_REPORT_SQL
+from postlens.sources.calls import last_call, new_folder, record_call
 from postlens.sources.messages import decode_lines
-from postlens.sources.paths import read_parquet_or_empty
 from postlens.sources.sinks import write_results
 
-CALLS = "call bigint, folder string, run_ids array<bigint>"
-
-
-def last_call(spark: SparkSession, store: str) -> Row | None:
-    """The newest complete call: its number, the folder of its results and the runs they cover."""
-    return read_parquet_or_empty(spark, f"{store}/calls", CALLS).orderBy(F.col("call").desc()).first()
-
-
-def record_call(spark: SparkSession, store: str, call: Row) -> None:
-    spark.createDataFrame([call], CALLS).coalesce(1).write.mode("append").parquet(f"{store}/calls")
-
-
 def add_runs(messages: DataFrame, store: str) -> dict[str, DataFrame]:
     """Add the complete runs in ``messages`` to the report kept in ``store``; returns its ten results.
 
@@ -49,7 +35,7 @@ def add_runs(messages: DataFrame, store: str) -> dict[str, DataFrame]:
     # One id per collector run: few, however many messages they hold.
     run_ids = [row.run_id for row in fresh.select("run_id").distinct().collect()]
     if run_ids or not last:
-        folder = f"{store}/call-{uuid.uuid4().hex[:12]}"
+        folder = new_folder(store)
         posts = decode_lines(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             added = {name: reduce(posts) for name, (reduce, _) in PARTS.items()}
@@ -60,9 +46,10 @@ def add_runs(messages: DataFrame, store: str) -> dict[str, DataFrame]:
             posts.unpersist()
         whole = {name: spark.read.parquet(f"{folder}/parts/{name}") for name in PARTS}
         write_results([(table, f"{folder}/{name}") for name, table in results(whole).items()])
-        last = Row(call=last.call + 1 if last else 0, folder=folder, run_ids=sorted(known + run_ids))
-        record_call(spark, store, last)
-    return {name: spark.read.parquet(f"{last.folder}/{name}") for name, _ in REPORT_ANALYSES}
+        record_call(spark, store, last, folder, sorted(known + run_ids))
+    else:
+        folder = last.folder
+    return {name: spark.read.parquet(f"{folder}/{name}") for name, _ in REPORT_ANALYSES}
 
 
 def run_results(posts: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ STREAM_CLIENT_COUNTS_SQL = _over_decoded(analyses.CLIENT_COUNTS_SQL)
 STREAM_VERIFIED_COUNTS_SQL = _over_decoded(analyses.VERIFIED_COUNTS_SQL)
 STREAM_REPORT_SQL = _over_decoded(report.POST_REPORT_SQL)
 STREAM_AUTHORS_BY_FRIENDS_SQL = _over_decoded(analyses.AUTHORS_BY_FRIENDS_SQL)
+STREAM_PROFILE_HISTORY_SQL = _over_decoded(authors.AUTHOR_PROFILE_HISTORY_SQL)
 STREAM_GEO_POINTS_SQL = _over_decoded(analyses.GEO_POINTS_SQL)
 STREAM_AUTHOR_SNAPSHOT_SQL = _over_decoded(authors.AUTHOR_DIMENSION_SQL)
 

@@ -179,20 +179,6 @@ def test_top_k_is_take_ordered(posts):
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_profile_history_update_equals_full_history(spark, posts):
-    from postlens.functions import parse_created_at
-
-    cut = posts.select(parse_created_at("created_at").alias("t")).agg(F.expr("percentile_approx(t::long, 0.5)")).first()[0]
-    t = parse_created_at("created_at").cast("long")
-    early = posts.where(t < cut)
-    late = posts.where((t >= cut) | t.isNull())
-    stored = authors.author_profile_history(early)
-    updated = authors.update_profile_history(stored, late)
-    full = authors.author_profile_history(posts)
-    cols = ["author_id", "screen_name", "location", "verified", "valid_from", "valid_to", "n_posts"]
-    assert sorted(updated.select(*cols).collect(), key=repr) == sorted(full.select(*cols).collect(), key=repr)
-
-
 def test_select_fields(spark, posts):
     from postlens.operators import select_fields
 

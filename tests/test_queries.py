@@ -3,7 +3,7 @@
 import pytest
 
 from postlens import jobs
-from postlens.plans import analyses, authors, breakdowns, capture, feed, geo, quality, report, run_health, run_reports, series, topics
+from postlens.plans import analyses, archive, authors, breakdowns, capture, feed, geo, quality, report, run_health, run_reports, series, topics
 from postlens.streaming import expected_sql as live
 from tests.oracle import assert_same_rows, duck
 
@@ -66,6 +66,7 @@ BATCH = {
     "copied_texts": (jobs.copied_texts, topics.COPIED_TEXTS_SQL, False),
     "capture_outages": (jobs.capture_outages, run_health.CAPTURE_OUTAGES_SQL, False),
     "incremental_report": (jobs.incremental_report, run_reports.INCREMENTAL_REPORT_SQL, False),
+    "post_archive": (jobs.post_archive, archive.POST_ARCHIVE_SQL, False),
     "run_reports": (jobs.run_reports, run_reports.RUN_REPORTS_SQL, False),
     "daily_top_hashtags": (jobs.daily_top_hashtags, breakdowns.DAILY_TOP_HASHTAGS_SQL, True),
 }
@@ -81,6 +82,7 @@ STREAMING = {
     "stream_verified_counts": (jobs.stream_verified_counts, live.STREAM_VERIFIED_COUNTS_SQL, False),
     "stream_report": (jobs.stream_report, live.STREAM_REPORT_SQL, False),
     "stream_authors_by_friends": (jobs.stream_authors_by_friends, live.STREAM_AUTHORS_BY_FRIENDS_SQL, False),
+    "stream_profile_history": (jobs.stream_profile_history, live.STREAM_PROFILE_HISTORY_SQL, False),
     "stream_geo_points": (jobs.stream_geo_points, live.STREAM_GEO_POINTS_SQL, False),
     "stream_author_snapshot": (jobs.stream_author_snapshot, live.STREAM_AUTHOR_SNAPSHOT_SQL, False),
     "stream_duplicate_filter": (jobs.stream_duplicate_filter, live.STREAM_DUPLICATE_FILTER_SQL, False),
