@@ -29,6 +29,7 @@ from postlens.streaming.capture import capture_progress as progress
 from postlens.streaming.capture import capture_stream as start_capture
 from postlens.streaming.capture import read_capture
 from postlens.streaming.dedup import KEPT_SCHEMA, start_duplicate_filter
+from postlens.streaming.deletions import DELETED, start_deletions
 from postlens.streaming.live import (
     AUTHOR_SNAPSHOT_COLUMNS,
     COMPACT_EVERY,
@@ -616,6 +617,14 @@ def stream_duplicate_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_or_empty(spark, f"{work}/kept", KEPT_SCHEMA).select("id_str", "run_id", "msg_id")
 
 
+def stream_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each received post that its author deleted, with the earliest notice that says so."""
+    work = new_work_dir(spark, "stream_deletions")
+    start = lambda lines: start_deletions(lines, f"{work}/deleted", f"{work}/_checkpoint")
+    run_by_arrival(_messages(spark, tables_dir), start, f"{work}/arrived", MAX_BATCH_BYTES)
+    return read_parquet_or_empty(spark, f"{work}/deleted", DELETED).select("id_str", "deleted_at")
+
+
 def stream_minute_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live posts per event-time minute with a 10-minute watermark, open minutes included.
 

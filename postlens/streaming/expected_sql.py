@@ -74,3 +74,15 @@ COLLECT_AND_REPORT_SQL = _over_decoded(
     report.POST_REPORT_SQL,
     source=f"(SELECT * FROM ({KEYWORD_CAPTURE_SQL.strip()}) WHERE run_id = {_FIRST_TRACKED_RUN})",
 )
+
+STREAM_DELETIONS_SQL = f"""
+WITH p AS (
+  SELECT json_extract_string(value, '$.id_str') AS id_str, {analyses.DUCKDB_POSTED_AT.format(c="json_extract_string(value, '$.created_at')")} AT TIME ZONE 'UTC' AS posted_at, received_at
+  FROM messages WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT' AND json_extract_string(value, '$.id_str') IS NOT NULL
+), n AS (
+  SELECT json_extract_string(value, '$.delete.status.id_str') AS id_str, received_at AS deleted_at
+  FROM messages WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT' AND json_extract_string(value, '$.id_str') IS NULL
+)
+SELECT id_str, min(deleted_at) AS deleted_at FROM p JOIN n USING (id_str)
+WHERE deleted_at BETWEEN posted_at AND posted_at + INTERVAL 7 DAY AND received_at <= posted_at + INTERVAL 7 DAY GROUP BY id_str
+"""

@@ -16,6 +16,7 @@ from postlens.schema import MESSAGE_SCHEMA
 from postlens.session import new_work_dir
 from postlens.streaming.capture import capture_progress, capture_stream, progress_history, read_capture
 from postlens.streaming.dedup import start_duplicate_filter
+from postlens.streaming.deletions import start_deletions
 from postlens.streaming.live import decoded, live_table, read_live_table, start_change_log
 from postlens.streaming.source import run_to_end
 from postlens.sources.messages import decode_lines
@@ -317,3 +318,22 @@ def test_text_capture_feeds_the_report(spark, landing):
     batch = spark.createDataFrame(rows, MESSAGE_SCHEMA)
     want = sorted(tuple(r) for r in report_row_counts(decode_lines(batch)).collect())
     assert got == want
+
+
+def test_each_deleted_post_is_reported_once(spark, landing):
+    day = lambda n, hours=0: T0 + dt.timedelta(days=n, hours=hours)
+    post = lambda i, n: json.dumps({"id_str": i, "created_at": f"Mon Jan {1 + n:02d} 00:00:00 +0000 2024"})
+    notice = lambda i: json.dumps({"delete": {"status": {"id_str": i}}})
+    files = [
+        [(day(0), post("a", 0)), (day(0), post("late notice", 0)), (day(1), notice("b"))],
+        [(day(2), post("b", 1)), (day(2), notice("b")), (day(2), notice("unknown"))],  # its first notice came before it
+        [(day(3), notice("a")), (day(4), notice("a")), (day(4), post("a", 0)), (day(5), post("before", 5))],
+        [(day(6), notice("a")), (day(7), post("just", 0)), (day(7), notice("just")), (day(7, 1), notice("late notice"))],
+        [(day(8, 1), post("late post", 1)), (day(8), notice("late post")), (day(8), '{"id_str":"undated"}'), (day(9), notice("undated"))],
+    ]
+    for no, rows in enumerate(files):
+        _land(spark, landing, no, [(10 * no + i, RUN, at, value) for i, (at, value) in enumerate(rows)])
+        if no in (1, 2, 4):  # one query over two files, then restarts
+            run_to_end(start_deletions(_source(spark, landing), f"{landing}/deleted", f"{landing}/_cp"))
+    found = [(r.id_str, r.deleted_at.astimezone(dt.timezone.utc)) for r in spark.read.parquet(f"{landing}/deleted").orderBy("id_str").collect()]
+    assert found == [("a", day(3)), ("b", day(1)), ("just", day(7))]
