@@ -468,6 +468,13 @@ def post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return update_archive(_messages(spark, tables_dir), new_work_dir(spark, "post_archive"))
 
 
+def capture_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten-analysis report straight from capture files of plain JSON lines."""
+    work = new_work_dir(spark, "capture_file_report")
+    _messages(spark, tables_dir).select("value").write.text(f"{work}/captures")
+    return report.report_capture_files(spark, f"{work}/captures", f"{work}/report")
+
+
 def incremental_report(spark: SparkSession, tables_dir: str, first_before: int = 20240318000000) -> DataFrame:
     """One report over a growing set of runs: first those with an id below ``first_before``, then all.
 
@@ -669,6 +676,16 @@ def keyword_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored_lines(spark, _run_capture(_messages(spark, tables_dir), _runs(spark, tables_dir), work, keywords=True))
 
 
+def first_messages(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:
+    """Collector with one cap for everything: the first ``n`` messages of the whole feed, of whatever run."""
+    feed = _messages(spark, tables_dir).withColumn("run_id", F.lit(0).cast("bigint"))
+    one_run = spark.range(1).select(
+        F.lit(0).cast("bigint").alias("run_id"), F.lit("first_messages").alias("capture_name"), F.array().cast("array<string>").alias("track"), F.lit(n).cast("bigint").alias("max_messages")
+    )
+    out = _run_capture(feed, one_run, new_work_dir(spark, "first_messages"), keywords=False)
+    return _stored_lines(spark, out).select("msg_id", "value")
+
+
 def capture_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines per run against its cap, recorded after every batch."""
     runs = _runs(spark, tables_dir)

@@ -42,10 +42,13 @@ def post_report(
         if persist:
             src.unpersist()
     if series:
-        tasks = [(make(spark.read.parquet(f"{out}/{name}")), f"{out}/series/{name}", True) for name, make in REPORT_SERIES]
+        made = {name: make(spark.read.parquet(f"{out}/{name}")) for name, make in REPORT_SERIES}
+        # Top tens leave one task in order; these two are sorted by their key.
+        by_key = {name: [F.col(made[name].columns[0]).asc_nulls_first()] for name in ("tweets_distributionPerMinute", "verified_users")}
+        tasks = [(table, f"{out}/series/{name}", True, by_key.get(name)) for name, table in made.items()]
         # The map series has one row per stored point, so it is written in parallel.
         points = spark.read.parquet(f"{out}/GPS_locations").select(F.struct("coordinates").alias("coordinates"))
-        tasks.append((geo_projection(points), f"{out}/series/GPS_locations", False))
+        tasks.append((geo_projection(points), f"{out}/series/GPS_locations"))
         write_results(tasks, parallel_jobs)
     parts = [
         spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postlens.schema import POST_SCHEMA
+from postlens.sources.messages import decode_lines
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,15 +22,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_posts(spark: SparkSession, path, schema: StructType | None = POST_SCHEMA) -> DataFrame:
     """Scan a JSON-lines capture into nested post rows.
 
-    With the fixed schema (the default) nothing is inferred: every non-blank line
-    gives a row, and a control message or a cut-off line gives an all-null row.
-    ``schema=None`` infers the schema from the data instead, at the cost of an
-    extra full pass.
+    With the post schema (the default) lines are decoded by the rules of
+    ``decode_lines``: every non-blank line gives a row, and one that isn't a complete
+    post - a notice, a cut-off line, an object with more behind it - an all-null row.
+    Another schema reads any JSON lines; ``None`` infers it at the cost of a full pass.
     """
+    if schema == POST_SCHEMA:
+        return decode_lines(spark.read.text(path), keep=())
     reader = spark.read.option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    return (reader.schema(schema) if schema is not None else reader).json(path)
 
 
 def read_posts_inferred(spark: SparkSession, path, sampling_ratio: float = 1.0) -> DataFrame:

@@ -86,3 +86,6 @@ WITH p AS (
 SELECT id_str, min(deleted_at) AS deleted_at FROM p JOIN n USING (id_str)
 WHERE deleted_at BETWEEN posted_at AND posted_at + INTERVAL 7 DAY AND received_at <= posted_at + INTERVAL 7 DAY GROUP BY id_str
 """
+
+#: The whole feed under one cap of 10,000 messages.
+FIRST_MESSAGES_SQL = "SELECT msg_id, value FROM messages ORDER BY received_at, msg_id LIMIT 10000"

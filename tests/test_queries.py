@@ -84,6 +84,8 @@ STREAMING = {
     "stream_authors_by_friends": (jobs.stream_authors_by_friends, live.STREAM_AUTHORS_BY_FRIENDS_SQL, False),
     "stream_profile_history": (jobs.stream_profile_history, live.STREAM_PROFILE_HISTORY_SQL, False),
     "stream_deletions": (jobs.stream_deletions, live.STREAM_DELETIONS_SQL, False),
+    "first_messages": (jobs.first_messages, live.FIRST_MESSAGES_SQL, False),
+    "capture_file_report": (jobs.capture_file_report, live.STREAM_REPORT_SQL, False),
     "stream_geo_points": (jobs.stream_geo_points, live.STREAM_GEO_POINTS_SQL, False),
     "stream_author_snapshot": (jobs.stream_author_snapshot, live.STREAM_AUTHOR_SNAPSHOT_SQL, False),
     "stream_duplicate_filter": (jobs.stream_duplicate_filter, live.STREAM_DUPLICATE_FILTER_SQL, False),
