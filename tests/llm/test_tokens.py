@@ -76,11 +76,20 @@ def test_token_files_round_trip(spark, docs, texts, word_level, folder):
         start += rows[i].n_tokens
 
 
-def test_sources_keep_their_share_of_every_sequence():
-    takes = fill_sequences(np.array([100_000, 50_000, 333, 1]), 2048)
-    assert takes.sum(axis=0).tolist() == [100_000, 50_000, 333, 1]
-    assert (takes[:-1].sum(axis=1) == 2048).all()
-    assert np.ptp(takes[:-1], axis=0).max() <= 2
+@pytest.mark.parametrize("shares", [[1] * 20, [1000, 1], [5, 3, 1, 1], [1] * 2000])
+def test_sequences_hold_whole_documents_in_the_mixture(shares):
+    draw = np.random.default_rng(len(shares))
+    source = draw.permutation(np.repeat(np.arange(len(shares)), np.array(shares) * max(1, 4000 // sum(shares))))
+    sizes = draw.integers(300, 900, len(source))
+    item, start, n, row, offset = fill_sequences(source, sizes, 2048)
+    assert np.median(n) > 300 and len(n) < 1.5 * len(source)
+    full = np.bincount(row, n)
+    assert (full[:-1] == 2048).all() and 0 < full[-1] <= 2048
+    # At any point each source has had its share, but for about a document.
+    due = np.outer(np.cumsum(full), np.bincount(source, sizes) / sizes.sum())
+    had = np.zeros((len(full), len(shares)))
+    np.add.at(had, (row, source[item]), n)
+    assert np.abs(np.cumsum(had, axis=0) - due)[:-1].max() < 4 * 2048
 
 
 @pytest.mark.parametrize("group_tokens", [3_000, 10**9])
@@ -110,3 +119,17 @@ def test_digest_of_ids_is_that_of_their_bytes(spark):
 
     ids = np.array([5, 70_000], "<u4").tobytes()
     assert spark.createDataFrame([(ids,)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)
+
+
+def test_a_source_with_more_weight_comes_earlier(spark, byte_level, folder):
+    rows = [(i, "one two three four " * 20, "ab"[i % 2]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(3)
+    pieces = pack_documents(docs, byte_level, folder, END, length=256, group_tokens=2000, mixture={"a": 3.0}).toPandas()
+    pieces["a"] = pieces.doc_id % 2 == 0
+    by_sequence = pieces.sort_values(["sequence_id", "offset"])
+    assert (pieces.groupby("doc_id").length.sum() == pieces.groupby("doc_id").doc_tokens.first()).all()
+    before = by_sequence.length.cumsum() <= by_sequence.length.sum() * 0.6
+    assert by_sequence[before & by_sequence.a].length.sum() / by_sequence[before].length.sum() == pytest.approx(0.75, abs=0.05)
+    assert not by_sequence[by_sequence.length.cumsum() > by_sequence.length.sum() * 0.75].a.any()
+    with pytest.raises(ValueError):
+        pack_documents(docs, byte_level, f"{folder}-b", END, mixture={"a": 0})
