@@ -10,6 +10,7 @@ text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -40,7 +41,13 @@ AROUND_NAMES = frozenset(
 APART_NAMES = frozenset("ad ads advert advertisement comment comments disqus promo promoted related replies sponsor sponsored".split())
 APART = AROUND - {"form"}
 
+#: What may stand in a head; anything else begins the body, even without an end tag.
+HEAD = frozenset("base link meta noscript script style template title".split())
+
 LINKS, SHORT, LONG, PROSE, SOME_PROSE = 0.35, 70, 200, 0.30, 0.20
+SENTENCE_MARKS = re.compile(r"[^\W\d_][.,;:!?…。、，！？؟،।]")
+#: Prose in a language without stop words here has this many sentence marks a word.
+MARKS = 0.06
 
 
 @dataclass
@@ -61,7 +68,7 @@ class PageBlocks(HTMLParser):
         # Tag, whether it surrounds an article (2: and holds none of the page's own), number of its article, unseen.
         self.open: list[tuple[str, int, int, bool]] = []
         self.blocks: list[Block] = []
-        self.links = self.articles = 0
+        self.count, self.articles = Counter(), 0
         self.fresh = True
 
     def updatepos(self, i: int, j: int) -> int:
@@ -69,6 +76,8 @@ class PageBlocks(HTMLParser):
         return j
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.count["head"] and tag not in HEAD:
+            self.handle_endtag("head")
         if tag in BLOCKS:
             self.fresh = True
         elif tag == "br":
@@ -76,7 +85,7 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         _, around, article, unseen = self.open[-1] if self.open else ("", 0, 0, False)
-        if tag in ("article", "main") and around < 2 and (not article or around and all(name != "article" for name, *_ in self.open)):
+        if tag in ("article", "main") and around < 2 and (not article or around and not self.count["article"]):
             # Wrappers of a whole page are often named after the sidebar or menu that they hold as well.
             self.articles += 1
             around, article = 0, self.articles
@@ -86,16 +95,17 @@ class PageBlocks(HTMLParser):
             around = 2
         elif marks or tag in AROUND or (tag == "header" and not article):
             around = max(around, 1)
-        self.links += tag == "a"
+        self.count[tag] += 1
         self.open.append((tag, around, article, unseen or tag in UNSEEN))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.fresh = True
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(name == "a" for name, *_ in self.open[i:])
-                del self.open[i:]
+        # Only tags that are open close anything, so every element is looked at once.
+        while self.count[tag]:
+            name = self.open.pop()[0]
+            self.count[name] -= 1
+            if name == tag:
                 return
 
     def handle_data(self, data: str) -> None:
@@ -106,17 +116,19 @@ class PageBlocks(HTMLParser):
             self.blocks.append(Block(around > 0, article))
             self.fresh = False
         self.blocks[-1].parts.append(data)
-        if self.links:
+        if self.count["a"]:
             self.blocks[-1].linked += len(data.strip())
 
 
 def decide(block: Block, text: str) -> bool | None:
     """Whether a block is main text, or None if it doesn't tell by itself."""
-    if block.around or block.linked > LINKS * len(text):
+    if block.around:
         return False
+    if block.linked > LINKS * len(text):
+        return None if block.article else False  # an article's own links are part of it
     words = text.lower().split()
     prose = sum(map(STOP_WORDS.__contains__, words)) / len(words)
-    if len(text) >= LONG and prose >= PROSE:
+    if len(text) >= LONG and (prose >= PROSE or not prose and len(SENTENCE_MARKS.findall(text)) >= MARKS * len(words)):
         return True
     if block.article or len(text) < SHORT or prose >= SOME_PROSE:
         return None
