@@ -1,12 +1,14 @@
-"""Documents that hold benchmark items, verbatim or reworded.
+"""Documents that hold benchmark items, verbatim, reworded or told anew.
 
-A passage holds an item if most of the item's words stand there in the same order
-and its answer is there too.  Such a passage has some of the item's rarest words,
-so looking these up finds every one, however many items there are.
+Passages and items become TF-IDF vectors over the items' words, in the few directions
+in which passages differ most.  These come from a randomised singular value
+decomposition, computed over all passages in Spark tasks.  Passages whose vector points
+the way of an item's are candidates, whatever the order of their words.  A candidate
+holds the item if enough of the item's words stand there in the same order and its
+answer is there too.
 
-How near a found passage is to its item is told by TF-IDF vectors over the items'
-words, in the few directions in which passages differ most.  These come from a
-randomised singular value decomposition, computed over passages in Spark tasks.
+Few directions can't tell thousands of items apart, so a second search proposes every
+passage that has an item's rarest words: no verbatim item is missed, however many there are.
 """
 
 from __future__ import annotations
@@ -35,12 +37,18 @@ SHARED = 3
 
 
 class Limits(NamedTuple):
-    """When a passage counts as an item: if ``order`` of the item's words stand in it
-    in order, or ``some_order`` of them and ``answer`` of the answer's words."""
+    """When a passage counts as an item.
+
+    ``order`` of the item's words stand in it in order; or ``some_order`` of them and
+    ``answer`` of the answer's words; or ``few_order`` and the answer, if the cosine of
+    their vectors is ``near`` or more.
+    """
 
     order: float = 0.8
     some_order: float = 0.6
     answer: float = 0.8
+    few_order: float = 0.4
+    near: float = 0.6
 
 
 class Items:
@@ -199,27 +207,47 @@ def rare_words(items: Items, held: np.ndarray, limits: Limits) -> dict[int, tupl
     return {size: (own, RareWords([items.words[i] for i in own], held, share)) for size, own in chosen.items()}
 
 
-def search(batch: pa.RecordBatch, items: Items, rare: dict[int, tuple[np.ndarray, RareWords]], vectors: np.ndarray, limits: Limits) -> list[tuple]:
-    """Items in the documents of a batch: row, item, cosine, shares in order and of the answer, first word."""
+def near_passages(passages: np.ndarray, items: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of a passage and an item whose vectors have a cosine of at least ``least``, with it."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+    length = np.linalg.norm(passages, axis=1)
+    step = max(1, 4_000_000 // len(items))
+    for i in range(0, len(passages), step):
+        products = passages[i : i + step] @ items.T
+        w, c = np.nonzero(products >= np.maximum(least * length[i : i + step], 1e-9)[:, None])
+        found.append((w + i, c, products[w, c] / length[w + i]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def search(batch: pa.RecordBatch, items: Items, rare: dict[int, tuple[np.ndarray, RareWords]], vectors: np.ndarray, own_vectors: np.ndarray, limits: Limits) -> list[tuple]:
+    """Items in the documents of a batch: row, item, cosine, shares in order and of the answer, first word.
+
+    ``vectors`` are those of words, ``own_vectors`` those of items, of length one.
+    """
     lists = [np.frombuffer(x.as_py(), "<u4") for x in batch.column(1)]
     gap = np.zeros(max(rare) * 3 // 2, np.uint32)
     ends = np.cumsum([len(x) + len(gap) for x in lists])
     words = np.concatenate([y for x in lists for y in (x, gap)])
+    passage_vectors = PassageVectors(words, vectors, vectors.any(axis=1))
     best: dict[tuple[int, int], tuple] = {}
     for size, (chosen, find) in rare.items():
         starts = windows(words, size)
+        latent = passage_vectors(starts, size * 3 // 2)
+        near = near_passages(latent, own_vectors[chosen], limits.near)
+        candidates = {(w, c): cosine for w, c, cosine in zip(*(x.tolist() for x in near))}
         for w, c in zip(*(x.tolist() for x in find(words, size))):
+            if (w, c) not in candidates:
+                candidates[w, c] = float(latent[w] @ own_vectors[chosen[c]] / max(np.linalg.norm(latent[w]), 1e-12))
+        for (w, c), cosine in candidates.items():
             item, passage = items.words[chosen[c]], words[starts[w] : starts[w] + size * 3 // 2]
             order = in_order(item, passage) / len(item)
             key = int(np.searchsorted(ends, starts[w] + np.argmax(passage > 0), "right")), int(chosen[c])
-            if order < min(limits.order, limits.some_order) or order <= best.get(key, (0, 0))[1]:
+            if order < (limits.few_order if cosine >= limits.near else limits.some_order) or order <= best.get(key, (0, 0))[1]:
                 continue
             answer, there = Counter(items.answers[chosen[c]].tolist()), Counter(passage.tolist())
             answered = (answer & there).total() / answer.total()
             if order >= limits.order or answered >= limits.answer:
                 before = int(ends[key[0]]) - len(lists[key[0]]) - len(gap)
-                near, own = vectors[passage].sum(axis=0), vectors[item].sum(axis=0)
-                cosine = float(near @ own / max(np.linalg.norm(near) * np.linalg.norm(own), 1e-12))
                 best[key] = cosine, order, answered, max(0, int(starts[w]) - before)
     return [(row, items.ids[item], *found) for (row, item), found in best.items()]
 
@@ -290,12 +318,14 @@ def _search_block(docs: DataFrame, items: Items, folder: str, limits: Limits, ra
     axes = directions(numbered, items, idf, min(rank, len(idf)), typical)
 
     vectors, rare = (axes * idf[:, None]).astype(np.float32), rare_words(items, held, limits)
+    own_vectors = np.array([vectors[own].sum(axis=0) for own in items.words])
+    own_vectors /= np.maximum(np.linalg.norm(own_vectors, axis=1, keepdims=True), 1e-12)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                if rows := search(part, items, rare, vectors, limits):
+                if rows := search(part, items, rare, vectors, own_vectors, limits):
                     place, *values = zip(*rows)
                     kinds = [to_arrow_type(item_kind), pa.float64(), pa.float64(), pa.float64(), pa.int64()]
                     yield pa.record_batch([part.column(0).take(pa.array(place)), *map(pa.array, values, kinds)], ["doc_id", "item_id", "cosine", "in_order", "answer", "first_word"])
