@@ -28,10 +28,11 @@ def grams(word: str, n: int) -> list[str]:
 
 
 def count_words(docs: DataFrame, rows: Column, max_docs: int, max_entries: int, id_col: str, text_col: str, lang_col: str) -> list:
-    """The most frequent words and character runs of each language in a sample of the rows that ``rows`` selects."""
-    labelled = docs.where(rows & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"))
-    sample = labelled.orderBy(F.xxhash64("id"), "id").limit(max_docs)
-    texts = docs.where(rows).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null").join(F.broadcast(sample.distinct()), "id")
+    """The most frequent words and character runs of each language in up to ``max_docs`` of its rows that ``rows`` selects."""
+    labelled = docs.where(rows & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    sample = labelled.select("id", "lang").withColumn("place", F.row_number().over(first)).where(F.col("place") <= max_docs)
+    texts = labelled.join(sample.select("id", "lang").distinct(), ["id", "lang"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, int], Counter] = {}
@@ -77,7 +78,9 @@ class LanguageModel:
         for lang, size, key, n in counts:
             raw[size].setdefault(key, np.zeros(len(self.langs)))[place[lang]] = n
             total[size, place[lang]] += n
-        self.known = [{key: np.log((n + 0.1) / all_n) for key, n in table.items()} for table, all_n in zip(raw, total)]
+        # One floor for all: where little was read of a language, unseen words don't look likelier.
+        most = total.max(axis=1, initial=1)
+        self.known = [{key: np.log(np.maximum(n / all_n, 0.1 / top)) for key, n in table.items()} for table, all_n, top in zip(raw, total, most)]
 
     def word(self, word: str) -> np.ndarray:
         """The word's score by language."""
@@ -104,8 +107,9 @@ class LanguageModel:
         np.cumsum(table[codes], axis=0, out=running[1:])
         sums = running[ends[1:]] - running[ends[:-1]]
         found = []
-        for row, n in zip(sums, counts.tolist()):
-            if not n or not self.langs:
+        letters = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
+        for row, n, has_letter in zip(sums, counts.tolist(), letters):
+            if not n or not self.langs or not has_letter:
                 found.append(("und", 0.0))
                 continue
             best = int(np.argmax(row))
@@ -122,7 +126,7 @@ def _model(counts: bytes) -> LanguageModel:
 def detect_language(
     docs: DataFrame,
     learn_from: Column,
-    max_docs: int = 10_000,
+    max_docs: int = 3_000,
     max_entries: int = 20_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -130,8 +134,8 @@ def detect_language(
 ) -> DataFrame:
     """The likeliest language of every text (``doc_id, lang_pred, score``).
 
-    The model is learned from up to ``max_docs`` of the rows that ``learn_from``
-    selects, chosen by a hash of their ids, and keeps ``max_entries`` words and as
+    The model is learned from up to ``max_docs`` rows of each language among those that
+    ``learn_from`` selects, chosen by a hash of their ids, and keeps ``max_entries`` words and as
     many character runs of each length per language; both bounds hold on any
     corpus, and every whole text is scored.  ``score`` is the language's
     probability.  Null texts and texts without letters are ``und`` with score 0,
