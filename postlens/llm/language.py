@@ -32,7 +32,8 @@ def count_words(docs: DataFrame, rows: Column, max_docs: int, max_entries: int,
     labelled = docs.where(rows & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     sample = labelled.select("id", "lang").withColumn("place", F.row_number().over(first)).where(F.col("place") <= max_docs)
-    texts = labelled.join(sample.select("id", "lang").distinct(), ["id", "lang"])
+    # Ids alone, ``max_docs`` of each language at most: small enough for every executor, so that no text is shuffled.
+    texts = labelled.join(F.broadcast(sample.select("id", "lang").distinct()), ["id", "lang"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, int], Counter] = {}
@@ -69,7 +70,7 @@ class LanguageModel:
     are known.
     """
 
-    def __init__(self, counts: list, max_words: int = 1_000_000):
+    def __init__(self, counts: list, max_words: int = 200_000):
         self.langs = sorted({row[0] for row in counts})
         self.max_words, self.scored = max_words, {}
         place = {lang: i for i, lang in enumerate(self.langs)}
