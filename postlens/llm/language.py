@@ -30,8 +30,11 @@ def grams(word: str, n: int) -> list[str]:
 def count_words(docs: DataFrame, rows: Column, max_docs: int, max_entries: int, id_col: str, text_col: str, lang_col: str) -> list:
     """The most frequent words and character runs of each language in up to ``max_docs`` of its rows that ``rows`` selects."""
     labelled = docs.where(rows & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = labelled.select("id", "lang").withColumn("place", F.row_number().over(first)).where(F.col("place") <= max_docs)
+    # First within 64 parts of a language, so that no task sorts all ids of a frequent one.
+    sample = labelled.select("id", "lang", F.xxhash64("id").alias("hash")).withColumn("part", F.pmod("hash", F.lit(64)))
+    for group in (["lang", "part"], ["lang"]):
+        first = Window.partitionBy(*group).orderBy("hash", "id")
+        sample = sample.withColumn("place", F.row_number().over(first)).where(F.col("place") <= max_docs)
     # Ids alone, ``max_docs`` of each language at most: small enough for every executor, so that no text is shuffled.
     texts = labelled.join(F.broadcast(sample.select("id", "lang").distinct()), ["id", "lang"])
 
