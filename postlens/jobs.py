@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import client_label
-from postlens.plans import analyses, approx, authors, breakdowns, capture, feed, geo, partial_report, quality, report, run_health, run_reports as by_run, series, topics
+from postlens.plans import analyses, approx, authors, breakdowns, capture, countries, feed, geo, partial_report, quality, report, run_health, run_reports as by_run, series, topics
 from postlens.plans.archive import update_archive
 from postlens.plans.dimension import merge_into_stored, write_partitioned_by_run
 from postlens.plans.profile_history import read_history, stream_history, update_history
@@ -252,6 +252,13 @@ def author_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.select(*authors.DIMENSION_COLUMNS)
 
 
+def country_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every post with its likely country, and count posts per country and what tells it."""
+    table = new_work_dir(spark, "country_estimates")
+    countries.estimate_countries(_posts(spark, tables_dir)).write.parquet(table)
+    return countries.country_estimates(spark.read.parquet(table))
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -336,6 +343,11 @@ def copied_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.copied_texts(_posts(spark, tables_dir))
 
 
+def copy_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks of accounts that post the same texts as their own, directly or through others."""
+    return topics.copy_networks(_posts(spark, tables_dir), new_work_dir(spark, "copy_networks"))
+
+
 # ------------------------------------------------------- messages (batch)
 
 
@@ -447,6 +459,17 @@ def capture_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_health.capture_outages(_messages(spark, tables_dir), _runs(spark, tables_dir))
 
 
+def capture_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: posts received, posts the feed held back by its limit notices, and the share received."""
+    account = new_work_dir(spark, "capture_completeness")
+    lines = run_health.posts_and_limits(_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_health.capture_completeness(lines, _runs(spark, tables_dir)).write.parquet(account)
+    finally:
+        lines.unpersist()
+    return spark.read.parquet(account)
+
+
 def reach_by_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated authors that the runs of each tracked phrase reached together, from stored summaries of the runs."""
     folder = new_work_dir(spark, "run_reach")

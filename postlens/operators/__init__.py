@@ -8,12 +8,14 @@ from postlens.operators.aggregates import (
     missing_count,
     with_share,
 )
+from postlens.operators.components import connected_components
 from postlens.operators.filters import keep_rows_where, where_contains, where_missing, where_present
 from postlens.operators.latest import latest_rows_per_key, semi_join_latest
 from postlens.operators.ordering import sort_by_key, sort_by_measure, top_k
 from postlens.operators.projections import select_fields
 
 __all__ = [
+    "connected_components",
     "count_by",
     "count_values_by",
     "coverage_totals",

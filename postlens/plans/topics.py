@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import hashtag_texts, parse_created_at, word_list
+from postlens.operators import connected_components
 from postlens.plans.analyses import DUCKDB_POSTED_AT
 
 
@@ -52,24 +53,49 @@ def trending_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(F.date_from_unix_date("day").alias("day"), "rank", "hashtags", "count", "week_before").orderBy("day", "rank")
 
 
-def copied_texts(posts: DataFrame) -> DataFrame:
-    """Texts that two accounts or more posted as their own (``words, n_authors, n_posts, first_post_at, last_post_at``).
+def _shared_texts(posts: DataFrame) -> DataFrame:
+    """Posts of texts that another account may have posted too (``author, id_str, created_at, words``).
 
-    Texts are the same if their lower-cased words are; open reposts (``RT @``) don't
-    count.  A first pass finds hashes with more than one author, as only their smallest
-    and largest author travel; only texts with such a hash are then compared in full.
+    Texts are the same if their lower-cased words are; open reposts (``RT @``) and texts
+    without words don't count.  Only each hash's smallest and largest author travel, so
+    different texts with one hash can come along: callers compare the words themselves.
     """
     own = posts.where(F.col("id_str").isNotNull() & F.col("user.id_str").isNotNull() & ~F.col("text").startswith("RT @"))
     rows = own.select(F.col("user.id_str").alias("author"), "id_str", "created_at", F.array_join(word_list("text"), " ").alias("words")).where("words <> ''")
     hashed = rows.withColumn("hash", F.xxhash64("words"))
     shared = hashed.groupBy("hash").agg(F.min("author").alias("a"), F.max("author").alias("b")).where("a <> b").select("hash")
+    return hashed.join(shared, "hash", "left_semi").drop("hash")
+
+
+def copied_texts(posts: DataFrame) -> DataFrame:
+    """Texts that two accounts or more posted as their own (``words, n_authors, n_posts, first_post_at, last_post_at``)."""
     at = parse_created_at("created_at")
-    found = hashed.join(shared, "hash", "left_semi").groupBy("words").agg(
+    found = _shared_texts(posts).groupBy("words").agg(
         F.countDistinct("author").alias("n_authors"), F.countDistinct("id_str").alias("n_posts"), F.min(at).alias("first_post_at"), F.max(at).alias("last_post_at")
     )
     return found.where("n_authors > 1")
 
 
+def copy_networks(posts: DataFrame, folder: str) -> DataFrame:
+    """Accounts tied by posting the same texts, directly or through others (``author_id, network_id, n_authors, n_texts``).
+
+    A text ties each of its authors to the smallest one only, so a text of a million
+    accounts costs a million links, not their pairs.  The links and each pass over
+    them are written below ``folder``.  ``network_id`` is the network's smallest author.
+    """
+    posted = _shared_texts(posts).select("words", "author").distinct()
+    copied = posted.groupBy("words").agg(F.min("author").alias("first"), F.max("author").alias("last")).where("first <> last")
+    posted.join(copied, "words").select("author", "first").write.parquet(f"{folder}/ties")
+    ties = posts.sparkSession.read.parquet(f"{folder}/ties")
+    stars = connected_components(ties.select(F.col("author").alias("a"), F.col("first").alias("b")), f"{folder}/links")
+    texts = ties.groupBy("author").agg(F.count(F.lit(1)).alias("n_texts"))
+    members = texts.join(stars.withColumnRenamed("node", "author"), "author", "left").select(
+        F.col("author").alias("author_id"), F.coalesce("root", "author").alias("network_id"), "n_texts"
+    )
+    sizes = stars.groupBy(F.col("root").alias("network_id")).agg((F.count(F.lit(1)) + 1).alias("n_authors"))
+    return members.join(sizes, "network_id").select("author_id", "network_id", "n_authors", "n_texts")
+
+
 # Expected results (DuckDB) over a view ``posts``.
 
 _TAGS = "list_sort(list_distinct(list_filter(list_transform(entities.hashtags, lambda h: h.text), lambda t: t IS NOT NULL)))"
@@ -94,12 +120,23 @@ SELECT day, row_number() OVER (PARTITION BY day ORDER BY 7 * count - week_before
 FROM w WHERE 7 * count > week_before AND day >= (SELECT min(day) + 7 FROM p) QUALIFY rank <= 10 ORDER BY day, rank
 """
 
-COPIED_TEXTS_SQL = f"""
-WITH r AS (
+_OWN_TEXTS = f"""
   SELECT "user".id_str AS author, id_str, {_POSTED_AT} AS t,
          array_to_string(list_filter(regexp_split_to_array(lower(text), '[^\\p{{L}}\\p{{M}}\\p{{N}}_]+'), lambda w: w <> ''), ' ') AS words
   FROM posts WHERE id_str IS NOT NULL AND "user".id_str IS NOT NULL AND text IS NOT NULL AND NOT starts_with(text, 'RT @')
-)
+"""
+
+COPIED_TEXTS_SQL = f"""
+WITH r AS ({_OWN_TEXTS})
 SELECT words, count(DISTINCT author) AS n_authors, count(DISTINCT id_str) AS n_posts, min(t) AS first_post_at, max(t) AS last_post_at
 FROM r WHERE words <> '' GROUP BY words HAVING count(DISTINCT author) > 1
 """
+
+COPY_NETWORKS_SQL = f"""
+WITH RECURSIVE r AS (SELECT DISTINCT author, words FROM ({_OWN_TEXTS}) WHERE words <> ''),
+t AS (SELECT author, min(author) OVER w AS a, max(author) OVER w AS b FROM r WINDOW w AS (PARTITION BY words)),
+e AS (SELECT author AS x, a AS y FROM t WHERE a <> b UNION SELECT a, author FROM t WHERE a <> b),
+reach AS (SELECT x, y FROM e UNION SELECT reach.x, e.y FROM reach JOIN e ON reach.y = e.x),
+n AS (SELECT x AS author_id, min(y) AS network_id, count(*) AS n_authors FROM reach GROUP BY x)
+SELECT n.*, (SELECT count(*) FROM t WHERE t.author = author_id AND a <> b) AS n_texts FROM n
+"""

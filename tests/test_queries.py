@@ -3,7 +3,7 @@
 import pytest
 
 from postlens import jobs
-from postlens.plans import analyses, archive, authors, breakdowns, capture, feed, geo, quality, report, run_health, run_reports, series, topics
+from postlens.plans import analyses, archive, authors, breakdowns, capture, countries, feed, geo, quality, report, run_health, run_reports, series, topics
 from postlens.streaming import expected_sql as live
 from tests.oracle import assert_same_rows, duck
 
@@ -64,6 +64,9 @@ BATCH = {
     "hashtag_pairs": (jobs.hashtag_pairs, topics.HASHTAG_PAIRS_SQL, False),
     "trending_hashtags": (jobs.trending_hashtags, topics.TRENDING_HASHTAGS_SQL, True),
     "copied_texts": (jobs.copied_texts, topics.COPIED_TEXTS_SQL, False),
+    "copy_networks": (jobs.copy_networks, topics.COPY_NETWORKS_SQL, False),
+    "country_estimates": (jobs.country_estimates, countries.COUNTRY_ESTIMATES_SQL, False),
+    "capture_completeness": (jobs.capture_completeness, run_health.CAPTURE_COMPLETENESS_SQL, False),
     "capture_outages": (jobs.capture_outages, run_health.CAPTURE_OUTAGES_SQL, False),
     "incremental_report": (jobs.incremental_report, run_reports.INCREMENTAL_REPORT_SQL, False),
     "post_archive": (jobs.post_archive, archive.POST_ARCHIVE_SQL, False),
