@@ -9,7 +9,7 @@ squares.  Scoring a text therefore takes time linear in its distinct words.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +24,7 @@ from postlens.llm.words import coded_words
 
 SPACE = r"[\t-\r\x{85}\p{Z}]+"
 BUCKETS = 1 << 16
+PART_BYTES = 1_000_000
 STATISTICS = ("constant", "log size", "upper", "digits", "spaces", "lines", "marks", "rare marks", "other scripts", "word size", "distinct", "repeated")
 
 
@@ -128,8 +129,19 @@ def _inputs(docs: DataFrame, id_col: str, text_col: str, metadata: list[str]) ->
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), _metadata(metadata))
 
 
-def _dense(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    return batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+def described(batches: Iterator[pa.RecordBatch], texts_of: Callable[[pa.RecordBatch], pa.Array], width: int) -> Iterator[tuple[pa.RecordBatch, tuple]]:
+    """The rows of ``batches`` in order, with the features of their texts.
+
+    They come in slices of about ``PART_BYTES`` of text, as features take many times a
+    text's memory.  The column ``metadata`` holds ``width`` numbers a row.
+    """
+    for batch in batches:
+        at = 0
+        for texts in batches_of(texts_of(batch), PART_BYTES):
+            part = batch.slice(at, len(texts))
+            metadata = part.column("metadata").flatten().to_numpy(zero_copy_only=False).reshape(len(part), width)
+            yield part, features(plain_strings(texts), metadata)
+            at += len(texts)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int, id_col: str, text_col: str, metadata: list[str]) -> FactorisationMachine:
@@ -138,12 +150,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int, id_col: str,
     width = len(metadata)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                numbers, values, counts = features(plain_strings(batch.column(1)), _dense(batch, width))
-                cuts = np.cumsum(counts)[:-1]
-                parts = [[x.tobytes() for x in np.split(a, cuts)] for a in (numbers.astype("<i4"), values.astype("<f4"))]
-                yield pa.record_batch([pa.array(parts[0], pa.binary()), pa.array(parts[1], pa.binary()), batch.column(3)], ["numbers", "vals", "label"])
+        for batch, (numbers, values, counts) in described(batches, lambda b: b.column("text"), width):
+            cuts = np.cumsum(counts)[:-1]
+            parts = [[x.tobytes() for x in np.split(a, cuts)] for a in (numbers.astype("<i4"), values.astype("<f4"))]
+            yield pa.record_batch([pa.array(parts[0], pa.binary()), pa.array(parts[1], pa.binary()), batch.column("label")], ["numbers", "vals", "label"])
 
     chosen = _inputs(docs, id_col, text_col, metadata).join(F.broadcast(sample), "doc_id").select("doc_id", "text", "metadata", "label")
     rows = chosen.mapInArrow(describe, "numbers binary, vals binary, label int").collect()
@@ -157,13 +167,9 @@ def _known(labels: DataFrame, learn_from: Column, label_col: str) -> DataFrame:
     return known.select("doc_id", F.col(label_col).cast("int").alias("label"))
 
 
-def _scores(stored: bytes, texts: pa.Array, metadata: np.ndarray) -> np.ndarray:
-    machine, at, found = _machine(stored), 0, [np.zeros(0)]
-    for part in batches_of(plain_strings(texts)):
-        margin, _ = machine.margins(*features(part, metadata[at : at + len(part)]))
-        found.append(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
-        at += len(part)
-    return np.concatenate(found)
+def _scores(stored: bytes, described_texts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    margin, _ = _machine(stored).margins(*described_texts)
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
 def quality_scores(
@@ -189,8 +195,8 @@ def quality_scores(
     stored = pickle.dumps(fit_quality(docs, _known(labels, learn_from, label_col), max_docs, id_col, text_col, metadata))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = _scores(stored, batch.column(1), _dense(batch, len(metadata)))
+        for batch, found in described(batches, lambda b: b.column("text"), len(metadata)):
+            scores = _scores(stored, found)
             yield pa.record_batch([batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -209,10 +215,8 @@ def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, m
     rows = docs.select(F.struct(*names).alias("row"), _metadata(metadata))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column(0)
-            dense = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(metadata))
-            good = pa.array(_scores(stored, rows.field(names.index("text")), dense) >= threshold)
-            yield pa.RecordBatch.from_struct_array(rows.filter(good))
+        for batch, found in described(batches, lambda b: b.column("row").field(names.index("text")), len(metadata)):
+            good = pa.array(_scores(stored, found) >= threshold)
+            yield pa.RecordBatch.from_struct_array(batch.column("row").filter(good))
 
     return rows.mapInArrow(keep, docs.schema)
