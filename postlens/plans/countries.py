@@ -5,15 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FREQUENT_KEYS = 1000
+
+
 def _code() -> Column:
-    return F.nullif("place.country_code", F.lit(""))
+    return F.nullif("post.place.country_code", F.lit(""))
+
 
+def _main_codes(posts: DataFrame, key: Column) -> DataFrame:
+    """Each ``key`` with its number of posts and the most frequent country code among them, ties to the smaller code."""
+    counts = posts.where(key.isNotNull()).groupBy(key.alias("key"), _code().alias("code")).agg(F.count(F.lit(1)).alias("n"))
+    tagged = F.when(F.col("code").isNotNull(), F.struct(-F.col("n"), "code"))
+    return counts.groupBy("key").agg(F.sum("n").alias("n_posts"), F.min(tagged)["code"].alias("main"))
 
-def _main_code(posts: DataFrame, key: Column, name: str) -> DataFrame:
-    """The most frequent country code of each ``key`` over its tagged posts (``key_<name>, by_<name>``), ties to the smaller code."""
-    tagged = posts.select(key.alias(f"key_{name}"), _code().alias("code")).dropna()
-    counts = tagged.groupBy(f"key_{name}", "code").agg((-F.count(F.lit(1))).alias("less"))
-    return counts.groupBy(f"key_{name}").agg(F.min(F.struct("less", "code"))["code"].alias(f"by_{name}"))
+
+def _look_up(rows: DataFrame, codes: DataFrame, key: Column) -> DataFrame:
+    """``rows`` with ``found``, the main code of their ``key``, wherever ``country`` is null.
+
+    The most frequent keys go to every task.  Any other key has at most a thousandth of
+    the posts, so its posts can meet in one task; rows without a key to look up are dealt
+    out by their number.
+    """
+    frequent = codes.orderBy(F.desc("n_posts"), "key").limit(FREQUENT_KEYS).select("key", F.struct("main").alias("frequent"))
+    # Only what needs a country looks for one.
+    rows = rows.withColumn("key", F.when(F.col("country").isNull(), key)).join(F.broadcast(frequent), "key", "left")
+    rare = F.col("key").isNotNull() & F.col("frequent").isNull()
+    rows = rows.withColumns({"dealt": F.when(rare, F.xxhash64("key")).otherwise(F.col("number")), "key": F.when(rare, F.col("key")), "frequent": F.col("frequent.main")})
+    others = codes.where(F.col("main").isNotNull()).select("key", F.xxhash64("key").alias("dealt"), F.col("main").alias("rare"))
+    return rows.join(others, ["key", "dealt"], "left").withColumn("found", F.coalesce("frequent", "rare")).drop("key", "dealt", "frequent", "rare")
 
 
 def estimate_countries(posts: DataFrame) -> DataFrame:
@@ -21,15 +40,15 @@ def estimate_countries(posts: DataFrame) -> DataFrame:
 
     The basis is the post's own ``tag``, else the country its ``author`` tags most, else
     the one tagged most from the profile's ``location``; both columns are null if none
-    is known.  Only tagged posts are counted, so what is joined stays small beside the
-    posts: Spark sends it to every task if its size allows, and otherwise splits the
-    posts of a hot author or location over tasks (``spark.sql.adaptive.skewJoin.enabled``).
+    is known.  No task gets all posts of a hot author or location.
     """
-    author, location, code = F.col("user.id_str"), F.nullif("user.location", F.lit("")), _code()
-    authors, locations = _main_code(posts, author, "author"), _main_code(posts, location, "location")
-    known = posts.join(authors, author == F.col("key_author"), "left").join(locations, location == F.col("key_location"), "left")
-    basis = F.when(code.isNotNull(), "tag").when(F.col("by_author").isNotNull(), "author").when(F.col("by_location").isNotNull(), "location")
-    return known.select(*[posts[name] for name in posts.columns], F.coalesce(code, "by_author", "by_location").alias("country_code"), basis.alias("basis"))
+    packed = posts.select(F.struct("*").alias("post"))
+    rows = packed.select("post", _code().alias("country"), F.monotonically_increasing_id().alias("number"))
+    rows = rows.withColumn("basis", F.when(F.col("country").isNotNull(), "tag"))
+    for name, key in (("author", F.col("post.user.id_str")), ("location", F.nullif("post.user.location", F.lit("")))):
+        rows = _look_up(rows, _main_codes(packed, key), key)
+        rows = rows.withColumns({"country": F.coalesce("country", "found"), "basis": F.coalesce("basis", F.when(F.col("found").isNotNull(), name))}).drop("found")
+    return rows.select("post.*", F.col("country").alias("country_code"), "basis")
 
 
 def country_estimates(estimated: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from postlens.plans.countries import country_estimates, estimate_countries
 from postlens.plans.run_health import capture_completeness, posts_and_limits
 from postlens.plans.topics import copy_networks
@@ -59,6 +61,26 @@ def test_likely_countries(spark):
     assert {(r[0], r[1]): r[2] for r in country_estimates(estimated).collect()} == Counter(expected.values())
 
 
+def test_posts_of_a_hot_author_or_location_are_spread(spark):
+    hot = [post(n, "bot", None, "Rome") for n in range(2000)] + [post(n, f"a{n}", None, "Rome") for n in range(2000, 3000)]
+    rows = spark.createDataFrame(hot + [post(n) for n in range(3000, 4000)] + [post(4000, "bot", None, None, "IT"), post(4001, "b", None, "Rome", "FR")], POST_SCHEMA)
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        found = estimate_countries(rows).groupBy(F.spark_partition_id().alias("task"), "country_code", "basis").count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tasks, countries = Counter(), Counter()
+    for row in found:
+        tasks[row["task"]] += row["count"]
+        countries[row["country_code"], row["basis"]] += row["count"]
+    assert countries == {("IT", "author"): 2000, ("FR", "location"): 1000, (None, None): 1000, ("IT", "tag"): 1, ("FR", "tag"): 1}
+    assert max(tasks.values()) < 1000
+
+
 def completeness(spark, lines, runs):
     messages = spark.createDataFrame(lines, "msg_id bigint, run_id bigint, received_at timestamp, value string")
     found = capture_completeness(posts_and_limits(messages), spark.createDataFrame([(run,) for run in runs], "run_id bigint"))
