@@ -121,7 +121,7 @@ def test_profile_history_independent_of_slicing(posts, slices):
 
 def test_profile_history_counts_every_row(posts):
     hist = authors.author_profile_history(posts)
-    eligible = authors._history_rows(posts).count()
+    eligible = authors.history_rows(posts).count()
     assert hist.agg(F.sum("n_posts")).first()[0] == eligible
 
 
