capture_stream: find where each run's cap falls without shuffling the lines

Symptom: capture_stream sent every line of a batch through a shuffle several times, only to learn whether it came before its run's cap.
Evidence: over 300,000 lines it wrote 380 MB of shuffle data for 71 MB of stored messages; the plan joined the whole lines with the counts per run and second by sort-merge join, once for each half of a union.
Fix: the counts per second are first brought down to one row per run, the second in which its cap falls; the lines are joined with that small table where they are, and runs without a cap take the same path instead of a scan of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 299 s, shuffle 3.80 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 4.40 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 247 -> 210 MB; at 6 GB of input CPU 1908 -> 760 s, shuffle 22.34 -> 4.34 GB, spill 2.50 -> 2.50 GB, read 69.64 -> 26.27 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 802 -> 311 s, shuffle 3.80 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 15.05 -> 4.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 247 -> 210 MB.

@@ -3,10 +3,10 @@
 Messages arrive as a stream.  Each micro-batch is handled by ``foreachBatch``:
 
 1. the stored count of every run so far is read from the progress table;
-2. lines of uncapped runs pass whole; lines of capped runs are ranked by
-   arrival ``(received_at, msg_id)`` within the batch and kept up to the run's
-   remaining room (the rank filter carries a literal bound, so Spark limits
-   each task's rows per run before the shuffle);
+2. lines of uncapped runs pass whole; lines of capped runs are kept in order of
+   arrival ``(received_at, msg_id)`` up to the run's remaining room (lines are
+   counted per second first, and only those of the second in which the room
+   ends are ranked);
 3. stored lines are written, value unchanged, to the run's capture folder
    ``capture_name=<name>/batch_id=<N>``, and the new running counts to
    ``_progress/batch_id=<N>``.
@@ -113,22 +113,25 @@ def keep_tracked(messages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """The first ``room`` lines of each run by arrival, without gathering a run in one task.
+    """The first ``room`` lines of each run by arrival (all if ``room`` is null), without gathering a run in one task.
 
-    Lines are counted per second of arrival.  Seconds before the cap are kept
-    whole, later ones are dropped, and only the lines of the second in which the
-    cap falls are ranked.
+    Lines are counted per second of arrival to find the second in which each
+    run's room ends.  Earlier seconds are kept whole, later ones are dropped, and
+    only the lines of that second are ranked.
     """
     timed = lines.withColumn("_second", F.coalesce(F.unix_seconds("received_at"), F.lit(-(1 << 62))))
-    earlier = Window.partitionBy("run_id").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
-    seconds = timed.groupBy("run_id", "_second").agg(F.count(F.lit(1)).alias("_n"))
-    seconds = seconds.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    placed = timed.join(seconds, ["run_id", "_second"]).where(F.col("_before") < F.col("room"))
-    fits = F.col("_before") + F.col("_n") <= F.col("room")
+    seconds = timed.where(F.col("room").isNotNull()).groupBy("run_id", "_second")
+    seconds = seconds.agg(F.count(F.lit(1)).alias("_n"), F.max("room").alias("room"))
+    so_far = F.sum("_n").over(Window.partitionBy("run_id").orderBy("_second").rowsBetween(Window.unboundedPreceding, 0))
+    full = seconds.withColumn("_left", F.col("room") - so_far + F.col("_n")).where(F.col("_left") < F.col("_n"))
+    ends = full.groupBy("run_id").agg(F.min("_second").alias("_end"), F.min_by("_left", "_second").alias("_left"))
+    # One row per run at most.  Spark can't know that before it has counted, and
+    # would send every line through a shuffle for the join.
+    placed = timed.join(F.broadcast(ends), "run_id", "left")
+    whole = placed.where(F.col("_end").isNull() | (F.col("_second") < F.col("_end")))
     order = Window.partitionBy("run_id").orderBy("received_at", "msg_id")
-    cut = placed.where(~fits).withColumn("_place", F.row_number().over(order))
-    cut = cut.where(F.col("_place") <= F.col("room") - F.col("_before")).drop("_place")
-    return placed.where(fits).unionByName(cut).select(lines.columns)
+    cut = placed.where(F.col("_second") == F.col("_end")).withColumn("_place", F.row_number().over(order))
+    return whole.select(lines.columns).unionByName(cut.where(F.col("_place") <= F.col("_left")).select(lines.columns))
 
 
 def _store_batch(
@@ -149,9 +152,7 @@ def _store_batch(
             .select("run_id", (F.col("max_messages") - F.coalesce("n_stored", F.lit(0))).alias("room"))
         )
         enriched = lines.join(caps, "run_id", "left").join(room, "run_id", "left")
-        uncapped = enriched.where(F.col("max_messages").isNull())
-        capped = enriched.where(F.col("max_messages").isNotNull() & (F.col("room") > 0))
-        kept = uncapped.unionByName(first_lines(capped))
+        kept = first_lines(enriched.where(F.col("room").isNull() | (F.col("room") > 0)))
         stored = kept.select(
             "run_id",
             "msg_id",

@@ -82,6 +82,21 @@ def test_caps_cut_inside_a_second(spark):
     assert sorted(kept) == sorted(expected)
 
 
+def test_lines_stay_in_place_while_caps_are_found(spark):
+    """Planned for a billion lines, not run: no join may shuffle them."""
+    lines = spark.range(10**9).selectExpr("id msg_id", "id % 9 run_id", "timestamp_seconds(id) received_at", "string(id) value", "5L room")
+    assert "SortMergeJoin" not in first_lines(lines)._jdf.queryExecution().toString()
+
+
+def test_caps_with_odd_lines(spark):
+    """No arrival time comes first, repeated ids count each, and runs without a cap or row keep all."""
+    rows = [(1, 1, 5, 2), (2, 1, None, 2), (3, 1, 4, 2), (4, 2, 1, 3), (4, 2, 1, 3), (4, 2, 1, 3), (4, 2, 1, 3)]
+    rows += [(5, 3, 1, None), (5, 3, None, None), (6, None, 1, None), (7, 4, 1, 1), (8, 5, 1, 0), (9, 6, 2, 9), (None, 6, 2, 9)]
+    lines = spark.createDataFrame(rows, "msg_id bigint, run_id bigint, at bigint, room bigint")
+    kept = first_lines(lines.select("msg_id", "run_id", F.timestamp_seconds("at").alias("received_at"), "room")).collect()
+    assert sorted((r.run_id or 0, r.msg_id or 0) for r in kept) == [(0, 6), (1, 2), (1, 3), (2, 4), (2, 4), (2, 4), (3, 5), (3, 5), (4, 7), (6, 0), (6, 9)]
+
+
 def test_versions_are_compared_by_value(spark):
     posts = [{"id_str": "1", "entities": e} for e in (None, {"hashtags": None}, {"hashtags": []})]
     posts += [{"id_str": "2", "lang": "en"}, {"id_str": "2", "source": "en"}, {"id_str": "2", "lang": "en"}]
