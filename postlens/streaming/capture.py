keyword_capture: match each line once and look for the caps once

Symptom: keyword_capture parsed and matched many lines of a batch twice.
Evidence: over 300,000 lines two stages ran side by side to fill the cache of matching lines, one reading 300,000 lines and the other 148,345 of them again; the second in which each run's cap falls was worked out once for either half of a union.
Fix: these seconds are found first, in a step of their own that fills the cache, and kept as a table of one row per run that both halves read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 876 -> 402 s, shuffle 3.06 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 9.38 -> 3.71 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2101 -> 1202 s, shuffle 17.87 -> 4.34 GB, spill 2.50 -> 2.75 GB, read 55.00 -> 22.04 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 832 -> 476 s, shuffle 3.06 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 9.39 -> 3.71 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -112,22 +112,32 @@ def keep_tracked(messages: DataFrame, runs: DataFrame) -> DataFrame:
     return keep_rows_where(joined, hit).drop("_text", "_phrases", "_w")
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The first ``room`` lines of each run by arrival (all if ``room`` is null), without gathering a run in one task.
+def _timed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_second", F.coalesce(F.unix_seconds("received_at"), F.lit(-(1 << 62))))
+
 
-    Lines are counted per second of arrival to find the second in which each
-    run's room ends.  Earlier seconds are kept whole, later ones are dropped, and
-    only the lines of that second are ranked.
+def room_ends(lines: DataFrame) -> DataFrame:
+    """The second of arrival in which each run's ``room`` ends, and how many lines of it still fit.
+
+    Runs whose lines all fit, or that have no ``room``, have no row.
     """
-    timed = lines.withColumn("_second", F.coalesce(F.unix_seconds("received_at"), F.lit(-(1 << 62))))
-    seconds = timed.where(F.col("room").isNotNull()).groupBy("run_id", "_second")
+    seconds = _timed(lines).where(F.col("room").isNotNull()).groupBy("run_id", "_second")
     seconds = seconds.agg(F.count(F.lit(1)).alias("_n"), F.max("room").alias("room"))
     so_far = F.sum("_n").over(Window.partitionBy("run_id").orderBy("_second").rowsBetween(Window.unboundedPreceding, 0))
     full = seconds.withColumn("_left", F.col("room") - so_far + F.col("_n")).where(F.col("_left") < F.col("_n"))
-    ends = full.groupBy("run_id").agg(F.min("_second").alias("_end"), F.min_by("_left", "_second").alias("_left"))
+    return full.groupBy("run_id").agg(F.min("_second").alias("_end"), F.min_by("_left", "_second").alias("_left"))
+
+
+def first_lines(lines: DataFrame, ends: DataFrame | None = None) -> DataFrame:
+    """The first ``room`` lines of each run by arrival (all if ``room`` is null), without gathering a run in one task.
+
+    Seconds of arrival before the one in which a run's room ends are kept whole,
+    later ones are dropped, and only the lines of that second are ranked.
+    ``ends`` is ``room_ends(lines)``, read twice: pass it cached to find it once.
+    """
     # One row per run at most.  Spark can't know that before it has counted, and
     # would send every line through a shuffle for the join.
-    placed = timed.join(F.broadcast(ends), "run_id", "left")
+    placed = _timed(lines).join(F.broadcast(room_ends(lines) if ends is None else ends), "run_id", "left")
     whole = placed.where(F.col("_end").isNull() | (F.col("_second") < F.col("_end")))
     order = Window.partitionBy("run_id").orderBy("received_at", "msg_id")
     cut = placed.where(F.col("_second") == F.col("_end")).withColumn("_place", F.row_number().over(order))
@@ -152,8 +162,12 @@ def _store_batch(
             .select("run_id", (F.col("max_messages") - F.coalesce("n_stored", F.lit(0))).alias("room"))
         )
         enriched = lines.join(caps, "run_id", "left").join(room, "run_id", "left")
-        kept = first_lines(enriched.where(F.col("room").isNull() | (F.col("room") > 0)))
-        stored = kept.select(
+        waiting = enriched.where(F.col("room").isNull() | (F.col("room") > 0))
+        ends = room_ends(waiting).repartition(1).persist(StorageLevel.MEMORY_AND_DISK)
+        # Counted before the lines are written: scans that start side by side
+        # would each read and match the batch again to fill the cache of lines.
+        ends.count()
+        stored = first_lines(waiting, ends).select(
             "run_id",
             "msg_id",
             "received_at",
@@ -181,6 +195,7 @@ def _store_batch(
             totals.coalesce(1).write.mode("overwrite").parquet(f"{base}/_progress/batch_id={int(batch_id)}")
         finally:
             stored.unpersist()
+            ends.unpersist()
     finally:
         lines.unpersist()
 

@@ -13,7 +13,7 @@ from postlens.functions.text import parse_created_at
 from postlens.plans import authors, quality
 from postlens.schema import POST_SCHEMA
 from postlens.sources.messages import decode_lines, line_kind, post_text
-from postlens.streaming.capture import first_lines
+from postlens.streaming.capture import first_lines, room_ends
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +97,15 @@ def test_caps_with_odd_lines(spark):
     assert sorted((r.run_id or 0, r.msg_id or 0) for r in kept) == [(0, 6), (1, 2), (1, 3), (2, 4), (2, 4), (2, 4), (3, 5), (3, 5), (4, 7), (6, 0), (6, 9)]
 
 
+def test_where_caps_fall_can_be_found_once_and_handed_on(spark):
+    lines = spark.range(12).selectExpr("id msg_id", "id % 2 run_id", "timestamp_seconds(id div 4) received_at", "if(id % 2 = 0, 3L, 9L) room")
+    ends = room_ends(lines)
+    assert [tuple(r) for r in ends.collect()] == [(0, 1, 1)]
+    assert sorted(r.msg_id for r in first_lines(lines, ends).collect()) == sorted(r.msg_id for r in first_lines(lines).collect()) == [0, 1, 2, 3, 4, 5, 7, 9, 11]
+    # Not looked for again: with no run full, all lines stay.
+    assert first_lines(lines, ends.where("false")).count() == 12
+
+
 def test_versions_are_compared_by_value(spark):
     posts = [{"id_str": "1", "entities": e} for e in (None, {"hashtags": None}, {"hashtags": []})]
     posts += [{"id_str": "2", "lang": "en"}, {"id_str": "2", "source": "en"}, {"id_str": "2", "lang": "en"}]
