@@ -164,18 +164,18 @@ def _store_batch(
         enriched = lines.join(caps, "run_id", "left").join(room, "run_id", "left")
         waiting = enriched.where(F.col("room").isNull() | (F.col("room") > 0))
         ends = room_ends(waiting).repartition(1).persist(StorageLevel.MEMORY_AND_DISK)
-        # Counted before the lines are written: scans that start side by side
-        # would each read and match the batch again to fill the cache of lines.
-        ends.count()
-        stored = first_lines(waiting, ends).select(
-            "run_id",
-            "msg_id",
-            "received_at",
-            "value",
-            F.coalesce(F.col("capture_name"), capture_name_of("run_id")).alias("capture_name"),
-            F.lit(int(batch_id)).alias("batch_id"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # Counted before the lines are written: scans that start side by side
+            # would each read and match the batch again to fill the cache of lines.
+            ends.count()
+            stored = first_lines(waiting, ends).select(
+                "run_id",
+                "msg_id",
+                "received_at",
+                "value",
+                F.coalesce(F.col("capture_name"), capture_name_of("run_id")).alias("capture_name"),
+                F.lit(int(batch_id)).alias("batch_id"),
+            )
             lines_out = stored if fmt == "parquet" else stored.select("value", "capture_name", "batch_id")
             (
                 lines_out.write.mode("overwrite")
@@ -184,18 +184,19 @@ def _store_batch(
                 .format(fmt)
                 .save(base)
             )
-            added = stored.groupBy("run_id").agg(F.count(F.lit(1)).alias("added"))
-            totals = (
-                prev.join(added, "run_id", "full")
-                .select(
-                    "run_id",
-                    (F.coalesce("n_stored", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias("n_stored"),
-                )
-            )
-            totals.coalesce(1).write.mode("overwrite").parquet(f"{base}/_progress/batch_id={int(batch_id)}")
         finally:
-            stored.unpersist()
             ends.unpersist()
+        # What was stored follows from the lines received and the room for them
+        # (``least`` passes over a null room), so the stored lines aren't read again.
+        added = waiting.groupBy("run_id").agg(F.least(F.count(F.lit(1)), F.max("room")).alias("added"))
+        totals = (
+            prev.join(added, "run_id", "full")
+            .select(
+                "run_id",
+                (F.coalesce("n_stored", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias("n_stored"),
+            )
+        )
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{base}/_progress/batch_id={int(batch_id)}")
     finally:
         lines.unpersist()
 

@@ -82,6 +82,23 @@ def test_capture_cap_holds_across_restart(spark, landing):
     assert final[0].n_stored == 10 and final[0].pct == 100.0
 
 
+def test_running_counts_need_no_second_copy_of_the_lines(spark, landing, monkeypatch):
+    out, cached = f"{landing}/captures", []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    runs = _runs(spark, 6).union(spark.createDataFrame([(1, "full.txt", ["a"], 0), (2, "all.txt", ["a"], None)], _runs(spark, 6).schema))
+    for k in range(3):
+        other = [(100 + 10 * k + i, 1 + i % 3, T0, "x") for i in range(6)]  # run 3 has no row in the table of runs
+        _land(spark, landing, k, _file_rows(k, 4 * k) + other)
+    run_to_end(capture_stream(_source(spark, landing), runs, out, f"{landing}/_cp"))
+    assert sum("value" in columns for columns in cached) == 3
+    counts = sorted((r.batch_id, r.run_id, r.n_stored) for r in progress_history(spark, out).collect())
+    assert counts == [(k, run, n) for k in range(3) for run, n in ((2, 2 * k + 2), (3, 2 * k + 2), (RUN, min(4 * k + 4, 6)))]
+    stored = {r.run_id: r["count"] for r in read_capture(spark, out).groupBy("run_id").count().collect()}
+    assert stored == {2: 6, 3: 6, RUN: 6}
+
+
 def test_capture_keeps_values_unchanged(spark, landing):
     out, cp = f"{landing}/captures", f"{landing}/_cp"
     odd_values = ["  ", "", "{\"id_str\":\"9\"}\r", "café été"]
